@@ -30,8 +30,13 @@ def trim_padding(name: str, null_as_empty: bool = False) -> Column:
 
 
 def trim_each(texts: Column) -> Column:
-    """An array of strings with every element's outer padding removed."""
-    return F.transform(texts, lambda text: F.btrim(text, F.lit(PADDING)))
+    """An array of strings with every element trimmed as by :func:`trim_padding`."""
+
+    def trimmed(text: Column) -> Column:
+        unpadded = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
+        return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
+
+    return F.transform(texts, trimmed)
 
 
 def is_blank(text: Column) -> Column:

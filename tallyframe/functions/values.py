@@ -12,20 +12,17 @@ _TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [Aa
 def to_local_time(text: Column) -> Column:
     """A time such as ``01/31/2015 09:05:00 PM`` as a timestamp without zone.
 
-    It is assembled from its digits, so the session's time zone and parser policy have no effect.
+    The digits are rearranged and cast, so the session's time zone and parser policy have no effect.
     """
-
-    def digits(start: int, length: int = 2) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    hour = digits(12) % 12 + F.when(F.substring(text, 21, 1).isin("P", "p"), 12).otherwise(0)
-    time = F.try_make_timestamp_ntz(digits(7, 4), digits(1), digits(4), hour, digits(15), digits(18))
-    return F.when(text.rlike(_TIME_PATTERN), time)
+    on_the_dial = F.concat(_iso_day(text), F.substring(text, 11, 9)).try_cast("timestamp_ntz")
+    is_afternoon, is_twelve = F.substring(text, 21, 1).isin("P", "p"), text.contains(" 12:")
+    half_days = is_afternoon.cast("int") - is_twelve.cast("int")
+    return F.when(text.rlike(_TIME_PATTERN), on_the_dial + half_days * F.expr("INTERVAL '12' HOUR"))
 
 
 def to_day(text: Column) -> Column:
     """The calendar day of a valid time text."""
-    return to_local_time(text).cast("date")
+    return F.when(text.rlike(_TIME_PATTERN), _iso_day(text).try_cast("date"))
 
 
 def to_flag(text: Column) -> Column:
@@ -49,5 +46,9 @@ def to_year(text: Column) -> Column:
 
 def to_degrees(text: Column, limit: float) -> Column:
     """A plain decimal number no further than ``limit`` from zero as a double."""
-    degrees = text.try_cast("double")
-    return F.when(degrees.between(-limit, limit) & text.rlike(r"^-?\d+(?:\.\d+)?\z"), degrees)
+    degrees = F.when(text.rlike(r"^-?\d+(?:\.\d+)?\z"), text.try_cast("double"))
+    return F.when(degrees.between(-limit, limit), degrees)
+
+
+def _iso_day(text: Column) -> Column:
+    return F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))

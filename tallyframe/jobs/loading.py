@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyframe.functions.text import trim_each
 from tallyframe.operators.parsing import BROKEN_STATUSES, classify_lines, fields_to_columns
 from tallyframe.sources.versions import VersionedFolder
 
@@ -36,7 +37,7 @@ def load_with_quarantine(
         "line_no",
         F.when(status != "ok", F.col("line")).alias("line"),
         status,
-        F.when(status == "ok", F.col("fields")).alias("fields"),
+        F.when(status == "ok", trim_each(F.col("fields"))).alias("fields"),
     )
     base = folder.latest()
     written = folder.stage_split(fields_to_columns(routed, columns), "written_to")

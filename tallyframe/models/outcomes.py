@@ -43,7 +43,7 @@ class OutcomeModel:
             "_features", cnt, F.posexplode(F.array(cnt - n_true, n_true)).alias("label", "n")
         )
         weight = F.col("n") / (1 + (cnt - 1) * _WITHIN_GROUP_CORRELATION)
-        examples = outcomes.where(F.col("n") > 0).withColumn("weight", weight)
+        examples = materialize(outcomes.where(F.col("n") > 0).select("_features", "label", weight.alias("weight")))
         regression = LogisticRegression(
             featuresCol="_features",
             weightCol="weight",
@@ -51,7 +51,7 @@ class OutcomeModel:
             regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
             standardization=False,
             family="binomial",
-            tol=1e-4,
+            tol=1e-3,
         )
         return cls(tuple(features), regression.fit(examples))
 

@@ -17,6 +17,9 @@ from tallyframe.operators.counts import count_groups
 from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize
 
+# Planning time grows faster than a plan's length, so an iteration is stored after this many steps.
+_STEPS_PER_PLAN = 10
+
 
 def dense_crosstab(records: DataFrame, rows: str, columns: str) -> DataFrame:
     """Counts for every observed row value with every observed column value, zeros included.
@@ -82,8 +85,14 @@ def fit_three_way(records: DataFrame, categories: Sequence[str], passes: int = 1
     ab, ac, bc = (observed.groupBy(*pair).agg(F.sum("cnt").alias(pair)) for pair in pairs)
     possible = ab.join(ac, "a").join(bc, ["b", "c"]).join(observed, list(axes), "left")
 
-    table = materialize(possible).withColumn("fitted", F.lit(1.0))
-    for pair in pairs * passes:
-        current = F.sum("fitted").over(Window.partitionBy(*pair))
-        table = table.withColumn("fitted", F.col("fitted") * F.col(pair) / current)
+    table, steps = possible.withColumn("fitted", F.lit(1.0)), pairs * passes
+    tasks = records.sparkSession.sparkContext.defaultParallelism
+    for done, pair in enumerate(steps):
+        if done % _STEPS_PER_PLAN == 0:
+            table = materialize(table)
+        if done % 2 == 0:
+            # Two steps in a row share an axis, so one shuffle serves both. A slice along an axis is no
+            # larger than the two-way table of the other two.
+            table = table.repartition(tasks, *set(pair) & set(pairs[(done + 1) % len(pairs)]))
+        table = table.withColumn("fitted", F.expr(f"fitted * {pair} / sum(fitted) OVER (PARTITION BY {', '.join(pair)})"))
     return table.select(*axes, F.coalesce("cnt", F.lit(0)), "fitted").toDF(*categories, "cnt", "fitted")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.csv import decodable_fields, field_at, has_odd_quotes, repeats_header, split_fields, unquote
-from tallyframe.functions.text import is_blank, trim_padding
+from tallyframe.functions.text import PADDING, is_blank, trim_each, trim_padding
 
 BROKEN_STATUSES = ("odd_quotes", "short", "long")
 
@@ -29,16 +29,18 @@ def parse_records(lines: DataFrame, header: Sequence[str], names: Sequence[str]
     Blank lines and lines that repeat the header's first name are dropped. Missing fields are ``""`` and
     extra ones are ignored. Of a name that the header repeats, the last place is used.
     """
-    line, kept = F.col("line"), _other_columns(lines)
-    place_of = {name: place for place, name in enumerate(header)}
-    names = list(place_of if names is None else names)
-    places = [place_of[name] for name in names]
+    line, kept = F.col("line"), _columns_except(lines, "line")
+    places = {name: place for place, name in enumerate(header)}
+    if names is not None:
+        places = {name: places[name] for name in names}
     records = lines.where(~is_blank(line) & ~repeats_header(line, F.lit(header[0])))
     if len(places) <= _PICKED_FIELDS:
-        raw = records.select(*kept, *(field_at(line, place).alias(f"_{place}") for place in places))
+        records = records.select(*kept, *(field_at(line, place).alias(f"_{place}") for place in places.values()))
+        values = [trim_padding(f"_{place}", null_as_empty=True) for place in places.values()]
     else:
-        raw = _spread(records.withColumn("_fields", split_fields(line)), kept, places)
-    return _trim(raw, kept, places).toDF(*kept, *names)
+        records = records.withColumn("_fields", trim_each(split_fields(line)))
+        values = [F.expr(f"coalesce(get(_fields, {place}), '')") for place in places.values()]
+    return records.select(*kept, *values).toDF(*kept, *places)
 
 
 def decode_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -47,14 +49,12 @@ def decode_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     A line is malformed if a quoted field never closes or is followed by anything but padding. Its values
     are all null.
     """
-    line, kept, places = F.col("line"), [*_other_columns(lines), "well_formed"], range(len(header))
-    # As a generator the split runs once per line; a projection would be copied into the filter below.
-    split = lines.where(~is_blank(line)).withColumn("_read", F.explode(F.array(decodable_fields(line))))
-    flagged = split.withColumn("well_formed", F.concat_ws(",", "_read") == line)
-    raw = _spread(flagged.withColumn("_fields", F.when(F.col("well_formed"), F.col("_read"))), kept, places)
-    values = [F.when(F.col("well_formed"), unquote(F.col(f"_{place}"))).alias(f"_{place}") for place in places]
-    decoded = _trim(raw, kept, places).select(*kept, *values)
-    return decoded.where(~F.col("_0").eqNullSafe(header[0])).toDF(*kept, *header)
+    line = F.col("line")
+    split = lines.where(~is_blank(line)).withColumn("fields", _once_per_row(decodable_fields(line)))
+    flagged = split.withColumn("well_formed", F.concat_ws(",", "fields") == line).drop("line")
+    is_header = unquote(F.btrim(F.get("fields", 0), F.lit(PADDING))).eqNullSafe(header[0]) & F.col("well_formed")
+    decoded = F.when(F.col("well_formed"), F.transform(trim_each(F.col("fields")), unquote))
+    return fields_to_columns(flagged.where(~is_header).withColumn("fields", decoded), header)
 
 
 def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -68,24 +68,20 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
         .when(width > len(header), "long")
         .otherwise("ok")
     )
-    return lines.withColumn("fields", F.explode(F.array(split_fields(line)))).withColumn("status", status)
+    return lines.withColumn("fields", _once_per_row(split_fields(line))).withColumn("status", status)
 
 
 def fields_to_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace an array of raw ``fields`` by one trimmed column per name."""
-    kept, places = [column for column in frame.columns if column != "fields"], range(len(names))
-    raw = _spread(frame.withColumnRenamed("fields", "_fields"), kept, places)
-    return _trim(raw, kept, places).toDF(*kept, *names)
+    """Replace the array ``fields`` by one column per name: ``""`` past its end, and null if it is null."""
+    kept = _columns_except(frame, "fields")
+    values = [F.expr(f"nvl2(fields, coalesce(get(fields, {place}), ''), NULL)") for place in range(len(names))]
+    return frame.select(*kept, *values).toDF(*kept, *names)
 
 
-def _other_columns(lines: DataFrame) -> list[str]:
-    return [column for column in lines.columns if column != "line"]
+def _columns_except(frame: DataFrame, replaced: str) -> list[str]:
+    return [column for column in frame.columns if column != replaced]
 
 
-def _spread(frame: DataFrame, kept: Sequence[str], places: Sequence[int]) -> DataFrame:
-    return frame.select(*kept, *(F.expr(f"get(_fields, {place}) AS _{place}") for place in places))
-
-
-def _trim(frame: DataFrame, kept: Sequence[str], places: Sequence[int]) -> DataFrame:
-    trimmed: list[Column] = [trim_padding(f"_{place}", null_as_empty=True) for place in places]
-    return frame.select(*kept, *trimmed).toDF(*frame.columns)
+def _once_per_row(costly: Column) -> Column:
+    """Spark copies a projected expression into every filter on it, but evaluates a generated one once."""
+    return F.explode(F.array(costly))

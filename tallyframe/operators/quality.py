@@ -20,14 +20,13 @@ def convert_types(records: DataFrame, conversions: Mapping[str, Callable[[Column
     that happened to a non-empty value.
     """
     require_categories(conversions, records.columns)
-    typed = {name: f"_typed_{place}" for place, name in enumerate(records.columns) if name in conversions}
-    both = records.withColumns({alias: conversions[name](F.col(quote_name(name))) for name, alias in typed.items()})
-    failures = [
-        F.when(F.col(alias).isNull() & (F.col(quote_name(name)) != ""), name).otherwise("")
-        for name, alias in typed.items()
-    ]
-    values = (typed.get(name, quote_name(name)) for name in records.columns)
-    return both.select(*values, F.array_remove(F.array(*failures), "")).toDF(*records.columns, "bad_columns")
+    texts = {name: F.col(quote_name(name)) for name in records.columns if name in conversions}
+    # array_compact also keeps this step out of whole-stage code generation, where the trimming and all the
+    # conversions would make one method too large for the JVM to compile.
+    filled = F.array_compact(F.array(*(F.when(text != "", name) for name, text in texts.items())))
+    typed = records.withColumns({name: conversions[name](text) for name, text in texts.items()} | {"bad_columns": filled})
+    missing = F.array_remove(F.array(*(F.when(value.isNull(), name).otherwise("") for name, value in texts.items())), "")
+    return typed.withColumn("bad_columns", F.array_intersect("bad_columns", missing))
 
 
 def spelling_variants(records: DataFrame, categories: Iterable[str]) -> DataFrame:

@@ -52,7 +52,8 @@ def frequent_groups(records: DataFrame, categories: Request, one_in: int = 1000)
     summaries = _by_merging_task(items).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("summary"), F.count("*").alias("n")
     )
-    merged = summaries.agg(
+    # Spark fails when it combines no summaries at all, which a grouped aggregate never asks of it.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {2 * one_in})").alias("top"),
         F.sum("n").alias("n"),
     )

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     edges = materialize(edges.select("a", "b"))
     levels = []
     while edges.count() > finishing_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(levels)))
+        leaders = materialize(_choose_leaders(edges, len(levels)))
         edges = materialize(_contract(edges, leaders))
         levels.append(leaders)
 
@@ -33,8 +33,10 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader")) for end in ("a", "b")]
+def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
+    # The first level goes by the nodes' own order, which folds a star around its smallest node at once.
+    ranks = {end: F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("leader")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 

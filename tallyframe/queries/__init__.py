@@ -6,3 +6,30 @@ keep the result, call the job they use with a folder of your own.
 Where SQL can state a query's result, a ``*_SQL`` constant follows the function. It is written for DuckDB, by
 a different method where there is one, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name."""
+    found = {}
+    for info in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        for name, member in vars(importlib.import_module(info.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == info.name and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(member).parameters:
+                found[name] = member
+    return found
+
+
+def statement_of(query: Query) -> str | None:
+    """The SQL that states a query's result, if it has any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,12 @@ def tables_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def records_by_hand(data_dir: str) -> pd.DataFrame:
+    """The cleaned rows of ``crimes``, made without Spark."""
+    cleaned = pd.read_parquet(f"{data_dir}/crimes.parquet").map(lambda value: (value or "").strip(PADDING))
+    return cleaned[cleaned["id"] != "ID"]
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """Tuples as an Arrow table with a Spark schema."""
     fields, rows = to_arrow_schema(StructType.fromDDL(schema)), list(rows)
@@ -72,7 +79,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
