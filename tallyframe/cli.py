@@ -114,7 +114,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyframe", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(title="commands", required=True)
 
     def add(run: Callable[[SparkSession, Namespace], None], *arguments: str) -> None:

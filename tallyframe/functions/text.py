@@ -54,5 +54,5 @@ def fold_spelling(text: Column) -> Column:
 
     Spark has no Unicode normalisation, so this one step runs in Python, on Arrow batches.
     """
-    normalize = F.pandas_udf(lambda texts: texts.str.normalize("NFKC").str.upper(), "string")
+    normalize = F.pandas_udf(lambda texts: texts.str.normalize("NFKC").map(str.upper, na_action="ignore"), "string")
     return F.trim(F.regexp_replace(normalize(text), f"{PADDING_PATTERN}+", " "))

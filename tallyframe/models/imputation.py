@@ -37,8 +37,9 @@ def predict_missing(records: DataFrame, target: str, features: Sequence[str]) ->
     items = [F.struct(F.lit(key).alias("feature"), F.col(key).alias("val")) for key in keys]
     any_item = F.struct(F.lit(_NO_FEATURE).alias("feature"), F.lit("").alias("val"))
     seen = known.select(F.inline(F.array(*items)), "label", "cnt").groupBy("feature", "val", "label")
-    favourites = classes.where(F.col("base") >= F.lit(best_base) * (1 - _TIE))
-    evidence = seen.agg(F.sum("cnt").alias("m")).union(favourites.select(F.inline(F.array(any_item)), "label", F.lit(0)))
+    is_favourite = F.col("base") >= F.lit(best_base) * (1 - _TIE)
+    favourites = classes.where(is_favourite).select(F.inline(F.array(any_item)), "label", F.lit(0))
+    evidence = seen.agg(F.sum("cnt").alias("m")).union(favourites)
 
     score = F.col("base") * F.col("boost")
     scored = (

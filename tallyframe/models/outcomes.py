@@ -1,9 +1,13 @@
-"""The chance of a yes-or-no outcome given several categories, where their joint counts are too sparse."""
+"""The chance of a yes-or-no outcome given several categories, where their joint counts are too sparse.
+
+A ridge logistic regression learns one effect per value of each feature. Each combination of values may depart
+from the regression, as in a beta-binomial model: the more records it has of its own, the more they count in its
+prediction, and the less each of them counts in the regression. One huge group thus cannot bend the others.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -13,73 +17,52 @@ from pyspark.sql import functions as F
 
 from tallyframe.categories import require_categories
 from tallyframe.functions.literals import table_literal
-from tallyframe.functions.text import as_key_text, quote_name
+from tallyframe.functions.text import as_key_text
 from tallyframe.plans.scratch import materialize
 
-# Hashing bounds the model's size whatever the number of values.
+# Hashing bounds the regression's size whatever the number of values.
 _HASHED_FEATURES = 1 << 16
 # Precision of the normal prior on each value's effect on the log odds.
 _PRIOR_PRECISION = 2.0
-# Records that agree in every feature are often copies, so they are taken to be slightly correlated.
-# This keeps one huge group from outvoting all the others.
-_WITHIN_GROUP_CORRELATION = 0.005
+# The regression's prediction weighs as much as this many of a combination's own records.
+_REGRESSION_RECORDS = 200
 _SMALLEST_PROBABILITY = 1e-9
 
 
-@dataclass(frozen=True)
-class OutcomeModel:
-    """Ridge logistic regression with one effect per value of each feature."""
-
-    features: Sequence[str]
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, groups: DataFrame, features: Sequence[str]) -> OutcomeModel:
-        """Learn from one row per feature combination, with its ``cnt`` records and ``n_true`` outcomes."""
-        cnt, n_true = F.col("cnt"), F.col("n_true")
-        # One featureless record of each outcome keeps the fit defined when the data has only one, or none.
-        prior = table_literal(groups.sparkSession, [{"cnt": 2, "n_true": 1}], "cnt bigint, n_true bigint")
-        outcomes = _encode(groups.unionByName(prior, allowMissingColumns=True), features).select(
-            "_features", cnt, F.posexplode(F.array(cnt - n_true, n_true)).alias("label", "n")
-        )
-        weight = F.col("n") / (1 + (cnt - 1) * _WITHIN_GROUP_CORRELATION)
-        examples = materialize(outcomes.where(F.col("n") > 0).select("_features", "label", weight.alias("weight")))
-        regression = LogisticRegression(
-            featuresCol="_features",
-            weightCol="weight",
-            probabilityCol="_chances",
-            regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            family="binomial",
-            tol=1e-3,
-        )
-        return cls(tuple(features), regression.fit(examples))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``probability``, strictly between 0 and 1. Unseen values have no effect."""
-        chance = vector_to_array(F.col("_chances"))[1]
-        bounded = F.greatest(F.least(chance, F.lit(1 - _SMALLEST_PROBABILITY)), F.lit(_SMALLEST_PROBABILITY))
-        scored = self.regression.transform(_encode(rows, self.features))
-        return scored.select(*map(quote_name, rows.columns), bounded.alias("probability"))
-
-
 def predict_held_out(records: DataFrame, features: Sequence[str], outcome: Column, held_out: Column) -> DataFrame:
     """Learn from the records that are not held out, and predict those that are.
 
     Records with a null outcome are ignored. One row per held-out feature combination, with its ``cnt``,
-    ``n_true`` and predicted ``probability``.
+    ``n_true`` and a ``probability`` strictly between 0 and 1.
     """
     require_categories(features, records.columns)
-    keys = [as_key_text(name).alias(name) for name in features]
-    groups = records.groupBy(*keys, held_out.eqNullSafe(True).alias("_held_out")).agg(
-        F.count(outcome).alias("cnt"), F.count_if(outcome).alias("n_true")
+    keys = [f"key_{place}" for place in range(len(features))]
+    texts = [as_key_text(name).alias(key) for key, name in zip(keys, features)]
+    groups = materialize(
+        records.groupBy(*texts, held_out.eqNullSafe(True).alias("held_out"))
+        .agg(F.count(outcome).alias("cnt"), F.count_if(outcome).alias("n_true"))
+        .where(F.col("cnt") > 0)
     )
-    groups = materialize(groups.where(F.col("cnt") > 0))
-    model = OutcomeModel.fit(groups.where(~F.col("_held_out")), features)
-    return model.predict(groups.where("_held_out").drop("_held_out"))
+    training = groups.where(~F.col("held_out")).drop("held_out")
+    hasher = FeatureHasher(inputCols=keys, outputCol="features", numFeatures=_HASHED_FEATURES)
+    scored = _fit_regression(training, hasher).transform(hasher.transform(groups.where("held_out")))
 
+    expected_true = vector_to_array(F.col("probability"))[1] * _REGRESSION_RECORDS
+    chance = (expected_true + F.zeroifnull("own_true")) / (_REGRESSION_RECORDS + F.zeroifnull("own_cnt"))
+    bounded = F.greatest(F.least(chance, F.lit(1 - _SMALLEST_PROBABILITY)), F.lit(_SMALLEST_PROBABILITY))
+    blended = scored.join(training.toDF(*keys, "own_cnt", "own_true"), keys, "left")
+    return blended.select(*keys, "cnt", "n_true", bounded).toDF(*features, "cnt", "n_true", "probability")
 
-def _encode(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    inputs = {f"_feature_{place}": F.col(quote_name(name)).cast("string") for place, name in enumerate(features)}
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(inputs))
+
+def _fit_regression(groups: DataFrame, hasher: FeatureHasher) -> LogisticRegressionModel:
+    cnt, n_true = F.col("cnt"), F.col("n_true")
+    # One featureless record of each outcome keeps the fit defined when the data has only one, or none.
+    prior = table_literal(groups.sparkSession, [{"cnt": 2, "n_true": 1}], "cnt bigint, n_true bigint")
+    examples = materialize(
+        hasher.transform(groups.unionByName(prior, allowMissingColumns=True))
+        .select("features", cnt, F.posexplode(F.array(cnt - n_true, n_true)).alias("label", "n"))
+        .where(F.col("n") > 0)
+        .withColumn("weight", F.col("n") * (_REGRESSION_RECORDS + 1) / (_REGRESSION_RECORDS + cnt))
+    )
+    penalty = _PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0]
+    return LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-3).fit(examples)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import NAME_SEPARATOR
 from tallyframe.functions.text import quote_name
 from tallyframe.operators.counts import count_groups
+from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize
 
@@ -70,7 +71,7 @@ def outcome_rates(records: DataFrame, group: str, subgroup: str, outcome: Column
     )
     cells = materialize(cells)
     groups = cells.groupBy(key).agg(F.try_divide(F.sum("n_true"), F.sum("n_known")).alias("group_rate"))
-    return cells.withColumn("rate", F.try_divide("n_true", "n_known")).join(groups, [group])
+    return lookup_join(cells.withColumn("rate", F.try_divide("n_true", "n_known")), groups, [group])
 
 
 def fit_three_way(records: DataFrame, categories: Sequence[str], passes: int = 10) -> DataFrame:
@@ -94,5 +95,6 @@ def fit_three_way(records: DataFrame, categories: Sequence[str], passes: int = 1
             # Two steps in a row share an axis, so one shuffle serves both. A slice along an axis is no
             # larger than the two-way table of the other two.
             table = table.repartition(tasks, *set(pair) & set(pairs[(done + 1) % len(pairs)]))
-        table = table.withColumn("fitted", F.expr(f"fitted * {pair} / sum(fitted) OVER (PARTITION BY {', '.join(pair)})"))
+        current = F.sum("fitted").over(Window.partitionBy(*pair))
+        table = table.withColumn("fitted", F.col("fitted") * F.col(pair) / current)
     return table.select(*axes, F.coalesce("cnt", F.lit(0)), "fitted").toDF(*categories, "cnt", "fitted")

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.categories import require_categories
 from tallyframe.functions.text import as_key_text
 from tallyframe.operators.counts import SET_COLUMNS, count_sets, count_values
 from tallyframe.plans.scratch import materialize
@@ -46,6 +47,7 @@ def category_association(records: DataFrame, categories: Iterable[str]) -> DataF
     totals_b = cells.groupBy(*SET_COLUMNS, "val_b").agg(F.sum("cnt").alias("cnt_b"))
     sizes_a = totals_a.groupBy(*SET_COLUMNS).agg(F.count("*").alias("n_a"), F.sum("cnt_a").alias("n"))
     sizes_b = totals_b.groupBy(*SET_COLUMNS).agg(F.count("*").alias("n_b"))
+    # The sizes are one row per pair of categories.
     table = (
         cells.join(totals_a, [*SET_COLUMNS, "val_a"])
         .join(totals_b, [*SET_COLUMNS, "val_b"])
@@ -73,6 +75,7 @@ def category_drift(records: DataFrame, categories: Sequence[str], period: Column
     distance between the two mixes, from 0 (the same) to 1 (no value in common). A period is reported if it
     and the one before it have records.
     """
+    require_categories(categories, records.columns)
     values = F.stack(
         F.lit(len(categories)),
         *(part for name in categories for part in (F.lit(name), as_key_text(name))),
@@ -86,15 +89,15 @@ def category_drift(records: DataFrame, categories: Sequence[str], period: Column
     as_now = counts.select("category", "val", "period", F.col("count").alias("now"), F.lit(0).alias("before"))
     as_before = counts.select("category", "val", F.col("period") + 1, F.lit(0), "count")
     now, before = F.col("now"), F.col("before")
+    by_value = as_now.union(as_before).groupBy("category", "period", "val")
+    compared = by_value.agg(F.sum(now).alias("now"), F.sum(before).alias("before"))
+    distance = F.sum(F.abs(now / F.col("total") - before / F.col("total_before"))) / 2
     return (
-        as_now.union(as_before)
-        .groupBy("category", "period", "val")
-        .agg(F.sum(now).alias("now"), F.sum(before).alias("before"))
-        .join(totals, ["category", "period"])
+        lookup_join(compared, totals, ["category", "period"])
         .groupBy("category", "period")
         .agg(
             F.count_if(before == 0).alias("n_new"),
             F.count_if(now == 0).alias("n_gone"),
-            F.least(F.sum(F.abs(now / F.col("total") - before / F.col("total_before"))) / 2, F.lit(1.0)).alias("distance"),
+            F.least(distance, F.lit(1.0)).alias("distance"),
         )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import require_categories
 from tallyframe.functions.text import fold_spelling, quote_name
 from tallyframe.operators.counts import count_values
+from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 
 
@@ -24,9 +25,10 @@ def convert_types(records: DataFrame, conversions: Mapping[str, Callable[[Column
     # array_compact also keeps this step out of whole-stage code generation, where the trimming and all the
     # conversions would make one method too large for the JVM to compile.
     filled = F.array_compact(F.array(*(F.when(text != "", name) for name, text in texts.items())))
-    typed = records.withColumns({name: conversions[name](text) for name, text in texts.items()} | {"bad_columns": filled})
-    missing = F.array_remove(F.array(*(F.when(value.isNull(), name).otherwise("") for name, value in texts.items())), "")
-    return typed.withColumn("bad_columns", F.array_intersect("bad_columns", missing))
+    converted = {name: conversions[name](text) for name, text in texts.items()}
+    typed = records.withColumns(converted | {"bad_columns": filled})
+    null_now = F.array(*(F.when(value.isNull(), name).otherwise("") for name, value in texts.items()))
+    return typed.withColumn("bad_columns", F.array_intersect("bad_columns", F.array_remove(null_now, "")))
 
 
 def spelling_variants(records: DataFrame, categories: Iterable[str]) -> DataFrame:
@@ -65,4 +67,4 @@ def _beside_commonest(counts: DataFrame, group: list[str]) -> DataFrame:
         F.max("cnt").alias("usual_cnt"),
         F.sum("cnt").alias("group_cnt"),
     )
-    return counts.join(groups.where(F.col("group_cnt") > F.col("usual_cnt")), group)
+    return lookup_join(counts, groups.where(F.col("group_cnt") > F.col("usual_cnt")), group)

@@ -109,7 +109,8 @@ def _likeliest_reading(evidence: Column, width: int) -> Column:
     def take_piece(readings: Column, piece: Column) -> Column:
         def extended(earlier: Column, role: Column, unseen: float, starts: Column) -> Column:
             found = F.coalesce(F.get(piece["evidence"], role), F.lit(_SURPLUS))
-            return reading(earlier["score"] + F.ln(found + unseen), earlier["misfits"] + (found == 0).cast("int"), starts)
+            misfits = earlier["misfits"] + (found == 0).cast("int")
+            return reading(earlier["score"] + F.ln(found + unseen), misfits, starts)
 
         def best(same: Column, started: Column) -> Column:
             fewer = F.get(readings, started - 1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.categories import COUNT_SEPARATOR, TITLE_SEPARATOR
 from tallyframe.operators.counts import SET_COLUMNS, label_of, set_name
-from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_position
 
 
@@ -24,8 +23,9 @@ def titled_reports(tally: DataFrame) -> DataFrame:
     """
     groups = tally.select(F.struct(*SET_COLUMNS).alias("set"), label_of(), "cnt")
     ranked = with_position(groups, ["set.category_a", "set.category_b", F.desc("cnt"), "label"])
-    starts = ranked.groupBy("set").agg(F.min("pos").alias("start"))
-    placed = lookup_join(ranked, starts, ["set"]).select(
+    # One row per set, and a table's columns allow only so many sets.
+    starts = F.broadcast(ranked.groupBy("set").agg(F.min("pos").alias("start")))
+    placed = ranked.join(starts, "set").select(
         "set.*", (F.col("pos") - F.col("start") + 2).alias("pos"), report_line()
     )
     title = F.struct(F.lit(1).cast("bigint").alias("pos"), F.concat_ws(TITLE_SEPARATOR, *SET_COLUMNS).alias("line"))

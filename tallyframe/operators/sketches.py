@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.categories import CategorySet, Request, distinct_sets, names_in
 from tallyframe.functions.literals import array_literal
-from tallyframe.functions.text import as_key_text, quote_name
+from tallyframe.functions.text import quote_name
 from tallyframe.operators.counts import VALUE_COLUMNS, count_by
 from tallyframe.operators.records import pick_texts
 
@@ -114,7 +114,7 @@ def sample_rows(table: DataFrame, one_in: int, seed: int) -> DataFrame:
     The draw hashes the row's place in its file. Unlike ``DataFrame.sample``, it therefore gives the same
     rows however the files are split, and so on a cluster of any size.
     """
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), "_metadata.file_path", "_metadata.row_index")
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     return table.where(F.pmod(draw, F.lit(one_in)) == 0)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import quote_name
+
 BROADCAST_LIMIT_SETTING = "spark.tallyframe.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -20,14 +22,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A lookup measured to be within the broadcast limit is broadcast, and the rows do not move at all.
     Beyond it both sides are shuffled; the rows of the most frequent keys are spread over all tasks and
-    only those keys' lookup rows are copied. Measuring reads the lookup, so pass a stored table.
+    only those keys' lookup rows are copied. Measuring reads the lookup once more, so it should be a
+    stored table or cheap to derive from one. The keys must have the same types on both sides.
     """
     settings = rows.sparkSession.conf
     if _size_in_bytes(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     salts = int(settings.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
+    key_hash = F.xxhash64(*map(quote_name, keys))
+    is_hot = key_hash.isin(_most_frequent(rows, key_hash))
     # Salting by input partition also spreads identical rows, and a retried task repeats its salt.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -40,8 +44,8 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _most_frequent(rows: DataFrame, key_hash: Column) -> list[int]:
     """Hashes of the most frequent keys. The sample only steers the spreading; every row is joined."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(key_hash.alias("key")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
     repeated = sample.groupBy("key").count().where(F.col("count") > 1)
     return [row.key for row in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]

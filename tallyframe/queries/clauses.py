@@ -19,7 +19,8 @@ def trimmed(text: str) -> str:
 def raw_fields(line: str) -> str:
     """A line's fields. The separating commas are first turned into carriage returns, which no line holds."""
     parts = f"""string_split({line}, '"')"""
-    marked = f"list_transform({parts}, lambda part, n: if((len({parts}) - n) % 2 = 0, replace(part, ',', chr(13)), part))"
+    is_outside = f"(len({parts}) - n) % 2 = 0"
+    marked = f"list_transform({parts}, lambda part, n: if({is_outside}, replace(part, ',', chr(13)), part))"
     return f"""string_split(list_aggregate({marked}, 'string_agg', '"'), chr(13))"""
 
 
@@ -89,7 +90,8 @@ RECORDS = f"records AS (SELECT * FROM (SELECT {_CLEANED} FROM crimes) WHERE id <
 
 # ``dated``: the records with a valid time, ``happened_at``.
 DATED_RECORDS = f"""{RECORDS},
-dated AS (SELECT * FROM (SELECT *, {local_time("crime_date")} AS happened_at FROM records) WHERE happened_at IS NOT NULL)"""
+dated AS (
+    SELECT * FROM (SELECT *, {local_time("crime_date")} AS happened_at FROM records) WHERE happened_at IS NOT NULL)"""
 
 # ``records``: the record lines of ``crime_lines``, as ``fields`` and as columns.
 LINE_RECORDS = f"""records AS (
@@ -117,7 +119,8 @@ cells AS (
     SELECT file_name, line_no, unnest({HEADER_LIST}) AS name, unnest([{COLUMN_LIST}]) AS val FROM records),
 keyed AS (
     SELECT names, categories, list(val ORDER BY name) AS vals
-    FROM (SELECT *, unnest(names) AS name FROM (SELECT DISTINCT names, categories FROM requests)) JOIN cells USING (name)
+    FROM (SELECT *, unnest(names) AS name FROM (SELECT DISTINCT names, categories FROM requests))
+    JOIN cells USING (name)
     GROUP BY names, categories, file_name, line_no),
 results AS (
     SELECT names, categories, concat_ws(', ', vals[1], vals[2]) AS label, count(*) AS cnt

@@ -41,5 +41,6 @@ def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pair_counts(spark: SparkSession, data_dir: str, seed: int = 0, one_in: int = 10) -> DataFrame:
     """A preview of the counts by kind of place and offense type, from a repeatable random sample."""
-    sample = clean_records(sketches.sample_rows(read_table(spark, data_dir, "crimes"), one_in, seed), STANDARD_HEADER[0])
+    drawn = sketches.sample_rows(read_table(spark, data_dir, "crimes"), one_in, seed)
+    sample = clean_records(drawn, STANDARD_HEADER[0])
     return sketches.scale_up_counts(sample, ["primary_type", "location_description"], one_in)

@@ -111,7 +111,8 @@ WITH {_HEADERS}
 SELECT file_name, len(names) AS n_names,
        list_sort(list_filter(standard, lambda name: NOT list_contains(names, name))) AS missing_names,
        list_sort(list_distinct(list_filter(names, lambda name: NOT list_contains(standard, name)))) AS unknown_names,
-       list_sort(list_distinct(list_filter(names, lambda name, n: list_contains(names[n + 1:], name)))) AS repeated_names,
+       list_sort(list_distinct(list_filter(names, lambda name, n: list_contains(names[n + 1:], name))))
+           AS repeated_names,
        names = standard AS is_standard
 FROM (SELECT *, {clauses.HEADER_LIST} AS standard FROM headers)"""
 

@@ -77,8 +77,10 @@ def hot_spot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_SPOT_REGIONS_SQL = f"""
 WITH RECURSIVE {clauses.RECORDS},
-placed AS (SELECT {clauses.whole_number("x_coordinate")} AS x, {clauses.whole_number("y_coordinate")} AS y FROM records),
-cells AS (SELECT x // 1000 AS cell_x, y // 1000 AS cell_y, count(*) AS cnt FROM placed WHERE x > 0 AND y > 0 GROUP BY ALL),
+placed AS (
+    SELECT {clauses.whole_number("x_coordinate")} AS x, {clauses.whole_number("y_coordinate")} AS y FROM records),
+cells AS (
+    SELECT x // 1000 AS cell_x, y // 1000 AS cell_y, count(*) AS cnt FROM placed WHERE x > 0 AND y > 0 GROUP BY ALL),
 dense AS (SELECT * FROM cells QUALIFY cnt * count(*) OVER () >= 2 * sum(cnt) OVER ()),
 reached AS (
     SELECT cell_x, cell_y, [cell_x, cell_y] AS origin FROM dense

@@ -26,7 +26,8 @@ FILL_MISSING_LOCATION_SQL = f"""
 WITH {clauses.RECORDS},
 items AS (
     SELECT *, unnest({list(PLACE_FEATURES)}) AS feature, unnest([arrest, domestic, primary_type]) AS val
-    FROM (SELECT arrest, domestic, primary_type, location_description AS place, count(*) AS cnt FROM records GROUP BY ALL)),
+    FROM (SELECT arrest, domestic, primary_type, location_description AS place, count(*) AS cnt
+          FROM records GROUP BY ALL)),
 matches AS (SELECT place, feature, val, sum(cnt) AS m FROM items WHERE place <> '' GROUP BY ALL),
 classes AS (SELECT place, feature, sum(m) AS n FROM matches GROUP BY ALL),
 features AS (SELECT feature, count(DISTINCT val) AS v FROM matches GROUP BY ALL),

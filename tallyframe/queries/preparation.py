@@ -41,7 +41,8 @@ def project_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _REST = [column for column in COLUMNS if column not in PROJECTED]
 PROJECT_CATEGORIES_SQL = f"""
-WITH {clauses.RECORDS} SELECT location_description, primary_type, map({_REST}, [{", ".join(_REST)}]) AS rest FROM records"""
+WITH {clauses.RECORDS}
+SELECT location_description, primary_type, map({_REST}, [{", ".join(_REST)}]) AS rest FROM records"""
 
 
 def typed_crimes_table(spark: SparkSession, data_dir: str) -> DataFrame:

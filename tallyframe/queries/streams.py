@@ -9,8 +9,13 @@ from tallyframe.functions.values import to_local_time
 from tallyframe.operators.counts import VALUE_COLUMNS
 from tallyframe.plans.scratch import scratch_folder
 from tallyframe.queries import clauses
-from tallyframe.sources.crime_tables import STANDARD_HEADER, clean_changes, read_table, stream_table, with_column_names
-from tallyframe.sources.csv_files import CsvDataset
+from tallyframe.sources.crime_tables import (
+    STANDARD_HEADER,
+    clean_changes,
+    crime_export,
+    stream_table,
+    with_column_names,
+)
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.counts import CountStore
 from tallyframe.streaming import exports, feed, requests
@@ -53,7 +58,8 @@ def stream_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CURRENT_COUNTS_SQL = f"""
-WITH {clauses.CHANGES} SELECT arrest, primary_type, count(*) AS cnt FROM winners WHERE change_kind = 'upsert' GROUP BY ALL"""
+WITH {clauses.CHANGES}
+SELECT arrest, primary_type, count(*) AS cnt FROM winners WHERE change_kind = 'upsert' GROUP BY ALL"""
 
 
 def stream_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +81,7 @@ FROM windowed GROUP BY window_start, block QUALIFY pos <= 10"""
 
 def stream_count_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of a service that counts each set when it is first asked for."""
-    store = CountStore(spark, scratch_folder(spark))
-    dataset = CsvDataset.from_lines(read_table(spark, data_dir, "crime_lines"))
+    dataset, store = crime_export(spark, data_dir), CountStore(spark, scratch_folder(spark))
     requests.start_request_service(stream_table(spark, data_dir, "count_commands"), dataset, store).awaitTermination()
     return requests.request_catalogue(store)
 

@@ -19,9 +19,9 @@ def monthly_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_COUNT_TREND_SQL = f"""
 WITH {clauses.DATED_RECORDS},
 counts AS (SELECT primary_type, date_trunc('month', happened_at) AS month_start, count(*) AS n FROM dated GROUP BY ALL),
+span AS (SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) AS months FROM counts),
 grid AS (
-    SELECT primary_type,
-           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM counts)) AS month_start
+    SELECT primary_type, unnest((SELECT span.months FROM span)) AS month_start
     FROM (SELECT DISTINCT primary_type FROM counts)),
 filled AS (
     SELECT primary_type, CAST(month_start AS DATE) AS month_start, coalesce(n, 0) AS cnt

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.values import to_degrees, to_flag, to_local_time, to_whole_number
 from tallyframe.operators.cleaning import clean_records, trim_fields
+from tallyframe.sources.csv_files import CsvDataset
 from tallyframe.sources.filesystem import Location
 
 # Each column of a crime record with the name it has in an export's header, in file order.
@@ -84,6 +85,11 @@ def crime_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(read_table(spark, data_dir, "crimes"), STANDARD_HEADER[0])
 
 
+def crime_export(spark: SparkSession, data_dir: str) -> CsvDataset:
+    """The ``crime_lines`` table as a CSV dataset. A table without lines is a dataset without records."""
+    return CsvDataset.from_lines(read_table(spark, data_dir, "crime_lines"), header_if_empty=STANDARD_HEADER)
+
+
 def clean_changes(updates: DataFrame) -> DataFrame:
     """A batch or stream of ``crime_updates`` with its record columns cleaned like those of ``crimes``."""
     return trim_fields(updates, COLUMNS, null_as_empty=True)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyframe.categories import require_categories
 from tallyframe.functions.csv import split_fields
 from tallyframe.functions.text import is_blank, trim_each
-from tallyframe.operators.parsing import parse_records
+from tallyframe.operators.multiline import join_multiline_records
+from tallyframe.operators.parsing import decode_records, parse_records
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 
@@ -32,34 +33,47 @@ class CsvDataset:
     header: Sequence[str]
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> CsvDataset:
-        """Open a CSV file, or a folder of them. The first file by name that has a line gives the header."""
-        lines = spark.read.text(str(path)).select(F.col("value").alias("line"), "_metadata.file_path")
-        for file in sorted(lines.inputFiles()):
-            header = _header_of(lines.where(F.col("file_path").isin(file, file.replace(":///", ":/", 1))))
+    def from_path(cls, spark: SparkSession, path: str, multi_line: bool = False) -> CsvDataset:
+        """Open a CSV file, or a folder of them. The first file by name that has a line gives the header.
+
+        With ``multi_line``, quoted values may run over several lines, at the price of a shuffle.
+        """
+        text = spark.read.text(str(path)).select(F.col("value").alias("line"), "_metadata.file_path")
+        for file in sorted(text.inputFiles()):
+            header = _header_of(text.where(F.col("file_path").isin(file, file.replace(":///", ":/", 1))))
             if header:
-                return cls(lines.select("line"), header)
-        raise MissingHeader(f"{path} has no header line")
+                break
+        else:
+            raise MissingHeader(f"{path} has no header line")
+        if multi_line:
+            text = join_multiline_records(read_lines(spark, path)).withColumnRenamed("record_text", "line")
+        return cls(text, header)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> CsvDataset:
-        """Open a table of ``file_name``, ``line_no`` and ``line``."""
-        in_order = ["line_no", "file_name"]
-        header = _header_of(lines.where(F.col("line_no") <= 1).orderBy(in_order)) or _header_of(lines.orderBy(in_order))
+    def from_lines(cls, lines: DataFrame, header_if_empty: Sequence[str] | None = None) -> CsvDataset:
+        """Open a table of ``file_name``, ``line_no`` and ``line``. The line with the lowest number is the header."""
+        in_order = lines.orderBy("line_no", "file_name")
+        # That is nearly always a line 1, which Parquet's statistics find without a full scan.
+        header = _header_of(in_order.where(F.col("line_no") <= 1)) or _header_of(in_order) or header_if_empty
         if not header:
             raise MissingHeader("the table of lines has no header line")
         return cls(lines, header)
 
     def records(self, categories: Iterable[str] | None = None) -> DataFrame:
-        """One row per record. Naming the wanted categories saves splitting the rest of each line."""
-        names = list(dict.fromkeys(self.header if categories is None else categories))
+        """One row per record, quotes kept. Naming the wanted categories saves splitting the rest of each line."""
+        names = list(self.header if categories is None else categories)
         require_categories(names, self.header)
         return parse_records(self.lines.select("line"), self.header, names)
 
+    def decoded_records(self) -> DataFrame:
+        """One row per record with the quoting decoded, in the names too, after a column ``well_formed``."""
+        names = [name[1:-1].replace('""', '"') if name[:1] == name[-1:] == '"' else name for name in self.header]
+        return decode_records(self.lines.select("line"), names)
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file or folder as trimmed strings, without blank lines and repeated headers."""
-    return CsvDataset.from_path(spark, path).records()
+    return CsvDataset.from_path(spark, path, multi_line).records()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyframe.categories import CategorySet, Request
 
 SETTINGS_PREFIX = "spark.tallyframe.jdbc."
 
+_CONNECTION_SETTINGS = ("url", "driver", "user", "password")
 _PLAIN_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _BACKTICK_DIALECTS = ("jdbc:mysql", "jdbc:mariadb")
 _BATCH_ROWS = 10_000
@@ -39,7 +40,7 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by ``spark.tallyframe.jdbc.{url,driver,user,password}``, if any."""
-        settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "driver", "user", "password")}
+        settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in _CONNECTION_SETTINGS}
         return cls(**settings) if settings["url"] else None
 
     @classmethod
@@ -52,7 +53,7 @@ class Database:
     @property
     def options(self) -> dict[str, str]:
         """The connection as options of Spark's JDBC reader and writer."""
-        settings = {"url": self.url, "driver": self.driver, "user": self.user, "password": self.password}
+        settings = {name: getattr(self, name) for name in _CONNECTION_SETTINGS}
         return {name: value for name, value in settings.items() if value is not None}
 
     def quote(self, identifier: str) -> str:

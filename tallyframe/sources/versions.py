@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.sources.filesystem import Location, OwnedFolder
@@ -114,6 +115,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"no such table has been published in {self.root}")
         return self.spark.read.parquet(*folders)
 
+    def file_of_row(self) -> Column:
+        """The file that a scanned row lies in. Files can be scanned and published just like folders."""
+        return F.concat(F.lit(f"{self.root}/data/"), F.substring_index("_metadata.file_path", "/data/", -1))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version does not name, for the owner's retention policy.
 

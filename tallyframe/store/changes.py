@@ -50,19 +50,19 @@ class _LogUpdate:
 def merge_changes(folder: VersionedFolder, initial_records: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply a feed to the folder's table ``records`` and return that table.
 
-    The table starts as ``initial_records``. Its extra column ``change_id`` names the upsert that wrote a
-    row. Changes with an unusable kind or id go to the table ``rejected_changes``, once each.
+    The table starts as ``initial_records``; later feeds rewrite only the files that hold a changed id. Its
+    extra column ``change_id`` names the upsert that wrote a row. Changes with an unusable kind or id go to
+    the table ``rejected_changes``, once each.
     """
-    base = folder.latest()
+    base, tables = folder.latest(), {}
     records = initial_records.withColumn("change_id", F.lit(None).cast("bigint"))
-    if RECORDS_TABLE in base.tables:
-        records = folder.scan(base.folders(RECORDS_TABLE), records.schema)
-
-    tables = {}
     log = _extend_log(folder, base.folders(APPLIED_TABLE), feed)
-    if RECORDS_TABLE not in base.tables or not log.fresh.isEmpty():
-        tables[RECORDS_TABLE] = [folder.stage(apply_changes(records, log.fresh))]
-        tables[APPLIED_TABLE] = log.folders
+    if RECORDS_TABLE not in base.tables:
+        tables = {RECORDS_TABLE: [folder.stage(apply_changes(records, log.fresh))], APPLIED_TABLE: log.folders}
+    elif not log.fresh.isEmpty():
+        kept, changed = _split_files(folder, base.folders(RECORDS_TABLE), log.fresh.select(ID))
+        rewritten = folder.stage(apply_changes(folder.scan(changed, records.schema), log.fresh))
+        tables = {RECORDS_TABLE: [*kept, rewritten], APPLIED_TABLE: log.folders}
 
     rejected, known = feed.where(~is_usable()).distinct(), base.folders(REJECTED_TABLE)
     if known:
@@ -112,6 +112,14 @@ def refresh_counts(
     return compared.toDF(*keys.columns, "cnt_before", "cnt_after", "cnt_change")
 
 
+def _split_files(folder: VersionedFolder, stored: Sequence[str], ids: DataFrame) -> tuple[list[str], list[str]]:
+    """A table's files without any of the ids, and those with one. Only the id column is read."""
+    rows = folder.scan(stored, ids.schema).withColumn("file", folder.file_of_row())
+    marked = lookup_join(rows, ids.withColumn("found", F.lit(True)), [ID], "left")
+    files = marked.groupBy("file").agg(F.count("found").alias("hits")).collect()
+    return sorted(row.file for row in files if not row.hits), sorted(row.file for row in files if row.hits)
+
+
 def _movements(fresh: DataFrame, originals: DataFrame | None, values: Sequence[str]) -> DataFrame:
     """One row with ``cnt`` 1 per record that enters a group, and -1 per record that leaves one."""
     is_upsert = F.col("change_kind") == UPSERT

@@ -27,8 +27,9 @@ def start_request_service(
     """
 
     def on_batch(requests: DataFrame, batch_id: int) -> None:
-        demand = requests.groupBy("names").agg(F.count("*").alias("n_requests"), F.min("sent_at").alias("first_sent_at"))
-        add_batch(store.folder, REQUESTS_TABLE, demand, {"n_requests": F.sum, "first_sent_at": F.min}, batch_id)
+        demand = requests.groupBy("names").agg(F.count("*"), F.min("sent_at"))
+        merges = {"n_requests": F.sum, "first_sent_at": F.min}
+        add_batch(store.folder, REQUESTS_TABLE, demand.toDF("names", *merges), merges, batch_id)
         sets = collect_sets(store.folder.read(REQUESTS_TABLE, _REQUESTS_SCHEMA))
         store.ensure(dataset.records(names_in(sets)), sets)
 

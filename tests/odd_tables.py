@@ -26,19 +26,19 @@ _TIMES = [
     "01/01/0000 01:00:00 AM",
     "2015-01-01T10:00:00",
 ]
-_FLAGS = ["true", "false", "TRUE", "fAlSe", "Y", "falſe"]
-_NUMBERS = ["7", "007", "12.0", "1234567890", "-3", "٣"]
+_FLAGS = ["true", "false", "TRUE", "fAlSe", "Y", "fal\u017fe"]
+_NUMBERS = ["7", "007", "12.0", "1234567890", "-3", "\u0663"]
 _COORDINATES = ["0", "999", "1000", "1500", "1999", "2000", "3000", "3999", "9000", "N/A"]
 _DEGREES = ["31.5", "-90", "90.01", "180", "-180.5", "NaN", "1e1", "31.", ".5"]
 _VALUES = {
     "id": [*map(str, range(1, 120)), "ID", "id"],
     "case_number": [f"C{number}" for number in range(600)],
     "crime_date": _TIMES,
-    "block": ["1 ELM", "1  ELM", "1 elm", "～", "\U0001f6a7", *(f"{number} OAK" for number in range(9))],
+    "block": ["1 ELM", "1  ELM", "1 elm", "\uff5e", "\U0001f6a7", *(f"{number} OAK" for number in range(9))],
     "iucr": ["0109", "109", "15D"],
     "primary_type": ["THEFT", "c", "b, c", "theft"],
     "description": ["a", "a, b", '6" PIPE', "back\\", "NULL", "two\nlines", "x" * 4500],
-    "location_description": ["a", "a, b", "c", "b, c", "CAFÉ", "CAFÉ", "YARD "],
+    "location_description": ["a", "a, b", "c", "b, c", "CAFÉ", "CAFE\u0301", "YARD\u00a0"],
     "arrest": _FLAGS,
     "domestic": _FLAGS,
     "beat": ["0111", "0112", "0211", "111"],

@@ -62,7 +62,7 @@ def test_typed_columns_are_counted_as_text(spark):
     assert tuples(clean_records(records)) == tuples(records)
 
 
-VALUES = st.sampled_from([None, "", "a", "A", "a, b", "～", "\U0001f6a7"])
+VALUES = st.sampled_from([None, "", "a", "A", "a, b", "\uff5e", "\U0001f6a7"])
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -78,7 +78,7 @@ def test_counts_equal_a_counter_however_the_rows_are_split(spark, rows, partitio
     )
 
 
-def test_each_set_gets_its_own_titled_report(records, either_join):
+def test_each_set_gets_its_own_titled_report(records):
     assert sorted(tuples(titled_reports(count_sets(records, ["Place", ["Place", "Kind"]])))) == [
         ("Kind Place", 1, "Kind x Place"),
         ("Kind Place", 2, "A, X: 2"),

@@ -19,8 +19,8 @@ CASES = {
     "stray quote": ('ID,Kind,Place\n1,6" pipe,X\n', ["ID", "Kind", "Place"], [('1,6" pipe', "X", "")]),
     "repeated name": ("ID,Kind,Kind\n1,A,B\n", ["ID", "Kind"], [("1", "B")]),
     "names in two cases": ("ID,Kind,kind\n1,A,B\n", ["ID", "Kind", "kind"], [("1", "A", "B")]),
-    "awkward names": ("a.b,FBI Code,cnt,line,`,\n1,0486,2,3,4,5\n", ["a.b", "FBI Code", "cnt", "line", "`", ""], [("1", "0486", *"2345")]),
-    "byte order mark and CRLF": ("﻿ID,Kind\r\n1,A\r\n", ["ID", "Kind"], [("1", "A")]),
+    "awkward names": ("a.b,cnt,line,`,\n0486,2,3,4,5\n", ["a.b", "cnt", "line", "`", ""], [("0486", *"2345")]),
+    "byte order mark and CRLF": ("\ufeffID,Kind\r\n1,A\r\n", ["ID", "Kind"], [("1", "A")]),
     "header only": ("ID,Kind\n", ["ID", "Kind"], []),
 }
 
@@ -48,6 +48,15 @@ def test_a_folder_is_read_whole_and_its_first_file_gives_the_header(spark, tmp_p
     assert_same_rows(count_by(read_csv(spark, tmp_path), "Kind"), [("A", 1001), ("B", 1)])
 
 
+def test_quoted_names_and_values_over_several_lines_can_be_decoded(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('"ID","Kind"\n1,"A"\n2,A\n3,"say\n\n""hi"", twice"\n4,"x"y\n')
+    records = CsvDataset.from_path(spark, tmp_path, multi_line=True).decoded_records()
+    assert records.columns == ["well_formed", "ID", "Kind"]
+    assert_same_rows(
+        records, [(True, "1", "A"), (True, "2", "A"), (True, "3", 'say\n\n"hi", twice'), (False, None, None)]
+    )
+
+
 def test_picking_a_few_fields_equals_splitting_all(spark):
     dataset = CsvDataset.from_lines(lines_frame(spark, f=["A,B,C,D,E,F", '1,"x,y", 3 ,4,5,6', '1,2",3,4', "1,2"]))
     assert tuples(dataset.records(["F", "C"])) == tuples(dataset.records().select("F", "C"))

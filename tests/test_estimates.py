@@ -72,7 +72,8 @@ def test_a_crowded_count_min_sketch_stays_small_and_never_underestimates(spark):
 
 def test_distinct_cases(spark, data_dir, records):
     cases: dict[tuple, set] = {}
-    for year, district, case in exact_counts(records[records.case_number != ""], "crime_year", "district", "case_number"):
+    filed = records[records.case_number != ""]
+    for year, district, case in exact_counts(filed, "crime_year", "district", "case_number"):
         for key in [(year, district), (year, None), (None, district), (None, None)]:
             cases.setdefault(key, set()).add(case)
     found = tuples(estimates.approx_distinct_cases(spark, data_dir))

@@ -13,7 +13,7 @@ from tallyframe.operators.parsing import decode_records
 from tests.support import PADDING, assert_same_rows, frame, settings, split_by_hand, tuples
 
 EVERY_SHORT_LINE = ["".join(chars) for size in range(8) for chars in product('a," ', repeat=size)]
-UNUSUAL_LINES = ['a\\",b"', "é,\U0001f6a7, ", "a,b\u0085", '\x00a\x1f,"\t"\x01', 'a,"b\nc",d\n', "a\rb,c"]
+UNUSUAL_LINES = ['a\\",b"', "é,\U0001f6a7,\u2028", "a,b\u0085", '\x00a\x1f,"\t"\x01', 'a,"b\nc",d\n', "a\rb,c"]
 
 
 def decode_by_hand(line: str) -> list[str] | None:
@@ -47,7 +47,8 @@ def lines(spark):
 def test_raw_splitting_of_every_short_line(lines):
     line = F.col("line")
     picked = F.array(*(csv.field_at(line, place) for place in range(4)))
-    result = lines.select(line, csv.split_fields(line), picked, csv.repeats_header(line, F.lit("a")), text.is_blank(line))
+    flags = csv.repeats_header(line, F.lit("a")), text.is_blank(line)
+    result = lines.select(line, csv.split_fields(line), picked, *flags)
     for raw, fields, first_four, is_header, is_blank in tuples(result):
         assert fields == split_by_hand(raw)
         assert first_four == (fields + [""] * 4)[:4]
@@ -96,8 +97,8 @@ def test_times_are_strict_and_ignore_daylight_saving(spark, ansi):
         "12/31/9999 11:59:59 PM": datetime(9999, 12, 31, 23, 59, 59),
     }
     invalid = ["02/29/2015 01:00:00 AM", "13/01/2015 01:00:00 AM", "00/10/2015 01:00:00 AM", "01/01/0000 01:00:00 AM"]
-    invalid += ["01/01/2015 00:00:00 AM", "01/01/2015 01:00:60 AM", "1/1/2015 01:00:00 AM", "01/01/2015 01:00:00 AM\u0085"]
-    cases |= dict.fromkeys([*invalid, "", None])
+    invalid += ["01/01/2015 00:00:00 AM", "01/01/2015 01:00:60 AM", "1/1/2015 01:00:00 AM"]
+    cases |= dict.fromkeys([*invalid, "01/01/2015 01:00:00 AM\u0085", "", None])
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         result = frame(spark, [(case,) for case in cases], "t string").select(
             values.to_local_time(F.col("t")).alias("time"), values.to_day(F.col("t")).alias("day")
@@ -109,8 +110,8 @@ def test_times_are_strict_and_ignore_daylight_saving(spark, ansi):
 @pytest.mark.parametrize(
     ("convert", "cases"),
     [
-        (values.to_flag, {"true": True, "FaLsE": False, "Y": None, "1": None, "falſe": None, "": None}),
-        (values.to_whole_number, {"007": 7, "999999999": 999999999, "1000000000": None, "-1": None, "٣": None}),
+        (values.to_flag, {"true": True, "FaLsE": False, "Y": None, "1": None, "fal\u017fe": None, "": None}),
+        (values.to_whole_number, {"007": 7, "999999999": 999999999, "1000000000": None, "-1": None, "\u0663": None}),
         (values.to_year, {"2015": 2015, "0000": 0, "15": None, "20150": None}),
         (lambda t: values.to_degrees(t, 90), {"-90": -90.0, "1.5": 1.5, "90.1": None, "1e1": None, "NaN": None}),
     ],

@@ -20,6 +20,7 @@ from tallyframe import (
 )
 from tallyframe.cli import main
 from tallyframe.jobs.loading import load_with_quarantine, loaded_records, quarantined_lines
+from tallyframe.sources.crime_tables import SCHEMAS, STANDARD_HEADER
 from tallyframe.sources.jdbc import read_saved_counts
 from tests.support import assert_same_rows, frame, lines_frame, settings, tables_dir, tuples
 
@@ -46,7 +47,7 @@ def source(tmp_path):
 @pytest.fixture
 def commands(spark):
     rows = [(number, session, datetime(2017, 1, 1), *rest) for number, (session, *rest) in enumerate(COMMANDS)]
-    return frame(spark, rows, "command_id bigint, session_id bigint, sent_at timestamp_ntz, kind string, cats array<string>")
+    return frame(spark, rows, SCHEMAS["count_commands"])
 
 
 @pytest.fixture
@@ -82,6 +83,23 @@ def test_a_report_is_in_order_across_its_files_and_a_rerun_replaces_it(spark, tm
     assert_same_rows(read_report(spark, output), [(1, "A, X: 2"), (2, "A, Y: 1"), (3, "B, X: 1")])
 
 
+def test_the_main_request_on_a_full_width_export(spark, tmp_path):
+    groups = [
+        ("STREET", "THEFT", 14451),
+        ("APARTMENT", "BATTERY", 12291),
+        ("STREET", "CRIMINAL DAMAGE", 10488),
+        ("RESIDENCE", "BATTERY", 9237),
+        ("SIDEWALK", "BATTERY", 7867),
+    ]
+    lines = (f'1,C,,,0486,{kind},"SIMPLE, OTHER",{place}{"," * 14}"(1, 2)"\n' * n for place, kind, n in sorted(groups))
+    (tmp_path / "export.csv").write_text(",".join(STANDARD_HEADER) + "\n" + "".join(lines))
+    service = CountService(CsvDataset.from_path(spark, tmp_path / "export.csv"), CountStore(spark, tmp_path / "store"))
+    assert [line for _, line in sorted(tuples(service.count(["Primary Type", "Location Description"])))] == [
+        "Location Description x Primary Type",
+        *(f"{place}, {kind}: {n}" for place, kind, n in groups),
+    ]
+
+
 def test_a_rejected_report_writes_nothing(spark, tmp_path, source):
     (tmp_path / "empty.csv").touch()
     with pytest.raises(InvalidCategory):
@@ -97,7 +115,8 @@ def test_a_load_accounts_for_every_line_and_replaces_the_last_one(spark, tmp_pat
     load_with_quarantine(lines, header, folder)
     account = load_with_quarantine(lines, header, folder).drop("file_name")
     assert_same_rows(
-        account, [("header", 1, 1), ("ok", 2, 2), ("blank", 1, 3), ("short", 1, 4), ("long", 1, 5), ("odd_quotes", 1, 6)]
+        account,
+        [("header", 1, 1), ("ok", 2, 2), ("blank", 1, 3), ("short", 1, 4), ("long", 1, 5), ("odd_quotes", 1, 6)],
     )
     assert (loaded_records(folder).columns, tuples(loaded_records(folder))) == (header, [("1", "A")] * 2)
     assert_same_rows(

@@ -53,7 +53,9 @@ def test_the_audit_names_each_departure_once(spark):
 
 
 def test_files_that_lack_a_category_are_reported(spark, either_join):
-    lines = lines_frame(spark, one=["ID,Kind", "1,A", '2,"B', 'C"'], two=["Kind,ID", "A,3", "A"], three=["ID,KIND", "4,A"])
+    lines = lines_frame(
+        spark, one=["ID,Kind", "1,A", '2,"B', 'C"'], two=["Kind,ID", "A,3", "A"], three=["ID,KIND", "4,A"]
+    )
     result = count_across_layouts(lines, "Kind")
     assert_same_rows(result.counts, [("A", 3, 2), ('"B\nC"', 1, 1)])
     assert tuples(result.skipped_files) == [("three", ["Kind"])]

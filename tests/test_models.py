@@ -17,7 +17,7 @@ from tallyframe.queries import predictions
 from tests.support import assert_same_rows, frame, records_by_hand, tables_dir, tuples
 
 
-def with_a_third_copied(spark, tmp_path, where: str) -> str:
+def with_a_third_copied(tmp_path, where: str) -> str:
     """The shared crimes, with so many copies of one record added that they make up a third."""
     crimes = pd.read_parquet(f"{tables_dir('sf0.01')}/crimes.parquet")
     copies = crimes.loc[[crimes.query(where).index[0]] * (len(crimes) // 2)]
@@ -26,10 +26,10 @@ def with_a_third_copied(spark, tmp_path, where: str) -> str:
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "a third are copies"])
-def data_dir(request, spark, tmp_path):
+def data_dir(request, tmp_path):
     if request.param.startswith("sf"):
         return tables_dir(request.param)
-    return with_a_third_copied(spark, tmp_path, "crime_year == '2015' and arrest == 'true'")
+    return with_a_third_copied(tmp_path, "crime_year == '2015' and arrest == 'true'")
 
 
 def log_loss(arrested: pd.Series, chance: pd.Series) -> float:
@@ -58,13 +58,22 @@ def test_held_out_outcomes_never_reach_the_model(spark, training):
     def chances(held_out_outcome: bool) -> dict[str, float]:
         rows = [(*row, False) for row in training] + [(value, held_out_outcome, True) for value in ("a", "b", "new")]
         records = frame(spark, rows, "v string, outcome boolean, held_out boolean")
-        return dict(tuples(predict_held_out(records, ["v"], F.col("outcome"), F.col("held_out")).select("v", "probability")))
+        predicted = predict_held_out(records, ["v"], F.col("outcome"), F.col("held_out"))
+        return dict(tuples(predicted.select("v", "probability")))
 
     found = chances(True)
     assert found == pytest.approx(chances(False))
     assert 0 < found["b"] <= found["new"] <= found["a"] < 1
 
 
+def test_a_huge_group_is_predicted_by_its_own_records_and_does_not_bend_its_neighbours(spark):
+    ordinary = [(a, b, at < 10, False) for a in "pqrstuvw" for b in "pqrstuvw" for at in range(100)]
+    rows = [*ordinary, *[("p", "p", True, False)] * 20_000, ("p", "p", True, True), ("p", "q", False, True)]
+    records = frame(spark, rows, "a string, b string, outcome boolean, held_out boolean")
+    huge, neighbour = sorted(predict_held_out(records, ["a", "b"], F.col("outcome"), F.col("held_out")).collect())
+    assert huge.probability > 0.98 and neighbour.probability < 0.25
+
+
 def test_no_beat_is_nearer_to_another_centre(spark, data_dir):
     records = records_by_hand(data_dir).query("beat != '' and primary_type != ''")
     counts = pd.crosstab(records.beat, records.primary_type)
@@ -105,7 +114,8 @@ def test_the_forecast_holds_up_against_the_recent_mean(spark, data_dir):
 
 def test_the_forecast_learns_the_week_but_not_the_held_out_days(spark):
     days = [date(2016, 1, 4) + timedelta(at) for at in range(140)]
-    history = [("d", day) for day in days[:-28] for _ in range(120 if day.weekday() == 5 else 60)]
+    sizes = [120 if day.weekday() == 5 else 60 for day in days]
+    history = [("d", day) for day, size in zip(days[:-28], sizes) for _ in range(size)]
 
     def forecasts(held_out: list[tuple]) -> list[tuple]:
         records = frame(spark, [*history, *held_out, ("d", None)], "v string, day date")
@@ -113,7 +123,7 @@ def test_the_forecast_learns_the_week_but_not_the_held_out_days(spark):
 
     found = forecasts([("d", days[-1])])
     assert found == forecasts([(value, day) for day in days[-28:] for value in ("d", "new")] * 9)
-    assert [row[2] for row in found] == pytest.approx([120 if day.weekday() == 5 else 60 for day in days[-28:]], rel=0.05)
+    assert [row[2] for row in found] == pytest.approx(sizes[-28:], rel=0.05)
 
 
 def test_a_class_can_win_without_sharing_any_value(spark):

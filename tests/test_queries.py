@@ -9,7 +9,11 @@ from tests.support import assert_matches_sql, settings, tables_dir
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
-NO_BROADCASTS = {"spark.tallyframe.broadcastLimitBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {
+    "spark.tallyframe.broadcastLimitBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
+}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -25,12 +25,14 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def records(spark):
-    return frame(spark, [("A", "2015"), ("A", "2015"), (LONG_VALUE, "2015"), (None, "2016")], "`A Kind` string, Year string")
+    rows = [("A", "2015"), ("A", "2015"), (LONG_VALUE, "2015"), (None, "2016")]
+    return frame(spark, rows, "`A Kind` string, Year string")
 
 
 def table_names(spark, database) -> list[str]:
     reader = spark.read.format("jdbc").options(**database.options)
-    return sorted(name for (name,) in tuples(reader.load(query="SELECT tablename FROM sys.systables WHERE tabletype = 'T'")))
+    tables = reader.load(query="SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    return [name for (name,) in tuples(tables)]
 
 
 def test_every_remembered_set_gets_a_table_and_saving_again_doubles_nothing(spark, store, records, database):

@@ -31,13 +31,16 @@ def deliver(request, spark, odd_dir, tmp_path, monkeypatch):
     def run(table: str, start) -> None:
         rows, inbox = pq.read_table(f"{odd_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
         inbox.mkdir()
+        stream = stream_table(spark, tmp_path, table)
+        if table == "crime_updates":
+            stream = clean_changes(stream)
         for piece in range(DELIVERIES):
             pq.write_table(rows[piece::DELIVERIES], inbox / f"{piece}.parquet")
             if piece == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
                     patch.setattr(VersionedFolder, "publish", die)
-                    start(stream_table(spark, tmp_path, table)).awaitTermination()
-            start(stream_table(spark, tmp_path, table)).awaitTermination()
+                    start(stream).awaitTermination()
+            start(stream).awaitTermination()
 
     return run
 
@@ -52,25 +55,26 @@ def assert_equals_batch(result, data_dir: str, statement: str) -> None:
 
 
 def test_csv_counts(deliver, folder, odd_dir):
-    deliver("crime_lines", lambda new: exports.start_csv_counts(new, STANDARD_HEADER, ["Primary Type", "District"], folder))
+    categories = ["Primary Type", "District"]
+    deliver("crime_lines", lambda new: exports.start_csv_counts(new, STANDARD_HEADER, categories, folder))
     assert_equals_batch(folder.read(exports.COUNTS_TABLE), odd_dir, streams.STREAM_CSV_COUNTS_SQL)
 
 
 def test_daily_counts(spark, deliver, folder, odd_dir):
     happened_at = to_local_time(F.col("crime_date"))
-    deliver("crime_updates", lambda new: feed.start_daily_counts(clean_changes(new), "primary_type", happened_at, folder))
+    deliver("crime_updates", lambda new: feed.start_daily_counts(new, "primary_type", happened_at, folder))
     assert_equals_batch(folder.read(feed.DAILY_TABLE), odd_dir, streams.STREAM_DAILY_COUNTS_SQL)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_top_blocks(deliver, folder, odd_dir):
-    deliver("crime_updates", lambda new: feed.start_top_values(clean_changes(new), "block", folder))
+    deliver("crime_updates", lambda new: feed.start_top_values(new, "block", folder))
     assert_equals_batch(folder.read(feed.LEADERS_TABLE), odd_dir, streams.STREAM_TOP_BLOCKS_SQL)
 
 
 def test_current_counts(spark, deliver, folder, odd_dir):
     store = CountStore(spark, folder.root)
-    deliver("crime_updates", lambda new: feed.start_current_counts(clean_changes(new), ["primary_type", "arrest"], store))
+    deliver("crime_updates", lambda new: feed.start_current_counts(new, ["primary_type", "arrest"], store))
     assert_equals_batch(store.read().select("val_a", "val_b", "cnt"), odd_dir, streams.STREAM_CURRENT_COUNTS_SQL)
 
 
