@@ -58,11 +58,6 @@ class CategorySet:
         """How the set is listed."""
         return NAME_SEPARATOR.join(self.names)
 
-    @property
-    def title(self) -> str:
-        """The first line of the set's report."""
-        return TITLE_SEPARATOR.join(self.names)
-
     @property
     def table_name(self) -> str:
         """The SQL table that the set's counts are saved to."""
@@ -83,3 +78,13 @@ def distinct_sets(requests: Iterable[Request], available: Collection[str] | None
 def names_in(sets: Iterable[CategorySet]) -> list[str]:
     """Every category that the sets use, once."""
     return sorted({name for category_set in sets for name in category_set})
+
+
+def describe_categories(header: Iterable[str]) -> str:
+    """The reply that lists a dataset's categories."""
+    return CATEGORIES_PREFIX + LABEL_SEPARATOR.join(header)
+
+
+def describe_calculated(sets: Iterable[CategorySet]) -> str:
+    """The reply that lists the sets counted so far."""
+    return CALCULATED_PREFIX + LABEL_SEPARATOR.join(sorted(keys.name for keys in sets))

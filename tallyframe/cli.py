@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.categories import describe_calculated, describe_categories
 from tallyframe.jobs.loading import load_with_quarantine
 from tallyframe.jobs.report import write_csv_report
 from tallyframe.jobs.saving import save_all
-from tallyframe.jobs.service import CountService, describe_calculated, describe_categories
+from tallyframe.jobs.service import CountService
 from tallyframe.queries import all_queries
 from tallyframe.sources.csv_files import CsvDataset, read_lines
 from tallyframe.sources.jdbc import SETTINGS_PREFIX, Database
@@ -22,6 +23,14 @@ from tallyframe.streaming.exports import start_csv_counts, watch_csv_folder
 
 RESULT_TABLE = "result"
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # The JVM only interprets larger methods, and rows of two dozen columns come close to this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the call site of every expression takes about half the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _ARGUMENTS = {
     "source": {"help": "a CSV file, or a folder of files that share one header"},
     "--by": {"nargs": "+", "required": True, "metavar": "CATEGORY", "help": "one or two header names"},
@@ -39,7 +48,7 @@ _ARGUMENTS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A request that is refused gives exit status 2, and its reason on standard error."""
     args = _parser().parse_args(argv)
-    settings = {"spark.ui.enabled": "false", **dict(args.conf)}
+    settings = SESSION_DEFAULTS | dict(args.conf)
     spark = SparkSession.builder.appName("tallyframe").config(map=settings).getOrCreate()
     try:
         args.run(spark, args)
@@ -51,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def categories(spark: SparkSession, args: Namespace) -> None:
     """List the columns that a source can be counted by."""
-    print(describe_categories(CsvDataset.from_path(spark, args.source)))
+    print(describe_categories(CsvDataset.from_path(spark, args.source).header))
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +74,7 @@ def count(spark: SparkSession, args: Namespace) -> None:
 
 def calculated(spark: SparkSession, args: Namespace) -> None:
     """List the remembered counts."""
-    print(describe_calculated(CountStore(spark, args.store)))
+    print(describe_calculated(CountStore(spark, args.store).sets()))
 
 
 def save(spark: SparkSession, args: Namespace) -> None:

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def array_literal(values: Iterable[Any], element_type: str = "string") -> Column:
@@ -18,3 +19,9 @@ def array_literal(values: Iterable[Any], element_type: str = "string") -> Column
 def table_literal(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few rows, such as receipts, as a DataFrame that needs no Python worker."""
     return spark.range(1, numPartitions=1).select(F.inline(array_literal(rows, f"struct<{columns}>")))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame without rows, which the optimizer removes from any plan."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

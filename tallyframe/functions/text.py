@@ -22,10 +22,8 @@ def trim_padding(name: str, null_as_empty: bool = False) -> Column:
     their first and last bytes are looked at first, which halves the time of cleaning a wide table.
     """
     text = quote_name(name)
-    trimmed = (
-        f"CASE WHEN {text} >= '!' AND substring(CAST({text} AS BINARY), -1) > X'20' "
-        f"THEN {text} ELSE btrim({text}, '{PADDING}') END"
-    )
+    unpadded = f"{text} >= '!' AND substring(CAST({text} AS BINARY), -1) > X'20'"
+    trimmed = f"IF({unpadded}, {text}, btrim({text}, '{PADDING}'))"
     return F.expr(f"coalesce({trimmed}, '')" if null_as_empty else trimmed)
 
 

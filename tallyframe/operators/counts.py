@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType
 
 from tallyframe.categories import LABEL_SEPARATOR, NAME_SEPARATOR, CategorySet, Request, distinct_sets
-from tallyframe.functions.literals import array_literal, table_literal
+from tallyframe.functions.literals import array_literal, empty_table
 from tallyframe.functions.text import as_key_text
 from tallyframe.operators.records import by_place, pick_categories, places_of
 from tallyframe.plans.ordering import with_position
@@ -50,7 +50,7 @@ def count_sets(records: DataFrame, requests: Iterable[Request]) -> DataFrame:
     """The tally of any number of requests, from one scan and one shuffle."""
     sets = distinct_sets(requests, records.columns)
     if not sets:
-        return table_literal(records.sparkSession, [], TALLY_SCHEMA)
+        return empty_table(records.sparkSession, TALLY_SCHEMA)
     if len(sets) == 1:
         return as_tally(count_by(records, sets[0]), sets[0])
 

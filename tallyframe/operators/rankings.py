@@ -15,14 +15,14 @@ from tallyframe.plans.ordering import with_position
 def top_groups(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` largest groups with their ``pos`` and ``cnt_rank``, which tied groups share.
 
-    Each task keeps only its own best ``k``, and just the final ``k`` rows are ranked.
+    Each task keeps only its own best ``k``, and just the final ``k`` rows are gathered and numbered.
     """
-    order = _largest_first(counts)
-    head = counts.orderBy(*order).limit(k)
-    return head.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"),
-        "*",
-        F.rank().over(Window.orderBy(F.desc("cnt"))).cast("bigint").alias("cnt_rank"),
+    entry = F.struct((-F.col("cnt")).alias("fewer"), F.struct("*").alias("group"))
+    head = counts.orderBy(*_largest_first(counts)).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("head"))
+    return head.select("head.fewer", F.posexplode("head").alias("place", "entry")).select(
+        (F.col("place") + 1).cast("bigint").alias("pos"),
+        "entry.group.*",
+        F.array_position("fewer", F.col("entry.fewer")).alias("cnt_rank"),
     )
 
 

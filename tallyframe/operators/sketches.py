@@ -18,7 +18,7 @@ from tallyframe.functions.text import quote_name
 from tallyframe.operators.counts import VALUE_COLUMNS, count_by
 from tallyframe.operators.records import pick_texts
 
-# HyperLogLog with 2^14 registers takes 8 KB and has a standard error of 0.8%.
+# HyperLogLog with 2^14 registers takes 16 KB and has a standard error of 0.8%.
 _HLL_BITS = 14
 _MERGING_TASKS = 256
 # A frequent-items summary tracking m items is off by less than this many records in every m.

@@ -71,13 +71,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """A table as a stream that takes up each of its files once."""
     path = f"{data_dir}/{table}.parquet"
     if Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def crime_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyframe.functions.literals import empty_table
 from tallyframe.sources.filesystem import Location, OwnedFolder
 
 # A writer removes its own replaced data this many versions later, which leaves running readers time.
@@ -82,6 +83,14 @@ class VersionedFolder:
         parts = [name for name in Location(self.spark, folder).children() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in parts}
 
+    def discard(self, staged: str) -> None:
+        """Remove a data folder that this writer made and has not published. Any other path is left alone."""
+        for folder in self._unpublished:
+            if folder.path == staged:
+                self._unpublished.remove(folder)
+                folder.remove()
+                return
+
     def publish(self, base: Version, tables: Mapping[str, Sequence[str]], **notes: Any) -> Version:
         """Point tables at staged folders in one step. The other tables of ``base`` stay as they are."""
         version = Version(base.number + 1, {**base.tables, **tables}, {**base.notes, **notes})
@@ -108,12 +117,11 @@ class VersionedFolder:
 
     def scan(self, folders: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         """The rows in some data folders."""
-        if schema is not None:
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            return rows if folders else rows.limit(0)
-        if not folders:
+        if folders:
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(*folders)
+        if schema is None:
             raise FileNotFoundError(f"no such table has been published in {self.root}")
-        return self.spark.read.parquet(*folders)
+        return empty_table(self.spark, schema)
 
     def file_of_row(self) -> Column:
         """The file that a scanned row lies in. Files can be scanned and published just like folders."""

@@ -45,6 +45,7 @@ class _LogUpdate:
 
     fresh: DataFrame
     folders: list[str]
+    has_news: bool
 
 
 def merge_changes(folder: VersionedFolder, initial_records: DataFrame, feed: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def merge_changes(folder: VersionedFolder, initial_records: DataFrame, feed: Dat
     log = _extend_log(folder, base.folders(APPLIED_TABLE), feed)
     if RECORDS_TABLE not in base.tables:
         tables = {RECORDS_TABLE: [folder.stage(apply_changes(records, log.fresh))], APPLIED_TABLE: log.folders}
-    elif not log.fresh.isEmpty():
+    elif log.has_news:
         kept, changed = _split_files(folder, base.folders(RECORDS_TABLE), log.fresh.select(ID))
         rewritten = folder.stage(apply_changes(folder.scan(changed, records.schema), log.fresh))
         tables = {RECORDS_TABLE: [*kept, rewritten], APPLIED_TABLE: log.folders}
@@ -98,7 +99,7 @@ def refresh_counts(
 
     before = after = folder.scan(base.folders(counts_table(keys)), TALLY_SCHEMA)
     log = _extend_log(folder, base.folders(changes_table(keys)), keyed(feed, [ID, *CHANGE_COLUMNS]))
-    if not log.fresh.isEmpty():
+    if log.has_news:
         originals = None if counted_records is None else keyed(counted_records, [ID])
         moved = before.select(*values, "cnt").unionByName(_movements(log.fresh, originals, values))
         counts = moved.groupBy(*values).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") > 0)
@@ -133,12 +134,16 @@ def _movements(fresh: DataFrame, originals: DataFrame | None, values: Sequence[s
 
 def _extend_log(folder: VersionedFolder, logged: Sequence[str], feed: DataFrame) -> _LogUpdate:
     winners = winning_changes(feed)
-    if len(logged) >= _LOG_FOLDERS:
-        logged = [folder.stage(winning_changes(folder.scan(logged, winners.schema)))]
-    applied = folder.scan(logged, winners.schema)
+    log = concerned = folder.scan(logged, winners.schema)
     if logged:
         winners = materialize(winners)
-        applied = lookup_join(applied, winners.select(ID), [ID], "left_semi")
-    fresh = newer_changes(winners, winning_changes(applied))
+        concerned = lookup_join(log, winners.select(ID), [ID], "left_semi")
+    fresh = newer_changes(winners, winning_changes(concerned))
+
     added = folder.stage(fresh)
-    return _LogUpdate(folder.scan([added], fresh.schema), [*logged, added])
+    if folder.scan([added], fresh.schema).isEmpty():
+        folder.discard(added)
+        return _LogUpdate(folder.scan([], fresh.schema), list(logged), has_news=False)
+    if len(logged) >= _LOG_FOLDERS:
+        logged = [folder.stage(winning_changes(log))]
+    return _LogUpdate(folder.scan([added], fresh.schema), [*logged, added], has_news=True)

@@ -99,7 +99,7 @@ def start_top_values(
         ranked = _rank_windows(folder.read(PUBLISHED_TABLE, added.schema), first, last, window_days, k)
         leaders = ranked.toDF("window_start", "pos", category, "cnt")
         others = folder.read(LEADERS_TABLE, leaders.schema).where(~F.unix_date("window_start").between(first, last))
-        folder.replace(LEADERS_TABLE, others.union(leaders).hint("rebalance"))
+        folder.replace(LEADERS_TABLE, others.union(leaders))
 
     named = upserts.toDF("change_id", "day", "val").where(F.col("val") != "")
     return start_first_deliveries(named, on_batch, folder, LEADERS_TABLE, interval)

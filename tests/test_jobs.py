@@ -139,7 +139,14 @@ def test_invalid_requests_get_an_error_and_store_nothing(service, commands):
 
 
 def test_sessions_run_on_past_bad_commands_and_their_saves_reach_the_database(spark, service, commands):
-    assert [row[2:] for row in sorted(tuples(service.run_sessions(commands)))] == [
+    log = sorted(tuples(service.run_sessions(commands)))
+    assert [row[4] for row in log[3:7]] == [
+        None,
+        "Kind x Place",
+        "3 records written for Kind Place!",
+        "Invalid category",
+    ]
+    assert [row[2:4] for row in log] == [
         ("saved", 0),
         ("computed", 3),
         ("invalid", 0),
