@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import os
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.categories import describe_calculated, describe_categories
@@ -19,12 +21,13 @@ from tallyframe.sources.csv_files import CsvDataset, read_lines
 from tallyframe.sources.jdbc import SETTINGS_PREFIX, Database
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.counts import CountStore
-from tallyframe.streaming.exports import start_csv_counts, watch_csv_folder
+from tallyframe.streaming.exports import COUNTS_TABLE, start_csv_counts, watch_csv_folder
 
 RESULT_TABLE = "result"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # The JVM only interprets larger methods, and rows of two dozen columns come close to this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every expression takes about half the time of building a plan.
@@ -52,9 +55,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("tallyframe").config(map=settings).getOrCreate()
     try:
         args.run(spark, args)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 2
+    except BrokenPipeError:
+        # The reader, such as head, has seen enough. Python would complain again when it flushes at exit.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
     return 0
 
 
@@ -102,9 +108,10 @@ def sessions(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Add a folder's new files to a running count."""
+    """Add a folder's new files to a running count, and print where that is."""
     header, folder = CsvDataset.from_path(spark, args.source).header, VersionedFolder(spark, args.output)
     start_csv_counts(watch_csv_folder(spark, args.source), header, args.by, folder, args.interval).awaitTermination()
+    print(*folder.latest().folders(COUNTS_TABLE))
 
 
 def queries(spark: SparkSession, args: Namespace) -> None:

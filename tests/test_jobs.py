@@ -189,3 +189,5 @@ def test_the_command_line_explains_a_refusal(spark, source, tmp_path, capsys):
     assert capsys.readouterr().err.startswith("Invalid category")
     assert main(["save", "--store", str(tmp_path / "store")]) == 2
     assert "needs a database" in capsys.readouterr().err
+    assert main(["categories", str(tmp_path / "nowhere")]) == 2
+    assert "does not exist" in capsys.readouterr().err
