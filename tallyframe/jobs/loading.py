@@ -25,7 +25,8 @@ def load_with_quarantine(
     """Sort a table of ``file_name``, ``line_no`` and ``line`` into sound records and quarantined lines.
 
     The records' ``columns`` default to the header names. One pass without a shuffle writes every line to
-    exactly one table, and the tables replace those of an earlier load together.
+    exactly one table, and the tables replace those of an earlier load together. Read them with
+    :func:`loaded_records` and :func:`quarantined_lines`; the files also keep each record's file and line.
 
     Returns the account of what was written: ``n_lines`` and ``first_line_no`` per file and ``status``.
     """

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.csv import has_odd_quotes
-from tallyframe.functions.text import PADDING, trim_each
+from tallyframe.functions.csv import has_odd_quotes, split_fields
+from tallyframe.functions.text import PADDING, PADDING_PATTERN, trim_each
 from tallyframe.operators.parsing import BROKEN_STATUSES, classify_lines, fields_to_columns
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
@@ -31,45 +31,72 @@ _SURPLUS = 1e-5
 _MAX_MISFITS = 2
 _IMPOSSIBLE = float("-inf")
 
+_ENDS_IN_OPEN_VALUE = rf',{PADDING_PATTERN}*+"[^"]*+(?:""[^"]*+)*+\z'
+_LINE_KEY = ["file_name", "line_no"]
+
 
 def repair_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """One row per broken line of a table of ``file_name``, ``line_no`` and ``line``.
 
-    ``status`` says what was wrong. ``outcome`` is ``repaired``, ``incomplete`` (too few pieces, as on a cut-off
-    line) or ``implausible``. A repaired line has one value per header name and its ``surplus``, the text
-    after the last column if there is any; otherwise these are null. A value with commas is put in quotes, as
-    it would stand on a sound line.
+    ``status`` says what was wrong, and ``outcome`` what became of the line:
+
+    - ``repaired``: its values are back in their columns, and ``surplus`` is any text after the last of them.
+      A value with commas is put in quotes, as it would stand on a sound line.
+    - ``rejoined``: its values are those of the sound record that it makes with the next line, the ``continuation``.
+    - ``incomplete``: it was cut off. ``implausible``: no reading of it is believed. These have null values.
     """
     width = len(header)
     classified = classify_lines(lines, header)
     broken = materialize(classified.where(F.col("status").isin(*BROKEN_STATUSES)).drop("fields"))
-    broken = broken.withColumn("pieces", F.split("line", ","))
-    pieces = broken.where(F.size("pieces") >= width).select(
-        "file_name", "line_no", F.posexplode("pieces").alias("place", "piece")
+    realigned = materialize(_realign(broken, classified.where(F.col("status") == "ok"), width))
+    outcomes = realigned.join(_rejoin(realigned.where(F.col("fields").isNull()), width), _LINE_KEY, "left").select(
+        *_LINE_KEY,
+        "status",
+        F.coalesce("half", "outcome").alias("outcome"),
+        "surplus",
+        F.coalesce("joint_fields", "fields").alias("fields"),
     )
+    return fields_to_columns(outcomes, header)
+
+
+def _realign(broken: DataFrame, sound: DataFrame, width: int) -> DataFrame:
+    """Add each broken line's ``outcome``, ``surplus`` and ``fields``, taking the line on its own."""
+    cut = broken.withColumn("pieces", F.split("line", ","))
+    pieces = cut.where(F.size("pieces") >= width).select(*_LINE_KEY, F.posexplode("pieces").alias("place", "piece"))
     pieces = pieces.withColumn("piece", _bare(F.col("piece")))
-    evidence = _gather_evidence(classified.where(F.col("status") == "ok"), pieces.select("piece").distinct(), width)
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "evidence")))["evidence"]
-    weighed = lookup_join(pieces, evidence, ["piece"]).groupBy("file_name", "line_no").agg(in_order.alias("evidence"))
-    readings = weighed.select("file_name", "line_no", _likeliest_reading(F.col("evidence"), width).alias("reading"))
-
-    def text_between(column: Column, end: Column) -> Column:
-        start = F.get("reading.starts", column)
-        return F.concat_ws(",", F.slice("pieces", start + 1, F.coalesce(end, F.size("pieces")) - start))
-
-    believed = F.col("reading.misfits") <= _MAX_MISFITS
-    columns = F.sequence(F.lit(0), F.lit(width - 1))
-    values = trim_each(F.transform(columns, lambda column: text_between(column, F.get("reading.starts", column + 1))))
-    repaired = broken.join(readings, ["file_name", "line_no"], "left").select(
-        "file_name",
-        "line_no",
-        "status",
-        F.when(believed, "repaired").when(~believed, "implausible").otherwise("incomplete").alias("outcome"),
-        F.when(believed & (F.size("reading.starts") > width), text_between(F.lit(width), F.lit(None))).alias("surplus"),
-        F.when(believed, F.transform(values, _requoted)).alias("fields"),
+    evidence = _gather_evidence(sound, pieces.select("piece").distinct(), width)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "evidence")))
+    weighed = lookup_join(pieces, evidence, ["piece"]).groupBy(_LINE_KEY).agg(in_order.alias("weighed"))
+    readings = weighed.select(*_LINE_KEY, _likeliest_reading(F.col("weighed"), width).alias("reading"))
+
+    def text_of(column: Column) -> Column:
+        start, end = F.get("reading.starts", column), F.coalesce(F.get("reading.starts", column + 1), F.size("pieces"))
+        return F.concat_ws(",", F.slice("pieces", start + 1, end - start))
+
+    last_value = text_of(F.lit(width - 1))
+    is_cut_off = F.col("reading").isNull() | (last_value.startswith('"') & has_odd_quotes(last_value))
+    outcome = F.when(is_cut_off, "incomplete").when(F.col("reading.misfits") > _MAX_MISFITS, "implausible")
+    read = cut.join(readings, _LINE_KEY, "left").withColumn("outcome", outcome.otherwise("repaired"))
+
+    is_repaired = F.col("outcome") == "repaired"
+    values = trim_each(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), text_of))
+    return read.select(
+        *broken.columns,
+        "outcome",
+        F.when(is_repaired & (F.size("reading.starts") > width), text_of(F.lit(width))).alias("surplus"),
+        F.when(is_repaired, F.transform(values, _requoted)).alias("fields"),
     )
-    return fields_to_columns(repaired, header)
+
+
+def _rejoin(unrepaired: DataFrame, width: int) -> DataFrame:
+    """Neighbouring lines that make one sound record: which ``half`` each is, and the first's ``joint_fields``."""
+    halves = unrepaired.where(F.col("status") == "odd_quotes").select(*_LINE_KEY, "line")
+    opens_value = F.col("line").rlike(_ENDS_IN_OPEN_VALUE)
+    rests = halves.where(~opens_value).select("file_name", F.col("line_no") - 1, "line").toDF(*_LINE_KEY, "rest")
+    joined = halves.where(opens_value).join(rests, _LINE_KEY)
+    records = joined.withColumn("fields", trim_each(split_fields(F.concat_ws("\n", "line", "rest"))))
+    both = F.expr("stack(2, line_no, 'rejoined', fields, line_no + 1, 'continuation', NULL)")
+    return records.where(F.size("fields") == width).select("file_name", both.alias("line_no", "half", "joint_fields"))
 
 
 def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -96,7 +123,7 @@ def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFra
     return materialize(known.select("piece", F.transform(roles, evidence_for).alias("evidence")))
 
 
-def _likeliest_reading(evidence: Column, width: int) -> Column:
+def _likeliest_reading(pieces: Column, width: int) -> Column:
     """The best reading: its ``score``, its ``misfits``, and the piece at which each column ``starts``.
 
     The fold keeps one best partial reading per number of columns started, from 0 to ``width + 1``; the last
@@ -123,7 +150,6 @@ def _likeliest_reading(evidence: Column, width: int) -> Column:
     no_starts = F.array().cast("array<int>")
     impossible = reading(F.lit(_IMPOSSIBLE), F.lit(0), no_starts)
     initial = F.concat(F.array(reading(F.lit(0.0), F.lit(0), no_starts)), F.array_repeat(impossible, width + 1))
-    pieces = F.transform(evidence, lambda found, place: F.struct(found.alias("evidence"), place.alias("place")))
     return F.aggregate(pieces, initial, take_piece, lambda readings: F.greatest(readings[width], readings[width + 1]))
 
 

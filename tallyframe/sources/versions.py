@@ -47,7 +47,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._unpublished: list[OwnedFolder] = []
-        self._last_used: dict[OwnedFolder, int] = {}
+        self._idle_versions: dict[OwnedFolder, int] = {}
         self._seen = 0
 
     def latest(self) -> Version:
@@ -146,10 +146,10 @@ class VersionedFolder:
 
     def _remove_own_replaced_data(self, version: Version) -> None:
         used = self._data_folders(version)
-        for folder in [*self._unpublished, *self._last_used]:
-            if folder.path in used:
-                self._last_used[folder] = version.number
-            elif self._last_used.get(folder, version.number) <= version.number - KEPT_VERSIONS:
-                folder.remove()
-                del self._last_used[folder]
+        self._idle_versions |= {folder: 0 for folder in self._unpublished if folder.path in used}
         self._unpublished = [folder for folder in self._unpublished if folder.path not in used]
+        for folder, idle in list(self._idle_versions.items()):
+            self._idle_versions[folder] = 0 if folder.path in used else idle + 1
+            if self._idle_versions[folder] == KEPT_VERSIONS:
+                del self._idle_versions[folder]
+                folder.remove()

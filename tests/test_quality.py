@@ -57,6 +57,9 @@ def test_every_broken_line_is_reported_once_and_no_text_is_lost(spark, data_dir)
         if outcome == "repaired":
             rebuilt = ",".join(values if surplus is None else [*values, surplus])
             assert rebuilt.translate(unmarked) == broken[name, no].translate(unmarked)
+        elif outcome == "rejoined":
+            whole = f"{broken[name, no]}\n{broken[name, no + 1]}"
+            assert values == [field.strip(PADDING) for field in split_by_hand(whole)]
         else:
             assert {surplus, *values} == {None}
 
@@ -80,3 +83,16 @@ def test_lines_broken_on_purpose_are_restored(spark):
     assert len(restored) > 550
     assert sum(restored) >= 0.98 * len(restored)
     assert [row[3] for row in sorted(result) if row[0] == "junk"] == ["implausible", "incomplete"]
+
+
+def test_a_record_over_two_lines_is_rejoined_but_a_cut_off_one_is_not_invented(spark):
+    # The lines are made up, and those of the second file are broken on purpose.
+    sound = [f'{number},THEFT,YARD,"(1, 2)"' for number in range(9)]
+    broken = ['1,"THEFT', 'of a bike",YARD,"(1, 2)"', '2,THEFT,YARD,"(1, ', '3,6" PIPE,YARD,"(1, 2)"']
+    result = repair_lines(lines_frame(spark, good=sound, bad=broken), ["ID", "Kind", "Place", "Spot"])
+    assert sorted(tuples(result.select("line_no", "outcome", "Kind", "Spot"))) == [
+        (1, "rejoined", '"THEFT\nof a bike"', '"(1, 2)"'),
+        (2, "continuation", None, None),
+        (3, "incomplete", None, None),
+        (4, "repaired", '6" PIPE', '"(1, 2)"'),
+    ]
