@@ -44,7 +44,12 @@ def is_blank(text: Column) -> Column:
 
 def as_key_text(name: str) -> Column:
     """The named column, of any type, as the text it is counted under; null joins the empty text."""
-    return F.expr(f"coalesce(CAST({quote_name(name)} AS STRING), '')")
+    return F.expr(key_text_sql(name))
+
+
+def key_text_sql(name: str) -> str:
+    """:func:`as_key_text` as SQL, for building a long expression in one piece."""
+    return f"coalesce(CAST({quote_name(name)} AS STRING), '')"
 
 
 def fold_spelling(text: Column) -> Column:

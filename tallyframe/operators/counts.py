@@ -15,9 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType
 
-from tallyframe.categories import LABEL_SEPARATOR, NAME_SEPARATOR, CategorySet, Request, distinct_sets
+from tallyframe.categories import (
+    LABEL_SEPARATOR,
+    NAME_SEPARATOR,
+    CategorySet,
+    Request,
+    distinct_sets,
+    names_in,
+    require_categories,
+)
 from tallyframe.functions.literals import array_literal, empty_table
-from tallyframe.functions.text import as_key_text
+from tallyframe.functions.text import as_key_text, key_text_sql
 from tallyframe.operators.records import by_place, pick_categories, places_of
 from tallyframe.plans.ordering import with_position
 
@@ -51,18 +59,25 @@ def count_sets(records: DataFrame, requests: Iterable[Request]) -> DataFrame:
     sets = distinct_sets(requests, records.columns)
     if not sets:
         return empty_table(records.sparkSession, TALLY_SCHEMA)
-    if len(sets) == 1:
-        return as_tally(count_by(records, sets[0]), sets[0])
+    return with_set_names(count_numbered_sets(records, sets), sets).drop("set_no")
 
-    texts = {name: f"coalesce(CAST({place} AS STRING), '')" for name, place in places_of(records).items()}
+
+def count_numbered_sets(records: DataFrame, sets: Sequence[CategorySet]) -> DataFrame:
+    """Like a tally, but with each set's place in ``sets`` as ``set_no``, which is cheaper to shuffle than names."""
+    require_categories(names_in(sets), records.columns)
+    texts = {name: key_text_sql(place) for name, place in places_of(records).items()}
     rows = []
     for number, keys in enumerate(sets):
         first, second = [*(texts[name] for name in keys), "CAST(NULL AS STRING)"][:2]
         rows.append(f"{number}, {first}, {second}")
     stacked = by_place(records).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (set_no, val_a, val_b)")
-    counts = stacked.groupBy("set_no", *VALUE_COLUMNS).agg(F.count("*").alias("cnt"))
+    return stacked.groupBy("set_no", *VALUE_COLUMNS).agg(F.count("*").alias("cnt"))
+
+
+def with_set_names(numbered: DataFrame, sets: Sequence[CategorySet]) -> DataFrame:
+    """Put the categories of each row's ``set_no`` in front of it."""
     names = F.get(array_literal((keys.names for keys in sets), "array<string>"), F.col("set_no"))
-    return counts.select(*(F.get(names, at).alias(name) for at, name in enumerate(SET_COLUMNS)), *VALUE_COLUMNS, "cnt")
+    return numbered.select(*(F.get(names, place).alias(column) for place, column in enumerate(SET_COLUMNS)), "*")
 
 
 def count_values(records: DataFrame, categories: Iterable[str]) -> DataFrame:

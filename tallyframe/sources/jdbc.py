@@ -96,7 +96,7 @@ def save_counts(counts: DataFrame, categories: Request, database: Database) -> i
 
 
 def read_saved_counts(spark: SparkSession, categories: Request, database: Database) -> DataFrame:
-    """The set's saved table."""
+    """The set's saved table. It has no key to split by and comes over one connection; the store reads in parallel."""
     keys = CategorySet.of(categories)
     check_table_names([keys])
     reader = spark.read.format("jdbc").options(**database.options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyframe.queries import all_queries, statement_of
@@ -16,24 +18,32 @@ NO_BROADCASTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_shared_tables(spark, name):
-    query, data_dir = QUERIES[name], tables_dir("sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query))
+@pytest.fixture(scope="module", params=["shared tables", "odd rows without broadcasts", "no records"])
+def comparisons(request, spark, odd_dir, recordless_dir):
+    """Each query's comparison as a future. Small queries mostly wait, so a few are run at a time."""
+    data_dir, changed_settings = {
+        "shared tables": (tables_dir("sf0.01"), {}),
+        "odd rows without broadcasts": (odd_dir, NO_BROADCASTS),
+        "no records": (recordless_dir, {}),
+    }[request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(QUERIES[name]))
+
+    with settings(spark, changed_settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in STATED}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    with settings(spark, NO_BROADCASTS):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement_of(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_without_records(spark, recordless_dir, name):
-    result = QUERIES[name](spark, recordless_dir)
-    if name in STATED:
-        assert_matches_sql(result, recordless_dir, statement_of(QUERIES[name]))
-    elif name == "approx_result_sizes":
-        assert [row.est_groups for row in result.collect()] == [0] * 43
+def test_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_a_query_without_sql_copes_without_records(spark, recordless_dir, name):
+    rows = QUERIES[name](spark, recordless_dir).collect()
+    if name == "approx_result_sizes":
+        assert [row.est_groups for row in rows] == [0] * 43
     else:
-        assert result.collect() == []
+        assert rows == []
