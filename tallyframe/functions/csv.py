@@ -34,31 +34,10 @@ def split_fields(line: Column) -> Column:
     ).otherwise(_fields_matching(line, _RAW_FIELD))
 
 
-def field_at(line: Column, place: int) -> Column:
-    """The raw field at a place counted from 0, or ``""`` on a shorter line.
-
-    Cheaper than :func:`split_fields` when only a few fields are wanted: nothing after the field is
-    split, and up to the first quote the commas are simply counted.
-    """
-    skipped = f"{_RAW_FIELD},(?:{_RAW_FIELD},){{{place - 1}}}+" if place else ""
-
-    def after(lead: str) -> Column:
-        pattern = f"^{lead}{skipped}({_RAW_FIELD})" if place else f"^({lead}{_RAW_FIELD})"
-        return F.regexp_extract(line, pattern, 1)
-
-    head = F.substring_index(line, ",", place + 1)
-    plain = ~head.contains('"') & (F.octet_length(head) < F.octet_length(line))
-    return (
-        F.when(has_odd_quotes(line), after(_THROUGH_FIRST_QUOTE))
-        .when(plain, F.substring_index(head, ",", -1))
-        .otherwise(after(""))
-    )
-
-
 def repeats_header(line: Column, first_name: Column) -> Column:
     """Whether the line's first field, trimmed, is the header's first name."""
     could_be = line.startswith(first_name) | (line < "!")
-    return F.when(could_be, F.btrim(field_at(line, 0), F.lit(PADDING)) == first_name).otherwise(False)
+    return F.when(could_be, F.btrim(split_fields(line)[0], F.lit(PADDING)) == first_name).otherwise(False)
 
 
 def decodable_fields(line: Column) -> Column:

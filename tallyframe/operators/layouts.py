@@ -14,6 +14,7 @@ from tallyframe.functions.literals import array_literal
 from tallyframe.functions.text import is_blank, trim_each, trim_padding
 from tallyframe.operators.counts import VALUE_COLUMNS
 from tallyframe.operators.multiline import join_multiline_records
+from tallyframe.operators.parsing import with_fields
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 
@@ -57,7 +58,7 @@ def lines_as_maps(lines: DataFrame) -> DataFrame:
     Names and fields are paired as far as both reach. Of a repeated name the last paired field wins.
     """
     records = _record_lines(lines, materialize(file_headers(lines)))
-    split = records.withColumn("fields", trim_each(split_fields(F.col("line"))))
+    split = with_fields(records).withColumn("fields", trim_each(F.col("fields")))
     reach = F.least(F.size("names"), F.size("fields"))
     paired = split.withColumns({name: F.slice(name, 1, reach) for name in ("names", "fields")})
     keyed = paired.withColumn("keys", F.array_distinct("names"))
@@ -85,7 +86,7 @@ def count_across_layouts(lines: DataFrame, categories: Request) -> LayoutCounts:
         )
     )
     usable = F.size("missing_names") == 0
-    split = _record_lines(records, layouts.where(usable)).withColumn("fields", split_fields(F.col("line")))
+    split = with_fields(_record_lines(records, layouts.where(usable)))
     raw = split.withColumns({value: F.get("fields", F.col("places")[at]) for at, value in enumerate(values)})
     per_file = raw.groupBy("file_name", *(trim_padding(value, null_as_empty=True).alias(value) for value in values))
     counts = per_file.count().groupBy(*values).agg(F.sum("count"), F.count("*"))

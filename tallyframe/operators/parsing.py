@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.csv import decodable_fields, field_at, has_odd_quotes, repeats_header, split_fields, unquote
-from tallyframe.functions.text import PADDING, is_blank, trim_each, trim_padding
+from tallyframe.functions.csv import decodable_fields, has_odd_quotes, repeats_header, split_fields, unquote
+from tallyframe.functions.text import PADDING, is_blank, quote_name, trim_each
+from tallyframe.operators.cleaning import trim_fields
 
 BROKEN_STATUSES = ("odd_quotes", "short", "long")
 
-# Up to this many fields, picking each from the line is faster than splitting all of it.
-_PICKED_FIELDS = 4
+
+def with_fields(lines: DataFrame, first: int | None = None) -> DataFrame:
+    """Add each line's raw ``fields``. Given ``first``, only that many are sure to be split; ignore the others."""
+    return _split_in_two_steps(lines, split_fields, F.size("_parts") % 2 == 1, first)
 
 
 def split_lines(lines: DataFrame, width: int) -> DataFrame:
     """Replace ``line`` by its raw ``fields``, their number ``n_fields``, and ``right_width``."""
     n_fields = F.size("fields").cast("bigint")
-    split = lines.withColumn("fields", split_fields(F.col("line"))).drop("line")
-    return split.withColumns({"n_fields": n_fields, "right_width": n_fields == width})
+    return with_fields(lines).drop("line").withColumns({"n_fields": n_fields, "right_width": n_fields == width})
 
 
 def parse_records(lines: DataFrame, header: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
@@ -34,13 +36,15 @@ def parse_records(lines: DataFrame, header: Sequence[str], names: Sequence[str]
     if names is not None:
         places = {name: places[name] for name in names}
     records = lines.where(~is_blank(line) & ~repeats_header(line, F.lit(header[0])))
-    if len(places) <= _PICKED_FIELDS:
-        records = records.select(*kept, *(field_at(line, place).alias(f"_{place}") for place in places.values()))
-        values = [trim_padding(f"_{place}", null_as_empty=True) for place in places.values()]
-    else:
-        records = records.withColumn("_fields", trim_each(split_fields(line)))
-        values = [F.expr(f"coalesce(get(_fields, {place}), '')") for place in places.values()]
-    return records.select(*kept, *values).toDF(*kept, *places)
+    if not places:
+        return records.drop("line")
+
+    split = with_fields(records, first=max(places.values()) + 1)
+    values = [f"coalesce(get(fields, {place}), '') AS _{place}" for place in places.values()]
+    # A generator starts a new method in the generated code. Splitting and trimming in one would be too
+    # large for the JVM to compile.
+    raw = split.selectExpr(f"inline(array(struct({', '.join([*map(quote_name, kept), *values])})))")
+    return trim_fields(raw, raw.columns[len(kept) :]).toDF(*kept, *places)
 
 
 def decode_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -50,7 +54,7 @@ def decode_records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     are all null.
     """
     line = F.col("line")
-    split = lines.where(~is_blank(line)).withColumn("fields", _once_per_row(decodable_fields(line)))
+    split = _split_only_once(_split_in_two_steps(lines.where(~is_blank(line)), decodable_fields, F.lit(True)))
     flagged = split.withColumn("well_formed", F.concat_ws(",", "fields") == line).drop("line")
     is_header = unquote(F.btrim(F.get("fields", 0), F.lit(PADDING))).eqNullSafe(header[0]) & F.col("well_formed")
     decoded = F.when(F.col("well_formed"), F.transform(trim_each(F.col("fields")), unquote))
@@ -68,20 +72,36 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
         .when(width > len(header), "long")
         .otherwise("ok")
     )
-    return lines.withColumn("fields", _once_per_row(split_fields(line))).withColumn("status", status)
+    return _split_only_once(with_fields(lines)).withColumn("status", status)
 
 
 def fields_to_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the array ``fields`` by one column per name: ``""`` past its end, and null if it is null."""
     kept = _columns_except(frame, "fields")
-    values = [F.expr(f"nvl2(fields, coalesce(get(fields, {place}), ''), NULL)") for place in range(len(names))]
-    return frame.select(*kept, *values).toDF(*kept, *names)
+    values = [f"nvl2(fields, coalesce(get(fields, {place}), ''), NULL)" for place in range(len(names))]
+    return frame.selectExpr(*map(quote_name, kept), *values).toDF(*kept, *names)
+
+
+def _split_in_two_steps(
+    lines: DataFrame, split_rest: Callable[[Column], Column], starts_plain: Column, first: int | None = None
+) -> DataFrame:
+    """Cut at every comma before the first quote, which is much faster than ``split_rest``, and use that after."""
+    parts, lead = F.col("_parts"), F.col("_lead")
+    plain_fields = F.split(parts[0], ",", first + 1 if first else -1)
+    rest = F.concat_ws('"', F.element_at(lead, -1), F.slice(parts, 2, F.size(parts)))
+    fields = F.concat(F.slice(lead, 1, F.size(lead) - 1), split_rest(rest))
+    return (
+        lines.withColumn("_parts", F.split("line", '"'))
+        .withColumn("_lead", F.when(starts_plain, plain_fields).otherwise(F.array(parts[0])))
+        .withColumn("fields", F.when(F.size(lead) > first, lead).otherwise(fields) if first else fields)
+        .drop("_parts", "_lead")
+    )
 
 
-def _columns_except(frame: DataFrame, replaced: str) -> list[str]:
-    return [column for column in frame.columns if column != replaced]
+def _split_only_once(frame: DataFrame) -> DataFrame:
+    """Spark copies a projected expression into every filter on it, but evaluates a generated one only once."""
+    return frame.withColumn("fields", F.explode(F.array("fields")))
 
 
-def _once_per_row(costly: Column) -> Column:
-    """Spark copies a projected expression into every filter on it, but evaluates a generated one once."""
-    return F.explode(F.array(costly))
+def _columns_except(frame: DataFrame, replaced: str) -> list[str]:
+    return [column for column in frame.columns if column != replaced]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions import csv, text, values
-from tallyframe.operators.parsing import decode_records
+from tallyframe.operators.parsing import decode_records, with_fields
 from tests.support import PADDING, assert_same_rows, frame, settings, split_by_hand, tuples
 
 EVERY_SHORT_LINE = ["".join(chars) for size in range(8) for chars in product('a," ', repeat=size)]
@@ -46,12 +46,12 @@ def lines(spark):
 
 def test_raw_splitting_of_every_short_line(lines):
     line = F.col("line")
-    picked = F.array(*(csv.field_at(line, place) for place in range(4)))
     flags = csv.repeats_header(line, F.lit("a")), text.is_blank(line)
-    result = lines.select(line, csv.split_fields(line), picked, *flags)
-    for raw, fields, first_four, is_header, is_blank in tuples(result):
-        assert fields == split_by_hand(raw)
-        assert first_four == (fields + [""] * 4)[:4]
+    split = with_fields(with_fields(lines, first=2).withColumnRenamed("fields", "leading"))
+    result = split.select(line, csv.split_fields(line), "fields", "leading", *flags)
+    for raw, fields, in_two_steps, leading, is_header, is_blank in tuples(result):
+        assert fields == in_two_steps == split_by_hand(raw)
+        assert leading[:2] == fields[:2]
         assert is_header == (fields[0].strip(PADDING) == "a")
         assert is_blank == (not raw.strip(PADDING))
 
@@ -70,10 +70,9 @@ def test_decoding_of_every_short_line(lines):
 def test_a_huge_line_of_quotes_neither_overflows_nor_stalls(spark):
     field = '"' + 'say ""hi"", ' * 100_000 + '"'
     line = F.col("line")
-    result = frame(spark, [(f"1,{field},z",), (f'"1,{field},z',)], "line string").select(
-        F.size(csv.split_fields(line)), csv.field_at(line, 2), csv.field_at(line, 5), F.size(csv.decodable_fields(line))
-    )
-    assert tuples(result) == [(3, "z", "", 3), (3, "z", "", 0)]
+    split = with_fields(frame(spark, [(f"1,{field},z",), (f'"1,{field},z',)], "line string"))
+    result = split.select(F.size("fields"), F.get("fields", 2), F.size(csv.decodable_fields(line)))
+    assert tuples(result) == [(3, "z", 3), (3, "z", 0)]
 
 
 def test_trimming_takes_control_characters_but_no_unicode_spaces(spark):
