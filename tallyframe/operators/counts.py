@@ -15,18 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType
 
-from tallyframe.categories import (
-    LABEL_SEPARATOR,
-    NAME_SEPARATOR,
-    CategorySet,
-    Request,
-    distinct_sets,
-    names_in,
-    require_categories,
-)
+from tallyframe.categories import LABEL_SEPARATOR, NAME_SEPARATOR, CategorySet, Request, distinct_sets, names_in
 from tallyframe.functions.literals import array_literal, empty_table
-from tallyframe.functions.text import as_key_text, key_text_sql
-from tallyframe.operators.records import by_place, pick_categories, places_of
+from tallyframe.functions.text import as_key_text
+from tallyframe.operators.records import by_place, pick_categories, pick_texts, places_of
 from tallyframe.plans.ordering import with_position
 
 SET_COLUMNS = ("category_a", "category_b")
@@ -35,6 +27,8 @@ TALLY_SCHEMA = "category_a string, category_b string, val_a string, val_b string
 
 # Different values of these types never print alike, so they can be counted first and printed after.
 _COUNTED_AS_THEY_ARE = (IntegralType, BooleanType, DateType)
+# Each record is copied once per set. With this many sets per category, it pays to merge equal records first.
+_SETS_PER_CATEGORY_TO_MERGE = 2
 
 
 def count_by(records: DataFrame, categories: Request, count_column: str = "cnt") -> DataFrame:
@@ -55,7 +49,7 @@ def count_groups(records: DataFrame, /, **categories: str) -> DataFrame:
 
 
 def count_sets(records: DataFrame, requests: Iterable[Request]) -> DataFrame:
-    """The tally of any number of requests, from one scan and one shuffle."""
+    """The tally of any number of requests, from one scan of the records."""
     sets = distinct_sets(requests, records.columns)
     if not sets:
         return empty_table(records.sparkSession, TALLY_SCHEMA)
@@ -64,14 +58,17 @@ def count_sets(records: DataFrame, requests: Iterable[Request]) -> DataFrame:
 
 def count_numbered_sets(records: DataFrame, sets: Sequence[CategorySet]) -> DataFrame:
     """Like a tally, but with each set's place in ``sets`` as ``set_no``, which is cheaper to shuffle than names."""
-    require_categories(names_in(sets), records.columns)
-    texts = {name: key_text_sql(place) for name, place in places_of(records).items()}
+    aliases = {name: f"key_{place}" for place, name in enumerate(names_in(sets))}
+    if len(sets) >= _SETS_PER_CATEGORY_TO_MERGE * len(aliases):
+        weighted = count_groups(records, **{alias: name for name, alias in aliases.items()})
+    else:
+        weighted = pick_texts(records, aliases, aliases.values()).withColumn("cnt", F.lit(1))
     rows = []
     for number, keys in enumerate(sets):
-        first, second = [*(texts[name] for name in keys), "CAST(NULL AS STRING)"][:2]
+        first, second = [*(aliases[name] for name in keys), "CAST(NULL AS STRING)"][:2]
         rows.append(f"{number}, {first}, {second}")
-    stacked = by_place(records).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (set_no, val_a, val_b)")
-    return stacked.groupBy("set_no", *VALUE_COLUMNS).agg(F.count("*").alias("cnt"))
+    stacked = weighted.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (set_no, val_a, val_b)", "cnt")
+    return stacked.groupBy("set_no", *VALUE_COLUMNS).agg(F.sum("cnt").alias("cnt"))
 
 
 def with_set_names(numbered: DataFrame, sets: Sequence[CategorySet]) -> DataFrame:

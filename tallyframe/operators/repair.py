@@ -101,18 +101,20 @@ def _rejoin(unrepaired: DataFrame, width: int) -> DataFrame:
 
 def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """A stored table of each wanted ``piece`` and its ``evidence``, an array with one entry per role."""
-    fields = sound.select(F.posexplode("fields").alias("column", "field"))
-    pieces = fields.select("column", F.posexplode(F.split("field", ",")).alias("place", "piece"))
+    values = sound.select(F.posexplode("fields").alias("column", "field")).groupBy("column", "field").count()
+    pieces = values.select("column", "count", F.posexplode(F.split("field", ",")).alias("place", "piece"))
     role = 2 * F.col("column") + F.least("place", F.lit(1))
-    seen = materialize(pieces.groupBy(_bare(F.col("piece")).alias("piece"), role.alias("role")).count())
+    seen = materialize(pieces.select(_bare(F.col("piece")).alias("piece"), role.alias("role"), "count"))
 
-    by_role = F.map_from_entries(F.collect_list(F.struct("role", "count")))
-    sightings = seen.join(wanted, "piece", "left_semi").groupBy("piece").agg(by_role.alias("as_is"))
-    shapes = seen.groupBy(_shape(F.col("piece")).alias("shape"), "role").agg(F.sum("count").alias("count"))
+    def sightings_per_role(rows: DataFrame, key: str, name: str) -> DataFrame:
+        totals = rows.groupBy(key, "role").agg(F.sum("count").alias("count"))
+        return totals.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("role", "count"))).alias(name))
+
+    shape = _shape(F.col("piece"))
     known = (
-        wanted.join(sightings, "piece", "left")
-        .withColumn("shape", _shape(F.col("piece")))
-        .join(shapes.groupBy("shape").agg(by_role.alias("in_shape")), "shape", "left")
+        wanted.join(sightings_per_role(seen.join(wanted, "piece", "left_semi"), "piece", "as_is"), "piece", "left")
+        .withColumn("shape", shape)
+        .join(sightings_per_role(seen.withColumn("shape", shape), "shape", "in_shape"), "shape", "left")
     )
 
     def evidence_for(role: Column) -> Column:
@@ -143,7 +145,10 @@ def _likeliest_reading(pieces: Column, width: int) -> Column:
             fewer = F.get(readings, started - 1)
             starting = extended(fewer, 2 * started - 2, _UNSEEN_START, F.array_append(fewer["starts"], piece["place"]))
             continuing = extended(same, 2 * started - 1, _UNSEEN_CONTINUATION, same["starts"])
-            return F.when(started == 0, impossible).otherwise(F.greatest(starting, continuing))
+            # A reading cannot have started more columns than it has pieces, nor leave more than the rest can fill.
+            taken = piece["place"] + 1
+            is_possible = started.between(1, taken) & (width - started <= F.size(pieces) - taken)
+            return F.when(is_possible, F.greatest(starting, continuing)).otherwise(impossible)
 
         return F.transform(readings, best)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from itertools import combinations_with_replacement
 
 import pytest
 from hypothesis import given, settings
@@ -78,6 +79,13 @@ def test_counts_equal_a_counter_however_the_rows_are_split(spark, rows, partitio
     )
 
 
+def test_many_sets_over_few_categories_equal_their_single_counts(spark):
+    records = spark.range(60).selectExpr("id % 2 AS a", "nullif(id % 3, 0) AS b", "CAST(id % 5 AS STRING) AS c")
+    requests = [*"abc", *combinations_with_replacement("abc", 2)]
+    one_by_one = [row for request in requests for row in tuples(count_sets(records, [request]))]
+    assert_same_rows(count_sets(records, requests), one_by_one)
+
+
 def test_each_set_gets_its_own_titled_report(records):
     assert sorted(tuples(titled_reports(count_sets(records, ["Place", ["Place", "Kind"]])))) == [
         ("Kind Place", 1, "Kind x Place"),
