@@ -27,18 +27,20 @@ def monthly_trend(records: DataFrame, category: str, day: Column) -> DataFrame:
     ``month_change`` and ``year_change`` compare with one and twelve months before; ``year_to_date`` sums the
     calendar year so far.
     """
-    counts = count_per_period(records, category, F.trunc(day, "month"))
-    months = counts.agg(F.sequence(F.min("period"), F.max("period"), F.expr("INTERVAL 1 MONTH"))).scalar()
+    counts = count_per_period(records.withColumn("_day", day), category, F.year("_day") * 12 + F.month("_day") - 1)
+    months = counts.agg(F.sequence(F.min("period"), F.max("period"))).scalar()
     zeros = counts.select("val").distinct().withColumn("months", months).select("val", F.explode("months"), F.lit(0))
     filled = counts.union(zeros).repartition("val").groupBy("val", "period").agg(F.sum("cnt").alias("cnt"))
-    cnt, history = F.col("cnt"), Window.partitionBy("val").orderBy("period")
+
+    cnt, year = F.col("cnt"), F.floor(F.col("period") / 12)
+    history = Window.partitionBy("val").orderBy("period")
     return filled.select(
         F.col("val").alias(category),
-        F.col("period").alias("month_start"),
+        F.make_date(year, F.col("period") % 12 + 1, F.lit(1)).alias("month_start"),
         cnt,
         (cnt - F.lag(cnt, 1).over(history)).alias("month_change"),
         (cnt - F.lag(cnt, 12).over(history)).alias("year_change"),
-        F.sum(cnt).over(Window.partitionBy("val", F.year("period")).orderBy("period")).alias("year_to_date"),
+        F.sum(cnt).over(Window.partitionBy("val", year).orderBy("period")).alias("year_to_date"),
     )
 
 

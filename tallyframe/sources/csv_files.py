@@ -99,7 +99,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _header_of(lines: DataFrame) -> tuple[str, ...] | None:
     line = F.col("line")
-    first = lines.limit(1).select(is_blank(line).alias("blank"), trim_each(split_fields(line)).alias("names")).first()
+    first = lines.select(is_blank(line).alias("blank"), trim_each(split_fields(line)).alias("names")).first()
     if first is None:
         return None
     if first.blank:

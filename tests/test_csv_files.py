@@ -48,6 +48,12 @@ def test_a_folder_is_read_whole_and_its_first_file_gives_the_header(spark, tmp_p
     assert_same_rows(count_by(read_csv(spark, tmp_path), "Kind"), [("A", 1001), ("B", 1)])
 
 
+def test_the_header_of_a_file_in_many_splits_is_its_first_line(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("ID,Kind\n" + "1,A\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert tuples(count_by(read_csv(spark, tmp_path), "Kind")) == [("A", 5000)]
+
+
 def test_quoted_names_and_values_over_several_lines_can_be_decoded(spark, tmp_path):
     (tmp_path / "export.csv").write_text('"ID","Kind"\n1,"A"\n2,A\n3,"say\n\n""hi"", twice"\n4,"x"y\n')
     records = CsvDataset.from_path(spark, tmp_path, multi_line=True).decoded_records()
