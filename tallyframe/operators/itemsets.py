@@ -35,11 +35,12 @@ def frequent_value_sets(records: DataFrame, categories: Sequence[str], min_suppo
         {key: F.when(F.col(key).isin([row.val for row in frequent if row.key == key]), F.col(key)) for key in names}
     ).fillna("")
     subsets = blanked.groupBy(*names).agg(cnt).cube(*names).agg(cnt)
-    filled = subsets.where(~F.array_contains(F.array(*names), "").eqNullSafe(True))
+    # A subset's other columns are null, which least() skips. This drops the empty subset and those with a blank.
+    has_only_items = F.least(*names, F.lit(None)) != ""
 
     value_set = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), key) for key, name in names.items())))
     return (
-        filled.where(is_frequent & F.coalesce(*names).isNotNull())
+        subsets.where(has_only_items & is_frequent)
         .withColumn("value_set", F.sort_array(value_set))
         .select(
             "value_set",

@@ -48,7 +48,8 @@ class Database:
         """A new database inside this process, for trying things out. Spark ships with its engine, Derby."""
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"executors cannot reach an in-memory database; set {SETTINGS_PREFIX}url")
-        return cls(f"jdbc:derby:memory:counts_{uuid.uuid4().hex};create=true")
+        # Derby appends to one page at a time, so more connections per table would only wait for each other.
+        return cls(f"jdbc:derby:memory:counts_{uuid.uuid4().hex};create=true", connections=1)
 
     @property
     def options(self) -> dict[str, str]:
@@ -73,18 +74,18 @@ def check_table_names(sets: Iterable[CategorySet]) -> None:
             raise ValueError(f"{list(owner)} and {list(keys)} would share the table {keys.table_name!r}")
 
 
-def save_counts(counts: DataFrame, categories: Request, database: Database) -> int:
+def save_counts(counts: DataFrame, categories: Request, database: Database, n_rows: int | None = None) -> int:
     """Replace the set's table by the ``label`` and ``cnt`` of ``counts``, and return its number of rows.
 
     The table ``<name>`` has the columns ``<name>_category`` and ``<name>_count``. Each task commits its own
     rows, so a task that is retried after its commit would double them. The table is therefore counted
-    afterwards, and written again if it is off.
+    afterwards, and written again if it is off. Pass ``n_rows`` if the length of ``counts`` is known.
     """
     keys = CategorySet.of(categories)
     check_table_names([keys])
     name, table = keys.table_name, database.quote(keys.table_name)
     rows = counts.select("label", "cnt").toDF(f"{name}_category", f"{name}_count")
-    expected = rows.count()
+    expected = rows.count() if n_rows is None else n_rows
     writer = rows.write.format("jdbc").mode("overwrite").options(**database.options)
     for _ in range(_WRITE_ATTEMPTS):
         writer.save(dbtable=table, batchsize=_BATCH_ROWS, numPartitions=database.connections)
