@@ -18,6 +18,7 @@ from tallyframe.jobs.saving import save_all
 from tallyframe.jobs.service import CountService
 from tallyframe.queries import all_queries
 from tallyframe.sources.csv_files import CsvDataset, read_lines
+from tallyframe.sources.filesystem import Location
 from tallyframe.sources.jdbc import SETTINGS_PREFIX, Database
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.counts import CountStore
@@ -71,8 +72,7 @@ def categories(spark: SparkSession, args: Namespace) -> None:
 
 def count(spark: SparkSession, args: Namespace) -> None:
     """Print a titled report, and remember its counts."""
-    database = _database(spark) if args.save else None
-    service = CountService(CsvDataset.from_path(spark, args.source), CountStore(spark, args.store), database)
+    service = _service(spark, args, _database(spark) if args.save else None)
     _print_rows(service.count(args.by, args.refresh).orderBy("pos").select("line"))
     if args.save:
         _print_rows(service.save().select("receipt"))
@@ -102,8 +102,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def sessions(spark: SparkSession, args: Namespace) -> None:
     """Run a log of users' commands, and write what each did."""
-    dataset, store = CsvDataset.from_path(spark, args.source), CountStore(spark, args.store)
-    service = CountService(dataset, store, Database.from_settings(spark))
+    service = _service(spark, args, Database.from_settings(spark))
     _publish(service.run_sessions(spark.read.parquet(args.commands)), args.output)
 
 
@@ -161,6 +160,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _service(spark: SparkSession, args: Namespace, database: Database | None) -> CountService:
+    store = CountStore(spark, args.store, source=Location(spark, args.source).absolute())
+    return CountService(CsvDataset.from_path(spark, args.source), store, database)
+
+
 def _database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:

@@ -43,7 +43,7 @@ def load_with_quarantine(
     base = folder.latest()
     written = folder.stage_split(fields_to_columns(routed, columns), "written_to")
     emptied = {name: [] for name in (RECORDS_TABLE, QUARANTINE_TABLE, SKIPPED_TABLE)}
-    folder.publish(base, emptied | {name: [part] for name, part in written.items()}, columns=columns)
+    folder.publish(base, emptied | {name: [part] for name, part in written.items()}, {"columns": columns})
 
     accounted = folder.scan(list(written.values()), _LINE_SCHEMA).groupBy("file_name", "status")
     return accounted.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))

@@ -16,6 +16,10 @@ class Location:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in full, with its file system, however it was written."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

@@ -91,9 +91,11 @@ class VersionedFolder:
                 folder.remove()
                 return
 
-    def publish(self, base: Version, tables: Mapping[str, Sequence[str]], **notes: Any) -> Version:
-        """Point tables at staged folders in one step. The other tables of ``base`` stay as they are."""
-        version = Version(base.number + 1, {**base.tables, **tables}, {**base.notes, **notes})
+    def publish(
+        self, base: Version, tables: Mapping[str, Sequence[str]], notes: Mapping[str, Any] | None = None
+    ) -> Version:
+        """Point tables at staged folders in one step. The other tables and notes of ``base`` stay as they are."""
+        version = Version(base.number + 1, {**base.tables, **tables}, {**base.notes, **(notes or {})})
         relative = {
             name: [folder.removeprefix(f"{self.root}/") for folder in folders]
             for name, folders in version.tables.items()
@@ -105,10 +107,10 @@ class VersionedFolder:
         self._remove_own_replaced_data(version)
         return version
 
-    def replace(self, table: str, frame: DataFrame, **notes: Any) -> DataFrame:
+    def replace(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace one table, and return its rows as stored."""
         base, folder = self.latest(), self.stage(frame)
-        self.publish(base, {table: [folder]}, **notes)
+        self.publish(base, {table: [folder]})
         return self.scan([folder], frame.schema)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:

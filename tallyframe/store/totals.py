@@ -18,8 +18,11 @@ def add_batch(folder: VersionedFolder, table: str, totals: DataFrame, merges: Me
     ``merges`` gives the aggregate, such as ``sum`` or ``min``, that combines each measure; the other columns
     are the key. The batch's number is published with the rows, so a replay after a stop adds nothing.
     """
-    base, note = folder.latest(), f"last_batch_of_{table}"
-    if batch_id <= base.notes.get(note, -1):
+    base = folder.latest()
+    progress = base.notes.get(table, {"batch_id": -1, "columns": totals.columns})
+    if progress["columns"] != totals.columns:
+        raise ValueError(f"{folder.root} holds totals of {progress['columns']}, not of {totals.columns}")
+    if batch_id <= progress["batch_id"]:
         # A stateful stream saves its state as the batch is read, so even a replay must be read through.
         totals.write.format("noop").mode("append").save()
         return
@@ -27,4 +30,4 @@ def add_batch(folder: VersionedFolder, table: str, totals: DataFrame, merges: Me
         keys = [quote_name(column) for column in totals.columns if column not in merges]
         both = folder.scan(base.folders(table), totals.schema).union(totals)
         totals = both.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    folder.publish(base, {table: [folder.stage(totals)]}, **{note: batch_id})
+    folder.publish(base, {table: [folder.stage(totals)]}, {table: {"batch_id": batch_id, "columns": totals.columns}})

@@ -191,3 +191,11 @@ def test_the_command_line_explains_a_refusal(spark, source, tmp_path, capsys):
     assert "needs a database" in capsys.readouterr().err
     assert main(["categories", str(tmp_path / "nowhere")]) == 2
     assert "does not exist" in capsys.readouterr().err
+
+
+def test_the_command_line_keeps_a_store_to_one_source(run, source, tmp_path, capsys):
+    request = ["--by", "Kind", "--store", str(tmp_path / "store")]
+    (tmp_path / "other.csv").write_text("ID,Kind\n1,Z\n")
+    assert run("count", source, *request) == run("count", f"file://{source}", *request)
+    assert main(["count", str(tmp_path / "other.csv"), *request]) == 2
+    assert "holds the counts of" in capsys.readouterr().err

@@ -93,7 +93,7 @@ def test_staged_rows_are_invisible_until_published(spark, tmp_path):
     folder.replace("t", spark.range(1))
     staged = folder.stage(spark.range(2))
     assert (folder.read("t").count(), folder.unused_folders()) == (1, [staged])
-    folder.publish(folder.latest(), {"t": [staged]}, note=5)
+    folder.publish(folder.latest(), {"t": [staged]}, {"note": 5})
     reader = VersionedFolder(spark, f"file://{tmp_path}/")
     assert (reader.read("t").count(), reader.latest().notes) == (2, {"note": 5})
 

@@ -99,3 +99,9 @@ def test_watching_a_folder_takes_up_each_csv_file_once(tmp_path, folder):
         (inbox / name).write_text(content)
         assert main(["watch", str(inbox), "--by", "Kind", "--output", folder.root]) == 0
     assert_same_rows(folder.read(exports.COUNTS_TABLE), [("A", 2), ("B", 1)])
+
+    (inbox / "d.csv").write_text("ID,Kind\n4,B\n")
+    with pytest.raises(StreamingQueryException, match="holds totals of"):
+        main(["watch", str(inbox), "--by", "ID", "--output", folder.root])
+    main(["watch", str(inbox), "--by", "Kind", "--output", folder.root])
+    assert_same_rows(folder.read(exports.COUNTS_TABLE), [("A", 2), ("B", 2)])
