@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import quote_name
+from tallyframe.functions.text import as_key_text, quote_name
 from tallyframe.plans.joins import lookup_join
 
 ID = "id"
@@ -28,9 +28,9 @@ def latest_versions(records: DataFrame, written_at: Column, id_column: str = ID)
 
     A null ``written_at`` ranks before every time. Among tied rows the greatest wins, column by column.
     """
-    columns, key = [quote_name(column) for column in records.columns], F.col(quote_name(id_column))
-    versions = records.where(key != "").groupBy(*columns).agg(F.count("*").alias("_copies"))
-    newest = versions.groupBy(key).agg(
+    columns = [quote_name(column) for column in records.columns]
+    versions = records.where(as_key_text(id_column) != "").groupBy(*columns).agg(F.count("*").alias("_copies"))
+    newest = versions.groupBy(quote_name(id_column)).agg(
         F.max(F.struct(written_at.alias("_written_at"), *columns)).alias("_newest"),
         F.sum("_copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
@@ -40,7 +40,7 @@ def latest_versions(records: DataFrame, written_at: Column, id_column: str = ID)
 
 def is_usable() -> Column:
     """Whether a change has a known kind and names a record. Never null."""
-    usable = F.col("change_kind").isin(UPSERT, DELETE) & ~F.col(ID).isin(*_UNUSABLE_IDS)
+    usable = F.col("change_kind").isin(UPSERT, DELETE) & ~as_key_text(ID).isin(*_UNUSABLE_IDS)
     return usable.eqNullSafe(True)
 
 

@@ -11,8 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.categories import NAME_SEPARATOR
-from tallyframe.functions.text import quote_name
+from tallyframe.categories import NAME_SEPARATOR, require_categories
+from tallyframe.functions.text import as_key_text
 from tallyframe.operators.counts import count_groups
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_position
@@ -65,13 +65,15 @@ def outcome_rates(records: DataFrame, group: str, subgroup: str, outcome: Column
     Of the subgroup's ``cnt`` records, ``n_known`` have a non-null outcome and ``n_true`` a true one. A rate
     without known records is null.
     """
-    key = quote_name(group)
-    cells = records.groupBy(key, quote_name(subgroup)).agg(
-        F.count("*").alias("cnt"), F.count(outcome).alias("n_known"), F.count_if(outcome).alias("n_true")
+    require_categories([group, subgroup], records.columns)
+    cells = materialize(
+        records.groupBy(as_key_text(group).alias("group"), as_key_text(subgroup).alias("subgroup")).agg(
+            F.count("*").alias("cnt"), F.count(outcome).alias("n_known"), F.count_if(outcome).alias("n_true")
+        )
     )
-    cells = materialize(cells)
-    groups = cells.groupBy(key).agg(F.try_divide(F.sum("n_true"), F.sum("n_known")).alias("group_rate"))
-    return lookup_join(cells.withColumn("rate", F.try_divide("n_true", "n_known")), groups, [group])
+    groups = cells.groupBy("group").agg(F.try_divide(F.sum("n_true"), F.sum("n_known")).alias("group_rate"))
+    rates = lookup_join(cells.withColumn("rate", F.try_divide("n_true", "n_known")), groups, ["group"])
+    return rates.toDF(group, subgroup, *rates.columns[2:])
 
 
 def fit_three_way(records: DataFrame, categories: Sequence[str], passes: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.categories import require_categories
-from tallyframe.functions.text import fold_spelling, quote_name
+from tallyframe.functions.text import as_key_text, fold_spelling, quote_name
 from tallyframe.operators.counts import count_values
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
@@ -51,7 +51,7 @@ def code_conflicts(records: DataFrame, rules: Sequence[tuple[str, str]]) -> Data
     either is empty are ignored.
     """
     require_categories((name for rule in rules for name in rule), records.columns)
-    parts = [part for rule in rules for part in (*map(F.lit, rule), *(F.col(quote_name(name)) for name in rule))]
+    parts = [part for rule in rules for part in (*map(F.lit, rule), *map(as_key_text, rule))]
     code = ["code_column", "value_column", "code_val"]
     stacked = records.select(F.stack(F.lit(len(rules)), *parts).alias(*code, "val"))
     filled = stacked.where((F.col("code_val") != "") & (F.col("val") != ""))
