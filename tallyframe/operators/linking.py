@@ -36,11 +36,19 @@ def linked_incidents(records: DataFrame, id_column: str, case_column: str) -> Da
     linking = lookup_join(rows, ids.where("links").select("id", "node"), ["id"]).where(F.col("case") > F.col("node"))
     labels = connected_components(linking.select("node", "case").toDF("a", "b").distinct())
 
-    members = lookup_join(ids, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    incidents = members.where(F.col("node").isNotNull()).groupBy("component")
-    sizes = incidents.agg(F.min("id").alias("smallest"), F.count("*").alias("ids"), F.sum("own_rows").alias("rows"))
-    shared = materialize(sizes.where(F.col("ids") > 1))
-    return lookup_join(members, shared, ["component"], "left").select(
+    # Most cases have one id and no link. They are dropped before the incidents are totalled.
+    cases = ids.where(F.col("node").isNotNull()).groupBy("node")
+    tied = materialize(
+        cases.agg(F.min("id").alias("id"), F.count("*").alias("ids"), F.sum("own_rows").alias("rows"))
+        .join(labels, "node", "left")
+        .where((F.col("ids") > 1) | F.col("component").isNotNull())
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    incidents = tied.groupBy("component").agg(
+        F.min("id").alias("smallest"), F.sum("ids").alias("ids"), F.sum("rows").alias("rows")
+    )
+    incident_of_case = materialize(lookup_join(tied.select("node", "component"), incidents, ["component"]))
+    return lookup_join(ids, incident_of_case.drop("component"), ["node"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("smallest", "id").alias("incident_id"),
         F.coalesce("ids", F.lit(1)).alias("n_ids"),
