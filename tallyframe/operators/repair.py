@@ -21,13 +21,13 @@ from tallyframe.operators.parsing import BROKEN_STATUSES, classify_lines, fields
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 
-# Evidence is counted in sightings of the piece in a role. A sighting of its shape alone is worth a fraction.
+# Evidence is the share of sound lines that have the piece in a role, plus a fraction of those that have its shape.
 _SHAPE_WEIGHT = 1e-3
 # The evidence granted to a piece in a role where not even its shape was seen, and to a surplus piece.
-_UNSEEN_START = 1e-6
-_UNSEEN_CONTINUATION = 1e-8
-_SURPLUS = 1e-5
-# Sound records have the odd misfit too, but a reading with more than this many is not believed.
+_UNSEEN_START = 1e-10
+_UNSEEN_CONTINUATION = 1e-12
+_SURPLUS = 1e-8
+# A piece with less evidence than that is a misfit. Sound records have the odd one, but no more than this.
 _MAX_MISFITS = 2
 _IMPOSSIBLE = float("-inf")
 
@@ -105,6 +105,7 @@ def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFra
     pieces = values.select("column", "count", F.posexplode(F.split("field", ",")).alias("place", "piece"))
     role = 2 * F.col("column") + F.least("place", F.lit(1))
     seen = materialize(pieces.select(_bare(F.col("piece")).alias("piece"), role.alias("role"), "count"))
+    n_sound = seen.where(F.col("role") == 0).agg(F.sum("count")).first()[0] or 1
 
     def sightings_per_role(rows: DataFrame, key: str, name: str) -> DataFrame:
         totals = rows.groupBy(key, "role").agg(F.sum("count").alias("count"))
@@ -119,7 +120,7 @@ def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFra
 
     def evidence_for(role: Column) -> Column:
         as_is, in_shape = (F.coalesce(F.try_element_at(name, role), F.lit(0)) for name in ("as_is", "in_shape"))
-        return as_is + in_shape * _SHAPE_WEIGHT
+        return (as_is + in_shape * _SHAPE_WEIGHT) / n_sound
 
     roles = F.sequence(F.lit(0), F.lit(2 * width - 1))
     return materialize(known.select("piece", F.transform(roles, evidence_for).alias("evidence")))
@@ -138,7 +139,7 @@ def _likeliest_reading(pieces: Column, width: int) -> Column:
     def take_piece(readings: Column, piece: Column) -> Column:
         def extended(earlier: Column, role: Column, unseen: float, starts: Column) -> Column:
             found = F.coalesce(F.get(piece["evidence"], role), F.lit(_SURPLUS))
-            misfits = earlier["misfits"] + (found == 0).cast("int")
+            misfits = earlier["misfits"] + (found < unseen).cast("int")
             return reading(earlier["score"] + F.ln(found + unseen), misfits, starts)
 
         def best(same: Column, started: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import quote_name
+from tallyframe.functions.text import as_key_text
 
 BROADCAST_LIMIT_SETTING = "spark.tallyframe.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -23,14 +23,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A lookup measured to be within the broadcast limit is broadcast, and the rows do not move at all.
     Beyond it both sides are shuffled; the rows of the most frequent keys are spread over all tasks and
     only those keys' lookup rows are copied. Measuring reads the lookup once more, so it should be a
-    stored table or cheap to derive from one. The keys must have the same types on both sides.
+    stored table or cheap to derive from one.
     """
     settings = rows.sparkSession.conf
     if _size_in_bytes(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     salts = int(settings.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*map(quote_name, keys))
+    # Hashed as text, so that both sides agree even if one has wider integers.
+    key_hash = F.xxhash64(*map(as_key_text, keys))
     is_hot = key_hash.isin(_most_frequent(rows, key_hash))
     # Salting by input partition also spreads identical rows, and a retried task repeats its salt.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

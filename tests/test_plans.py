@@ -37,7 +37,7 @@ def test_positions_and_running_sums_cross_partitions(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     rows = skewed.union(frame(spark, [(None,)], "key bigint"))
-    lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS found")
+    lookup = spark.range(0, 1000, 2).selectExpr("CAST(id AS INT) AS key", "-id AS found")
     joined, plain = lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
     assert joined.toArrow().sort_by("key").to_pydict() == plain.toArrow().sort_by("key").to_pydict()
 

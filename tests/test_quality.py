@@ -96,3 +96,11 @@ def test_a_record_over_two_lines_is_rejoined_but_a_cut_off_one_is_not_invented(s
         (3, "incomplete", None, None),
         (4, "repaired", '6" PIPE', '"(1, 2)"'),
     ]
+
+
+def test_one_freak_among_many_sound_lines_does_not_sway_a_repair(spark):
+    # The lines are made up. One sound line has a word after a comma in its last value.
+    many = spark.range(300_000).selectExpr("'many' AS file_name", "id AS line_no", "'1,THEFT,7' AS line")
+    others = lines_frame(spark, freak=['1,THEFT,"7, odd"'], bad=["1,THEFT,7,checked"])
+    result = repair_lines(many.union(others), ["ID", "Kind", "Ward"])
+    assert tuples(result.select("Ward", "surplus")) == [("7", "checked")]
