@@ -5,32 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.plans.joins import lookup_join
-from tallyframe.plans.scratch import materialize
+from tallyframe.plans.joins import Lookup, lookup_join, store_lookup
 
-# Contraction stops once this few edges are left; one task finishes them in well under a second.
-FINISHING_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)``, as a stored table of ``node`` and ``component``.
 
     The label is one of the component's nodes, not necessarily the smallest. Each level merges every node
-    into its neighbour with the lowest hash, which removes a constant share of the nodes whatever the
-    graph's shape: a chain of any length takes a logarithmic number of ever smaller levels.
+    into its neighbour with the lowest hash, until no edge is left. That removes a constant share of the nodes
+    whatever the graph's shape: a chain of any length takes a logarithmic number of ever smaller levels.
     """
-    edges = materialize(edges.select("a", "b"))
+    remaining = store_lookup(edges.select("a", "b"))
+    if not remaining.rows:
+        return remaining.table.toDF("node", "component")
     levels = []
-    while edges.count() > finishing_edges:
-        leaders = materialize(_choose_leaders(edges, len(levels)))
-        edges = materialize(_contract(edges, leaders))
-        levels.append(leaders)
+    while remaining.rows:
+        levels.append(store_lookup(_choose_leaders(remaining.table, len(levels))))
+        remaining = store_lookup(_contract(remaining.table, levels[-1]))
 
-    labels = materialize(_finish(edges))
+    labels = levels.pop()
     for leaders in reversed(levels):
-        labelled = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+        labelled = lookup_join(leaders.table, labels.renamed("leader", "component"), ["leader"], "left")
+        labels = store_lookup(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+    return labels.table.toDF("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
@@ -41,29 +38,8 @@ def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup_join(edges, leaders.toDF(end, f"new_{end}"), [end])
+        edges = lookup_join(edges, leaders.renamed(end, f"new_{end}"), [end])
     between = edges.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and executors need not import this package.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

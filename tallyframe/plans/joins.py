@@ -3,50 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tallyframe.functions.text import as_key_text
+from tallyframe.functions.text import as_key_text, quote_name
+from tallyframe.plans.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyframe.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# What a row takes in a hash table besides its texts.
+_BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
-_HOT_KEYS = 100
 _HOT_KEY_SAMPLE = 0.01
+# A key is hot if it alone would add this much to a task's even share of the rows.
+_HOT_LOAD = 0.5
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a lookup table with one row per key: inner, left, left_semi or left_anti.
+@dataclass(frozen=True)
+class Lookup:
+    """A table with its number of rows and its uncompressed size. Files can be a hundred times smaller."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    def renamed(self, *names: str) -> Lookup:
+        return replace(self, table=self.table.toDF(*names))
+
+
+def store_lookup(frame: DataFrame) -> Lookup:
+    """Compute a frame once into a scratch table, and measure it while it is written."""
+    measured = Observation()
+    return Lookup(materialize(frame.observe(measured, *_measures(frame))), **measured.get)
+
+
+def lookup_join(rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a lookup table with one row, or a few, per key: inner, left, left_semi or left_anti.
 
     A lookup measured to be within the broadcast limit is broadcast, and the rows do not move at all.
-    Beyond it both sides are shuffled; the rows of the most frequent keys are spread over all tasks and
-    only those keys' lookup rows are copied. Measuring reads the lookup once more, so it should be a
-    stored table or cheap to derive from one.
+    Beyond it both sides are shuffled; the rows of every hot key are spread over all tasks and only those
+    keys' lookup rows are copied. A plain DataFrame is read once more to be measured, so anything but a stored
+    table should come through :func:`store_lookup`.
     """
+    if isinstance(lookup, DataFrame):
+        lookup = Lookup(lookup, *lookup.agg(*_measures(lookup)).first())
     settings = rows.sparkSession.conf
-    if _size_in_bytes(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    if lookup.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return rows.join(F.broadcast(lookup.table), list(keys), how)
 
     salts = int(settings.get("spark.sql.shuffle.partitions"))
     # Hashed as text, so that both sides agree even if one has wider integers.
     key_hash = F.xxhash64(*map(as_key_text, keys))
-    is_hot = key_hash.isin(_most_frequent(rows, key_hash))
+    is_hot = key_hash.isin(_hot_keys(rows, key_hash, salts))
     # Salting by input partition also spreads identical rows, and a retried task repeats its salt.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return salted.join(lookup.table.withColumn("_salt", copies).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The table's uncompressed size. Its files can be a hundred times smaller, so they are no guide."""
-    row_size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+def _measures(table: DataFrame) -> list[Column]:
+    sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)")
+    return [F.count("*").alias("rows"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)").alias("size")]
 
 
-def _most_frequent(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the most frequent keys. The sample only steers the spreading; every row is joined."""
+def _hot_keys(rows: DataFrame, key_hash: Column, tasks: int) -> list[int]:
+    """Hashes of all hot keys; there can be only two per task. The sample just steers: every row is joined."""
     sample = rows.select(key_hash.alias("key")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy("key").count().where(F.col("count") > 1)
-    return [row.key for row in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    # The rollup's total has no key, and sorts first.
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(1 + int(tasks / _HOT_LOAD))
+    return [key for key, count in counts[1:] if count > max(1, _HOT_LOAD * counts[0]["count"] / tasks)]

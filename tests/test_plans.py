@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans.components import connected_components
-from tallyframe.plans.joins import BROADCAST_LIMIT_SETTING, lookup_join
+from tallyframe.plans.joins import BROADCAST_LIMIT_SETTING, lookup_join, store_lookup
 from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -51,6 +51,12 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large(spark, skew
     assert max(sizes) < 90_000 / 4
 
 
+def test_a_lookup_is_measured_while_it_is_written(spark):
+    short, long = (store_lookup(spark.range(10).selectExpr("id", f"repeat('x', {n}) AS text")) for n in (1, 1001))
+    assert (short.rows, long.size - short.size) == (10, 10_000)
+    assert store_lookup(spark.range(10).where("id < 0").groupBy("id").count()).size == 0
+
+
 def components_by_hand(edges: list[tuple]) -> set[frozenset]:
     group_of: dict = {}
     for a, b in edges:
@@ -59,13 +65,12 @@ def components_by_hand(edges: list[tuple]) -> set[frozenset]:
     return set(group_of.values())
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_loops(spark, finishing_edges):
+def test_components_of_chains_stars_and_loops(spark, either_join):
     draw = random.Random(3)
     chain = [f"c{number}" for number in draw.sample(range(200), 200)]
     edges = [*zip(chain, chain[1:]), *((f"s{number}", "s5") for number in range(60)), ("x", "x"), ("y\0a", "y\0b")]
     edges += [(f"r{draw.randrange(150)}", f"r{draw.randrange(150)}") for _ in range(70)]
-    labels = connected_components(frame(spark, edges, "a string, b string"), finishing_edges)
+    labels = connected_components(frame(spark, edges, "a string, b string"))
     groups = tuples(labels.groupBy("component").agg(F.collect_list("node")))
     assert {frozenset(nodes) for _, nodes in groups} == components_by_hand(edges)
     assert all(component in nodes and len(nodes) == len(set(nodes)) for component, nodes in groups)
