@@ -42,7 +42,7 @@ def store_lookup(frame: DataFrame) -> Lookup:
 
 
 def lookup_join(rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a lookup table with one row, or a few, per key: inner, left, left_semi or left_anti.
+    """Join many rows to a lookup table without large groups of its own: inner, left, left_semi or left_anti.
 
     A lookup measured to be within the broadcast limit is broadcast, and the rows do not move at all.
     Beyond it both sides are shuffled; the rows of every hot key are spread over all tasks and only those
@@ -51,31 +51,36 @@ def lookup_join(rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str]
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup(lookup, *lookup.agg(*_measures(lookup)).first())
-    settings = rows.sparkSession.conf
-    if lookup.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+    if lookup.size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(lookup.table), list(keys), how)
 
-    salts = int(settings.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_tasks(rows)
     # Hashed as text, so that both sides agree even if one has wider integers.
     key_hash = F.xxhash64(*map(as_key_text, keys))
-    is_hot = key_hash.isin(_hot_keys(rows, key_hash, salts))
+    is_hot = has_hot_key(rows, key_hash)
     # Salting by input partition also spreads identical rows, and a retried task repeats its salt.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return salted.join(lookup.table.withColumn("_salt", copies).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key_hash: Column) -> Column:
+    """Whether a row's key is too frequent for one task. A sample finds such keys, at most two per task."""
+    tasks = shuffle_tasks(rows)
+    sample = rows.select(key_hash.alias("key")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
+    # The rollup's total has no key, and sorts first.
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(1 + int(tasks / _HOT_LOAD))
+    return key_hash.isin([key for key, count in counts[1:] if count > max(1, _HOT_LOAD * counts[0]["count"] / tasks)])
+
+
+def shuffle_tasks(frame: DataFrame) -> int:
+    """How many tasks the frame's session deals a shuffle to."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _measures(table: DataFrame) -> list[Column]:
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)")
     return [F.count("*").alias("rows"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)").alias("size")]
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column, tasks: int) -> list[int]:
-    """Hashes of all hot keys; there can be only two per task. The sample just steers: every row is joined."""
-    sample = rows.select(key_hash.alias("key")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
-    # The rollup's total has no key, and sorts first.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(1 + int(tasks / _HOT_LOAD))
-    return [key for key, count in counts[1:] if count > max(1, _HOT_LOAD * counts[0]["count"] / tasks)]
