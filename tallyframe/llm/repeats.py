@@ -17,13 +17,12 @@ Hashes only decide where bytes go. What is removed is decided on the bytes thems
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import offsets_of, run_starts, slices
@@ -31,10 +30,12 @@ from tallyframe.llm.corpus import texts_of
 from tallyframe.llm.minimizers import anchor_runs
 from tallyframe.llm.run_index import first_occurrences
 from tallyframe.llm.spans import SPANS, merge_spans
-from tallyframe.plans.joins import lookup_join, store_lookup
+from tallyframe.plans.joins import has_hot_key, lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize, scratch_folder, scratch_scope
+from tallyframe.plans.settings import session_settings
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Every step ends in a stored table, so its shuffle files can go at once instead of at some garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SLICE_BYTES = 64 * 1024
 # Each further pass leaves a window this many times fewer anchors to choose from.
 _NARROWING = 8
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 512
     texts = texts_of(docs).selectExpr(
         "doc_id", f"coalesce(doc_id, {2**63 - 1}) AS place", "xxhash64(text) AS tie", "CAST(text AS BINARY) AS text"
     )
-    with _prompt_shuffle_cleanup(docs.sparkSession):
+    with session_settings(docs.sparkSession, _PROMPT_CLEANUP):
         repeated = _repeated_pieces(texts, min_bytes, shard_bytes)
         marks = store_lookup(repeated.groupBy(_PLACE).agg(F.collect_list(F.struct("start", "stop")).alias("marks")))
     marked = lookup_join(texts, marks, _PLACE, "left").select("doc_id", "text", "marks")
@@ -104,9 +105,12 @@ def _routes(passages: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     anchor = partial(_anchor, width=width, anchor_bytes=anchor_bytes)
     schema = "anchor bigint, passage bigint, start int, stop int, recurs boolean"
     runs = materialize(passages.select("passage", "text").mapInArrow(anchor, schema))
-    counted = runs.groupBy("anchor").agg(F.min("passage").alias("home"), F.expr("sum(IF(recurs, 2, 1)) AS seen"))
-    homes = store_lookup(counted.where("seen > 1").drop("seen"))
-    return materialize(_join_runs(lookup_join(runs, homes, ["anchor"]), width))
+    # A hot anchor is a home of its own. Its runs then need not meet, and are dealt over all tasks.
+    runs = runs.withColumn("hot", has_hot_key(runs, F.col("anchor")))
+    same_anchor = Window.partitionBy("anchor", F.when(F.col("hot"), F.col("passage")))
+    is_shared = F.sum(F.col("recurs").cast("int") + 1).over(same_anchor) > 1
+    home = F.when(F.col("hot"), F.col("anchor")).when(is_shared, F.min("passage").over(same_anchor))
+    return materialize(_join_runs(runs.withColumn("home", home).dropna(subset="home"), width))
 
 
 def _join_runs(routed: DataFrame, width: int) -> DataFrame:
@@ -183,14 +187,3 @@ def _cut_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "kept": pa.array(kept, pa.binary()),
         }
         yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
-
-
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files when it ends. Every step here ends in a stored table."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)

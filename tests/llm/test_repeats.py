@@ -84,18 +84,19 @@ def test_crowded_homes_are_spread_over_bounded_shards_and_stay_exact(spark, monk
 
     def watched(*arguments):
         dealt = shards(*arguments)
-        largest.append(dealt.selectExpr("shard", "length(text) AS n").groupBy("shard").sum("n").toPandas().iloc[:, 1].max())
+        loads = dealt.selectExpr("shard", "length(text) AS n").groupBy("shard").sum("n").collect()
+        largest.append(max((load for _, load in loads), default=0))
         return dealt
 
     monkeypatch.setattr(repeats, "_shards", watched)
     assert_exact(spark, rows, 20, shard_bytes=4000)
-    assert len(largest) > 1 and np.nanmax(largest) < 5 * 4000
+    assert len(largest) > 1 and max(largest) < 5 * 4000
 
 
 def test_the_query_matches_brute_force(spark):
     data_dir = tables_dir("sf0.01")
     expected = removed_by_hand(table_rows(data_dir, "documents", "doc_id", "text"), 100)
-    digests = [(doc, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for doc, size, spans, kept in expected]
+    digests = [(doc, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for doc, n, spans, kept in expected]
     assert_same_rows(queries.repeated_passages(spark, data_dir), digests)
 
 
