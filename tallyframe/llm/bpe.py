@@ -16,22 +16,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.literals import array_literal
-from tallyframe.llm.batches import lists, offsets_of, positions_in, slices
+from tallyframe.llm.batches import lists, positions_in, slices
 from tallyframe.llm.corpus import texts_of
 from tallyframe.llm.vocabulary import SLICE_BYTES, count_words, frequent_words
+from tallyframe.llm.word_splitting import SPLIT_PATTERN, split_by_pattern, split_standard
 from tallyframe.plans.scratch import scratch_scope
 
-# The split pattern of the GPT-2 vocabulary: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fold's time grows with the square of a word's length. Longer words get the same merges from a heap.
 LONGEST_FOLDED_WORD = 512
 
-_NO_RANK = 2**31 - 1
+# A token in the fold is one number, so that the least is the next to merge. From the top it holds the rank of its
+# pair with the next token, the place of its first byte, and its id.
+_ID_BITS, _PLACE_BITS = 22, 19
+_ID_MASK, _PLACE_MASK, _RANK_SHIFT = 2**_ID_BITS - 1, (2**_PLACE_BITS - 1) << _ID_BITS, _ID_BITS + _PLACE_BITS
+# The rank of a pair that is no token, and the id that pads a word at both ends.
+_NONE = _ID_MASK
 # Spark searches a map from end to end, so the rank map is an array of small maps. A prime spreads the keys.
 _RANK_BUCKETS = 16_381
 _EMITTED_BYTES = 512 * 1024
@@ -43,10 +46,10 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+        if not all(0 <= rank < _NONE for rank in ranks.values()):
+            raise ValueError(f"ranks must be from 0 to {_NONE - 1}")
         self._ranks = dict(ranks)
-        self._split = partial(_split_texts, pattern=pattern)
-        # One more than any id. It pads a word at both ends, and pairs with nothing.
-        self._edge = max(ranks.values()) + 1
+        self._split = split_standard if pattern == SPLIT_PATTERN else partial(split_by_pattern, pattern=pattern)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -75,50 +78,23 @@ class ByteBpe:
         return found.select("doc_id", F.flatten(F.flatten(in_turn)).alias("ids"))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for; null for a null array. An id outside the vocabulary is an error."""
+        """The bytes that an array of ids stands for; null for a null array. An unknown id is an error."""
         by_id = {rank: base64.b64encode(token).decode() for token, rank in self._ranks.items()}
+        all_ids = range(max(by_id) + 1)
+        gaps = array_literal((one for one in all_ids if one not in by_id), "int")
+        has_unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(all_ids)) | F.arrays_overlap(ids, gaps)
         # Spark joins only strings, but it neither checks nor changes their bytes, so a piece may be half a character.
-        pieces = array_literal(map(by_id.get, range(self._edge)), "binary").cast("array<string>")
-        unknown = F.raise_error(F.lit("cannot decode an id outside the vocabulary"))
-        return F.array_join(F.transform(ids, lambda one: F.coalesce(F.get(pieces, one), unknown)), "").cast("binary")
+        pieces = array_literal(map(by_id.get, all_ids), "binary").cast("array<string>")
+        joined = F.array_join(F.transform(ids, lambda one: F.get(pieces, one)), "").cast("binary")
+        return F.when(has_unknown, F.raise_error("cannot decode an id outside the vocabulary")).otherwise(joined)
 
     def fold_word(self, word: Column) -> Column:
-        """The ids that merging leaves of one non-empty binary word.
-
-        The state is the padded ids and the rank of each neighbouring pair, so a step looks up only two new pairs.
-        """
-        edge = F.array(F.lit(self._edge))
-        byte_ids = array_literal((self._ranks[bytes([byte])] for byte in range(256)), "int")
+        """The ids that merging leaves of one non-empty binary word. A step looks up only its two new pairs."""
+        byte_ids = array_literal((self._ranks[bytes([byte])] for byte in range(256)), "bigint")
         single_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(byte_ids, F.ascii(c)))
-
-        def pair_ranks(ids: Column) -> Column:
-            lefts = F.slice(ids, 1, F.size(ids) - 1)
-            return F.transform(lefts, lambda left, at: self._rank_of_pair(left, F.get(ids, at + 1)))
-
-        def merge_at(state: Column, at: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
-            left, merged, right = F.get(ids, at - 2), F.get(ranks, at - 1), F.get(ids, at + 1)
-            new_ranks = F.array(self._rank_of_pair(left, merged), self._rank_of_pair(merged, right))
-            return _state(
-                F.flatten(F.array(F.slice(ids, 1, at - 1), F.array(merged), F.slice(ids, at + 2, F.size(ids)))),
-                F.flatten(F.array(F.slice(ranks, 1, at - 2), new_ranks, F.slice(ranks, at + 2, F.size(ranks)))),
-            )
-
-        def step(state: Column, _: Column) -> Column:
-            # The first pair holds the padding, so it is the best one only when nothing can be merged.
-            best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-            return _let(best, lambda at: F.when(at > 1, merge_at(state, at)).otherwise(state))
-
-        def fold(ids: Column) -> Column:
-            steps = F.slice(ids, 4, F.size(ids))
-            merged = F.aggregate(steps, _state(ids, pair_ranks(ids)), step)["ids"]
-            return F.array_remove(merged, self._edge)
-
-        return _let(F.concat(edge, single_bytes, edge), fold)
-
-    def _rank_of_pair(self, left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * (self._edge + 1) + right
-        return F.coalesce(F.get(self._rank_map, (key % _RANK_BUCKETS).cast("int"))[key], F.lit(_NO_RANK))
+        padding = F.array(F.lit(_NONE).cast("bigint"))
+        padded = F.flatten(F.array(padding, single_bytes, padding, padding))
+        return _let(self._rank_map, lambda rank_map: _let(padded, lambda ids: _fold(ids, rank_map)))
 
     @cached_property
     def _rank_map(self) -> Column:
@@ -127,9 +103,9 @@ class ByteBpe:
         for token, rank in self._ranks.items():
             for cut in range(1, len(token)):
                 if token[:cut] in self._ranks and token[cut:] in self._ranks:
-                    key = self._ranks[token[:cut]] * (self._edge + 1) + self._ranks[token[cut:]]
+                    key = self._ranks[token[:cut]] << _ID_BITS | self._ranks[token[cut:]]
                     buckets[key % _RANK_BUCKETS][key] = rank
-        return array_literal(buckets, "map<string, int>").cast("array<map<bigint, int>>")
+        return array_literal(buckets, "map<string, int>").cast("array<map<bigint, bigint>>")
 
     def _known_words(self, texts: DataFrame, limit: int) -> pa.RecordBatch:
         """``word`` and ``ids`` of the vocabulary's own tokens, followed by those of the frequent words."""
@@ -143,6 +119,36 @@ class ByteBpe:
         return pa.concat_tables([tokens, folded.cast(tokens.schema)]).combine_chunks().to_batches()[0]
 
 
+def _fold(ids: Column, rank_map: Column) -> Column:
+    def token(place: Column, own_id: Column, next_id: Column) -> Column:
+        pair = F.shiftleft(own_id, _ID_BITS).bitwiseOR(next_id)
+        rank = F.least(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], F.lit(_NONE))
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(place).bitwiseOR(own_id)
+
+    def merge_at(tokens: Column, at: Column) -> Column:
+        before, pair, after = F.get(tokens, at - 2), F.get(tokens, at - 1), F.get(tokens, at + 1)
+        merged = F.shiftright(pair, _RANK_SHIFT)
+        changed = F.array(
+            token(before.bitwiseAND(_PLACE_MASK), before.bitwiseAND(_ID_MASK), merged),
+            token(pair.bitwiseAND(_PLACE_MASK), merged, after.bitwiseAND(_ID_MASK)),
+        )
+        return F.flatten(F.array(F.slice(tokens, 1, at - 2), changed, F.slice(tokens, at + 2, F.size(tokens))))
+
+    def step(tokens: Column, _: Column) -> Column:
+        # The padding comes first, so it is the least token only when nothing can be merged.
+        best = F.array_position(tokens, F.array_min(tokens)).cast("int")
+        return _let(best, lambda at: F.when(at > 1, merge_at(tokens, at)).otherwise(tokens))
+
+    def first_token(own_id: Column, at: Column) -> Column:
+        return token(F.shiftleft(at.cast("bigint"), _ID_BITS), own_id, F.get(ids, at + 1))
+
+    def unpadded_ids(tokens: Column) -> Column:
+        return F.transform(F.slice(tokens, 2, F.size(tokens) - 2), lambda one: one.bitwiseAND(_ID_MASK).cast("int"))
+
+    unmerged = F.transform(F.slice(ids, 1, F.size(ids) - 1), first_token)
+    return F.aggregate(F.slice(ids, 5, F.size(ids)), unmerged, step, unpadded_ids)
+
+
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same merges as :meth:`ByteBpe.fold_word`, in ``n log n`` time."""
     size = len(word)
@@ -160,13 +166,6 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stop_of[:size]) if stop]
 
 
-def _split_texts(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find = regex.compile(pattern).findall
-    decoded = (text.as_py().decode(errors="replace") for text in texts.view(pa.binary()))
-    words = [pa.array(find(text, concurrent=False), pa.string()) for text in decoded]
-    return lists(offsets_of([len(of_text) for of_text in words]), pa.concat_arrays(words).view(pa.binary()))
-
-
 def _look_up(words: pa.ListArray, known: pa.RecordBatch, n_tokens: int) -> tuple[pa.ListArray, pa.ListArray]:
     """Per text, the words that still have to be folded, and the ids of the stretches around and between them."""
     distinct = words.values.dictionary_encode()
@@ -185,10 +184,6 @@ def _look_up(words: pa.ListArray, known: pa.RecordBatch, n_tokens: int) -> tuple
     return lists(holes_before + np.arange(len(text_starts)), stretches), lists(holes_before, words.values.take(holes))
 
 
-def _state(ids: Column, ranks: Column) -> Column:
-    return F.struct(ids.alias("ids"), ranks.alias("ranks"))
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a value to a lambda variable, so that it is computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -7,6 +7,7 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.llm import queries
-from tallyframe.llm.bpe import SPLIT_PATTERN, ByteBpe, merge_by_heap
+from tallyframe.llm.bpe import ByteBpe, merge_by_heap
+from tallyframe.llm.word_splitting import SPLIT_PATTERN, split_by_pattern, split_standard
 from tests.llm.samples import ODD_DOCS, docs_frame, prose, table_rows, tokenizer_file
 from tests.support import assert_same_rows, frame, tables_dir
 
@@ -32,6 +34,12 @@ def encode_by_library(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.one_of(st.text("''  \n\u00a0stlred1é!"), st.text()), min_size=1))
+def test_the_fast_split_is_that_of_the_pattern(texts):
+    assert split_standard(pa.array(texts)) == split_by_pattern(pa.array(texts), SPLIT_PATTERN)
+
+
 def test_the_lowest_rank_merges_first_and_of_equal_ones_the_leftmost(spark):
     expected = [(b"a", [97]), (b"abc", [97, 256]), (b"aaaaa", [258, 259]), (b"\0ab\xff", [0, 257, 255])]
     words = frame(spark, [(word,) for word, _ in expected], "word binary")
