@@ -35,6 +35,8 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
         starts = run_starts(offsets[:-1] // max_bytes)
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and would otherwise keep their largest batch's memory for good.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -50,6 +52,14 @@ def positions_in(values: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(values, table).fill_null(-1).to_numpy().copy()
 
 
+def positions_in_large(distinct: pa.Array, table: pa.Array) -> np.ndarray:
+    """:func:`positions_in` for distinct values and a table much larger than they are, which is not hashed in memory."""
+    places = positions_in(table, distinct)
+    positions = np.full(len(distinct), -1, np.int32)
+    positions[places[places >= 0]] = np.flatnonzero(places >= 0)
+    return positions
+
+
 def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +67,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read those back, and give each document's place and checksum."""
-
-    def checksums(id_lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in id_lists], pa.int64())
-
     files = TokenFiles(spark, scratch_folder(spark))
     files.write(read_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
-    n_tokens, checksum = F.size("ids").cast("bigint"), F.arrow_udf(checksums, "bigint")("ids")
-    return files.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32"))
+    return files.summarize(lambda ids: zlib.crc32(ids.astype("<u4"))).withColumnRenamed("summary", "ids_crc32")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ Parquet is only the envelope; it gives the files Spark's commit protocol on any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from math import ceil
 from pathlib import Path
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tallyframe.functions.literals import array_literal
-from tallyframe.llm.batches import lists, offsets_of, positions_in, slices, split_words
+from tallyframe.llm.batches import lists, offsets_of, positions_in_large, slices, split_words
 from tallyframe.llm.corpus import texts_of
 from tallyframe.llm.pfor import pack, unpack_range
 from tallyframe.sources.versions import VersionedFolder
@@ -30,8 +30,8 @@ _SEGMENTS = (
     " block_starts array<int>, blocks binary"
 )
 _SEGMENT_TEXT_BYTES = 512 * 1024
-_ENCODED_AT_ONCE_BYTES = 8 * 1024 * 1024
-_CACHED_WORD_BYTES = 32 * 1024 * 1024
+_ENCODED_AT_ONCE_BYTES = 4 * 1024 * 1024
+_CACHED_WORD_BYTES = 24 * 1024 * 1024
 _WORDS_PER_CALL = 250
 
 
@@ -84,6 +84,18 @@ class TokenFiles:
         """``doc_id, start, ids`` for each stored document; ``start`` is the number of ids before it."""
         return self._segments().mapInArrow(_unpack_documents, "doc_id bigint, start bigint, ids array<int>")
 
+    def summarize(self, summary: Callable[[np.ndarray], int]) -> DataFrame:
+        """``doc_id, start, n_tokens`` and a ``summary`` of each document's ids, taken right where they are decoded."""
+
+        def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _unpack_documents(batches):
+                summaries = pa.array([summary(ids.values.to_numpy()) for ids in batch["ids"]], pa.int64())
+                sized = batch.append_column("n_tokens", batch["ids"].value_lengths().cast(pa.int64()))
+                yield sized.drop_columns("ids").append_column("summary", summaries)
+
+        schema = "doc_id bigint, start bigint, n_tokens bigint, summary bigint"
+        return self._segments().mapInArrow(summarize_all, schema)
+
     def read_range(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` up to ``stop``, such as one training sequence, from their blocks alone."""
         touched = self._segments().where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
@@ -135,7 +147,7 @@ class _WordEncoder(_TextEncoder):
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
-        slots = positions_in(distinct.dictionary, self._words)
+        slots = positions_in_large(distinct.dictionary, self._words)
         new_words = distinct.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
         calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
