@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from math import log1p
 
 from tallyframe.llm.lexicon import FuzzyLexicon
@@ -21,8 +21,11 @@ EDIT_DISCOUNT = 0.8
 HIT = "struct<start: int, stop: int, entry: string, edits: int, aimed: double, mentioned: double>"
 
 _WORD = re.compile(r"[^\W_]+(?:[*@$]+[^\W_]+)*")
-_QUOTATION = re.compile(r"\"[^\"\n]*\"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|‘[^‘’\n]*’|(?<!\w)'[^'\n]*'(?!\w)|(?m:^>.*)")
+_QUOTATION = re.compile(
+    r"\"[^\"\n]*\"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|‘[^‘’\n]*’|(?<!\w)'[^'\n]*'(?!\w)|(?m:^>.*)"
+)
 _SENTENCE_END = re.compile(r"[.!?\n]")
+_PAGE_CHARACTERS = 2000
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 64
 
@@ -78,15 +81,22 @@ class AbuseFinder:
         return hits
 
 
-def evidence(hits: Iterable[dict]) -> list[float]:
-    """How much a text uses abusive terms, aims them at its reader, and merely mentions them, on a log scale."""
-    used = aimed = mentioned = 0.0
+def evidence(hits: Sequence[dict], weights: Mapping[str, float], text_length: int) -> list[float]:
+    """What a text's hits amount to, on a log scale.
+
+    In order: how much it uses entries, how much of that is misspelled, how much is aimed at its reader, how much it
+    merely mentions them, and how much room it has for hits by chance.
+    """
+    used = misspelled = aimed = mentioned = 0.0
     for hit in hits:
-        weight = EDIT_DISCOUNT ** hit["edits"]
-        used += weight * (1 - hit["mentioned"])
-        aimed += weight * (1 - hit["mentioned"]) * hit["aimed"]
-        mentioned += weight * hit["mentioned"]
-    return [log1p(used), log1p(aimed), log1p(mentioned)]
+        weight = weights[hit["entry"]] * EDIT_DISCOUNT ** hit["edits"]
+        meant = weight * (1 - hit["mentioned"])
+        used += meant
+        misspelled += meant * (hit["edits"] > 0)
+        aimed += meant * hit["aimed"]
+        mentioned += weight - meant
+    room = text_length / _PAGE_CHARACTERS if hits else 0.0
+    return list(map(log1p, [used, misspelled, aimed, mentioned, room]))
 
 
 def _nearness(term: re.Match, outwards: list[re.Match], cues: frozenset[str]) -> float:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from math import ceil, log
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -15,47 +15,78 @@ from tallyframe.llm.batches import map_texts
 from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
-MIN_PRECISION = 0.9
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7)
 
-# How seldom chance may put an entry into toxic texts only: if it explains texts that nothing else does, and if not.
+# How seldom chance may favour toxic texts as much as an entry does: if nothing else explains those texts, and if
+# something does.
 _CHANCE_IF_NEEDED = 3e-3
-_CHANCE_OTHERWISE = 1e-8
+_CHANCE_OTHERWISE = 1e-5
+# An entry's share of toxic texts must be this far on the way from the overall share to 1.
+_MIN_ENRICHMENT = 1 / 3
+_MIN_TEXTS = 3
+# An entry that is this many times more frequent in toxic than in clean texts has the full weight of 1.
+_DECISIVE_LIFT = 500
 _FAMILY_MARKS = 4
 
 
-def learn_entries(examples: DataFrame) -> list[str]:
-    """Words and ``stem*`` entries that mark the toxic ones among ``examples`` of ``row``, ``text`` and ``toxic``.
+class _Candidate(NamedTuple):
+    entry: str
+    toxic_rows: frozenset[int]
+    n_clean: int
+
+
+def learn_entries(examples: DataFrame) -> dict[str, float]:
+    """Weighted words and ``stem*`` entries that mark the toxic among ``examples`` of ``row``, ``text`` and ``toxic``.
 
     Without both toxic and clean examples there are none.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
-        return []
-    log_rate = log(sizes[True] / (sizes[True] + sizes[False]))
-    if_needed, otherwise = (max(3, ceil(log(chance) / log_rate)) for chance in (_CHANCE_IF_NEEDED, _CHANCE_OTHERWISE))
+        return {}
 
     # The examples are bounded, and so is every list of them.
     entry = F.explode(map_texts(lambda: _entries_of, F.col("text"), "array<string>")).alias("entry")
     in_toxic = _one_per_family(examples.where("toxic")).select("row", entry).groupBy("entry")
-    candidates = materialize(in_toxic.agg(F.collect_list("row").alias("rows")).where(F.size("rows") >= if_needed))
-    in_clean = lookup_join(examples.where("NOT toxic").select(entry), candidates.select("entry"), ["entry"])
-    weighed = candidates.join(in_clean.groupBy("entry").count(), "entry", "left").fillna({"count": 0})
-    precise = weighed.where(F.size("rows") >= MIN_PRECISION * (F.size("rows") + F.col("count")))
-    return _choose({row.entry: set(row.rows) for row in precise.collect()}, if_needed, otherwise)
-
-
-def _choose(texts_of: Mapping[str, set[int]], if_needed: int, otherwise: int) -> list[str]:
-    """Take the best supported entries first, and of equally supported ones the most specific."""
-    chosen: dict[str, list[str]] = {}
+    frequent = materialize(in_toxic.agg(F.collect_list("row").alias("rows")).where(F.size("rows") >= _MIN_TEXTS))
+    in_clean = lookup_join(examples.where("NOT toxic").select(entry), frequent.select("entry"), ["entry"])
+    weighed = frequent.join(in_clean.groupBy("entry").count(), "entry", "left").fillna({"count": 0})
+    toxic_rate = sizes[True] / (sizes[True] + sizes[False])
+    min_precision = toxic_rate + _MIN_ENRICHMENT * (1 - toxic_rate)
+    precise = weighed.where(F.size("rows") >= min_precision * (F.size("rows") + F.col("count")))
+    candidates = [_Candidate(entry, frozenset(rows), n_clean) for entry, rows, n_clean in precise.collect()]
+
+    weights = {}
+    for entry, rows, n_clean in _choose(candidates, toxic_rate):
+        lift = len(rows) / sizes[True] / ((n_clean + 0.5) / (sizes[False] + 0.5))
+        weights[entry] = min(max(log(lift, _DECISIVE_LIFT), 0.0), 1.0)
+    return weights
+
+
+def _choose(candidates: list[_Candidate], toxic_rate: float) -> list[_Candidate]:
+    """Take the least likely by chance first, and of equal ones the most specific."""
+
+    def log_chance(n_toxic: int, candidate: _Candidate) -> float:
+        """Chernoff's bound for so many toxic texts at the candidate's precision."""
+        share = len(candidate.toxic_rows) / (len(candidate.toxic_rows) + candidate.n_clean)
+        pairs = ((share, toxic_rate), (1 - share, 1 - toxic_rate))
+        divergence = sum(found * log(found / usual) for found, usual in pairs if found)
+        return -n_toxic / share * divergence if share > toxic_rate else 0.0
+
+    def order(candidate: _Candidate) -> tuple:
+        entry = candidate.entry
+        return log_chance(len(candidate.toxic_rows), candidate), entry.endswith("*"), -len(entry), entry
+
+    chosen: dict[str, list[_Candidate]] = {}
     explained: set[int] = set()
-    for entry in sorted(texts_of, key=lambda e: (-len(texts_of[e]), e.endswith("*"), -len(e), e)):
-        relatives = chosen.setdefault(entry[: STEM_LETTERS[0]], [])
-        own = texts_of[entry].difference(*(texts_of[other] for other in relatives if _overlap(entry, other)))
-        if len(own) >= otherwise or len(own - explained) >= if_needed:
-            relatives.append(entry)
+    for candidate in sorted(candidates, key=order):
+        relatives = chosen.setdefault(candidate.entry[: STEM_LETTERS[0]], [])
+        covered = (other.toxic_rows for other in relatives if _overlap(candidate.entry, other.entry))
+        own = candidate.toxic_rows.difference(*covered)
+        is_needed = log_chance(len(own - explained), candidate) <= log(_CHANCE_IF_NEEDED)
+        if is_needed or log_chance(len(own), candidate) <= log(_CHANCE_OTHERWISE):
+            relatives.append(candidate)
             explained |= own
-    return sorted(entry for relatives in chosen.values() for entry in relatives)
+    return [candidate for relatives in chosen.values() for candidate in relatives]
 
 
 def _overlap(entry: str, other: str) -> bool:
@@ -64,8 +95,9 @@ def _overlap(entry: str, other: str) -> bool:
 
 
 def _entries_of(text: bytes) -> list[str]:
+    """A stem is judged by the words that extend it. On its own it may be harmless, and is then listed as such."""
     words = set(words_of(text.decode(errors="replace")))
-    return [*words, *{f"{word[:size]}*" for size in STEM_LETTERS for word in words if len(word) >= size}]
+    return [*words, *{f"{word[:size]}*" for size in STEM_LETTERS for word in words if len(word) > size}]
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,17 +22,18 @@ SEED_ENTRIES = (
 )
 # Log-odds of a text without matches, then per unit of each kind of evidence: one term used is enough, even if it is
 # misspelled, and terms that are only mentioned are not.
-PRIOR_WEIGHTS = (-4.0, 8.5, 3.0, 0.5)
+PRIOR_WEIGHTS = (-4.0, 8.5, 0.0, 3.0, 0.5, 0.0)
 THRESHOLD = 0.5
 
+_PRIOR_PRECISION = 0.1
 _NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the harmless words that happen to match it, and the weights of a logistic score."""
+    """A weighted lexicon, the harmless words that happen to match it, and the weights of a logistic score."""
 
-    entries: Sequence[str] = SEED_ENTRIES
+    entries: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_ENTRIES, 1.0))
     harmless: Sequence[str] = ()
     weights: Sequence[float] = PRIOR_WEIGHTS
 
@@ -45,7 +46,7 @@ class ToxicityModel:
         """
         with scratch_scope():
             examples = _examples(docs, labels, max_examples)
-            model = replace(self, entries=sorted({*self.entries, *learn_entries(examples)}))
+            model = replace(self, entries={**learn_entries(examples), **self.entries})
             model = replace(model, harmless=sorted({*self.harmless, *model._mostly_clean_matches(examples)}))
             return replace(model, weights=model._fit_weights(examples))
 
@@ -62,7 +63,7 @@ class ToxicityModel:
         return keep_texts(docs, lambda text: self._probability(self._judge(text)["evidence"]) < threshold)
 
     def _find(self, text: Column, result_type: str, use: Callable[[AbuseFinder, str], object]) -> Column:
-        entries, harmless = self.entries, self.harmless
+        entries, harmless = sorted(self.entries), self.harmless
 
         def start() -> Callable[[bytes], object]:
             finder = AbuseFinder(entries, harmless)
@@ -71,9 +72,11 @@ class ToxicityModel:
         return map_texts(start, text, result_type)
 
     def _judge(self, text: Column) -> Column:
+        entries = self.entries
+
         def judge(finder: AbuseFinder, decoded: str) -> dict:
             hits = finder.hits(decoded)
-            return {"hits": hits, "evidence": evidence(hits)}
+            return {"hits": hits, "evidence": evidence(hits, entries, len(decoded))}
 
         return self._find(text, f"struct<hits: array<{HIT}>, evidence: array<double>>", judge)
 
@@ -90,7 +93,7 @@ class ToxicityModel:
         return [row.word for row in by_word.agg(F.expr("avg(int(toxic)) AS share")).where("share < 0.5").collect()]
 
     def _fit_weights(self, examples: DataFrame) -> list[float]:
-        """Logistic regression with a unit normal prior around the present weights."""
+        """Logistic regression with a normal prior around the present weights."""
         cells = examples.groupBy(self._judge(F.col("text"))["evidence"].alias("found"), "toxic").count().collect()
         prior = np.array(self.weights)
         inputs = np.array([[1.0, *cell.found] for cell in sorted(cells)]).reshape(-1, len(prior))
@@ -98,8 +101,9 @@ class ToxicityModel:
         weights = prior.copy()
         for _ in range(_NEWTON_STEPS):
             chances = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
-            curvature = (inputs.T * (sizes * chances * (1 - chances))) @ inputs + np.eye(len(prior))
-            step = np.linalg.solve(curvature, inputs.T @ (sizes * (toxic - chances)) + prior - weights)
+            curvature = (inputs.T * (sizes * chances * (1 - chances))) @ inputs + _PRIOR_PRECISION * np.eye(len(prior))
+            slope = inputs.T @ (sizes * (toxic - chances)) + _PRIOR_PRECISION * (prior - weights)
+            step = np.linalg.solve(curvature, slope)
             weights += step / max(1, 2 * np.abs(step).max())
         return weights.tolist()
 

@@ -30,7 +30,8 @@ def test_the_longest_fitting_rule_decides(spark):
         ("example.org/es/", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
     ]
-    pages = frame(spark, [(None, url) for url, *_ in cases], PAGES).selectExpr("*", "1 AS host", "2 AS URL", "3 AS rule")
+    pages = frame(spark, [(None, url) for url, *_ in cases], PAGES)
+    pages = pages.selectExpr("*", "1 AS host", "2 AS URL", "3 AS rule")
     judged = UrlModel.train(frame(spark, [], LABELLED)).judge(pages, queries.URL_RULES)
     assert_same_rows(judged, [(None, *expected, 0.5) for _, *expected in cases])
 
@@ -59,7 +60,8 @@ def test_trees_learn_interacting_features_and_hold_on_unseen_hosts(spark, capsys
     for _ in range(3000):
         suffix, depth, parameters = draw.choice(["test", "invalid", "example"]), draw.randrange(6), draw.randrange(5)
         host, query = "".join(draw.choices("abcdefgh", k=draw.randint(6, 14))), "&".join(["k=v"] * parameters)
-        rows.append((f"http://{host}.{suffix}{'/p' * depth}?{query}", depth > 3 if suffix == "test" else parameters > 2))
+        blocked = depth > 3 if suffix == "test" else parameters > 2
+        rows.append((f"http://{host}.{suffix}{'/p' * depth}?{query}", blocked))
     model = UrlModel.train(frame(spark, rows[:2500], LABELLED), n_trees=6)
     judged = model.judge(frame(spark, [(number, url) for number, (url, _) in enumerate(rows)][2500:], PAGES))
     assert sum((row.verdict == "block") == rows[row.page_id][1] for row in judged.collect()) >= 490
