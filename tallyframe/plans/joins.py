@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -36,9 +36,9 @@ class Lookup:
 
 
 def store_lookup(frame: DataFrame) -> Lookup:
-    """Compute a frame once into a scratch table, and measure it while it is written."""
-    measured = Observation()
-    return Lookup(materialize(frame.observe(measured, *_measures(frame))), **measured.get)
+    """Compute a frame once into a scratch table. Each row's size is written with it, so measuring reads only that."""
+    # An Observation would spare that read, but in Spark 4.1 it keeps the session's MLlib models from being serialized.
+    return _measured(materialize(_with_sizes(frame)))
 
 
 def lookup_join(rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,7 +50,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str]
     table should come through :func:`store_lookup`.
     """
     if isinstance(lookup, DataFrame):
-        lookup = Lookup(lookup, *lookup.agg(*_measures(lookup)).first())
+        lookup = _measured(_with_sizes(lookup))
     if lookup.size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(lookup.table), list(keys), how)
 
@@ -78,9 +78,13 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _measures(table: DataFrame) -> list[Column]:
+def _with_sizes(table: DataFrame) -> DataFrame:
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)")
-    return [F.count("*").alias("rows"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)").alias("size")]
+    return table.selectExpr("*", f"{' + '.join(sizes)} AS _bytes")
+
+
+def _measured(sized: DataFrame) -> Lookup:
+    return Lookup(sized.drop("_bytes"), *sized.selectExpr("count(*)", "coalesce(sum(_bytes), 0)").first())
