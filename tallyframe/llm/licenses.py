@@ -10,14 +10,14 @@ A term is a run of letters or a number such as ``2.0``, in lower case. It weighs
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from math import hypot, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.literals import table_literal
+from tallyframe.functions.literals import array_literal, table_literal
 from tallyframe.llm.corpus import pick
 from tallyframe.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from tallyframe.plans.joins import lookup_join, store_lookup
@@ -30,6 +30,10 @@ _TERM = r"\p{L}+|[0-9]+(?:[.][0-9]+)?"
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*)?(?:[.](?:txt|md|rst))?$"
 # What ends a paragraph (a line without letters or digits), a sentence and a line.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"[.!?]\s++(?![0-9])", r"\n")
+_ROUNDING = 1e-6
+
+# A template's licence and unit vector.
+_Template = tuple[str, dict[str, float]]
 
 
 def scan_licenses(
@@ -52,10 +56,10 @@ def scan_licenses(
     wordings = table_literal(spark, ({"license": n, "text": t} for n, t in templates), "license string, text string")
     idf = _inverse_frequencies(rows.select("text").union(wordings.select("text")))
     vectors = _template_vectors(wordings, idf)
-    telling = sorted({term for _, vector in vectors for term in _telling_terms(vector, min_similarity)})
+    could_match = _overlap_test(vectors, min_similarity)
 
-    # Only passages with a telling term leave the scan, and each distinct one is compared once.
-    found = F.when(_has_any(F.col("text"), telling), F.filter(_passages(F.col("text")), lambda p: _has_any(p, telling)))
+    # Only passages that could match leave the scan, and each distinct one is compared once.
+    found = F.when(could_match(F.col("text")), F.filter(_passages(F.col("text")), could_match))
     scanned = materialize(rows.withColumns({"found": found, "row": F.monotonically_increasing_id()}).drop("text"))
     passages = scanned.selectExpr("row", "explode(found) AS text").withColumn("passage", F.unhex(F.sha2("text", 256)))
     matches = _best_matches(passages.drop("row").distinct(), idf, _postings(spark, vectors), min_similarity)
@@ -68,10 +72,6 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
-def _has_any(text: Column, terms: Sequence[str]) -> Column:
-    return F.exists(_terms(text), lambda term: term.isin(terms))
-
-
 def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
 
@@ -81,8 +81,7 @@ def _inverse_frequencies(texts: DataFrame) -> DataFrame:
     return materialize(counts.select("term", (1 + F.log((1 + texts.count()) / (1 + F.col("count")))).alias("idf")))
 
 
-def _template_vectors(wordings: DataFrame, idf: DataFrame) -> list[tuple[str, dict[str, float]]]:
-    """Each template's licence and unit vector."""
+def _template_vectors(wordings: DataFrame, idf: DataFrame) -> list[_Template]:
     counted = [(name, Counter(terms)) for name, terms in wordings.select("license", _terms(F.col("text"))).collect()]
     idf_of = dict(idf.where(F.col("term").isin(sorted({term for _, terms in counted for term in terms}))).collect())
     vectors = []
@@ -93,18 +92,42 @@ def _template_vectors(wordings: DataFrame, idf: DataFrame) -> list[tuple[str, di
     return vectors
 
 
+def _overlap_test(vectors: Sequence[_Template], min_similarity: float) -> Callable[[Column], Column]:
+    """A test that no similar text fails: a cosine is at most the length of the template's part that the text has."""
+    entries = ([{"term": term, "square": weight**2} for term, weight in vector.items()] for _, vector in vectors)
+    squares = array_literal(entries, "array<struct<term string, square double>>")
+    vocabulary, numbers_of = sorted({term for _, vector in vectors for term in vector}), defaultdict(list)
+    for number, (_, vector) in enumerate(vectors):
+        for term in _telling_terms(vector, min_similarity):
+            numbers_of[term].append(number)
+    worth_trying = array_literal([numbers_of], "map<string, array<int>>")[0]
+
+    def covers_some_template(present: Column) -> Column:
+        def covers(number: Column) -> Column:
+            shared = F.filter(squares[number], lambda entry: F.array_contains(present, entry["term"]))
+            return F.aggregate(shared["square"], F.lit(_ROUNDING), lambda a, b: a + b) >= min_similarity**2
+
+        return F.exists(present, lambda term: F.exists(worth_trying[term], covers))
+
+    def test(text: Column) -> Column:
+        present = F.array_distinct(F.filter(_terms(text), lambda term: term.isin(vocabulary)))
+        return F.exists(F.array(present), covers_some_template)
+
+    return test
+
+
 def _telling_terms(vector: Mapping[str, float], min_similarity: float) -> list[str]:
     """The heaviest terms, so many that the others cannot reach the similarity alone (Bayardo et al., WWW 2007)."""
     terms, rest = [], 1.0
     for term in sorted(vector, key=vector.get, reverse=True):
-        if rest < min_similarity**2 - 1e-6:
+        if rest < min_similarity**2 - _ROUNDING:
             break
         terms.append(term)
         rest -= vector[term] ** 2
     return terms
 
 
-def _postings(spark: SparkSession, vectors: Sequence[tuple[str, Mapping[str, float]]]) -> DataFrame:
+def _postings(spark: SparkSession, vectors: Sequence[_Template]) -> DataFrame:
     entries = (
         {"term": term, "template": number, "license": name, "template_weight": weight}
         for number, (name, vector) in enumerate(vectors)
