@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyframe.functions.literals import array_literal
 from tallyframe.operators.counts import count_groups
+from tallyframe.plans.joins import lookup_join, store_lookup
+from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize
 
-# A profile is a dense vector with one entry per value, so the category must not be an identifier.
-MAX_PROFILE_VALUES = 100_000
-
 _MAX_ITERATIONS = 1000
 _RESTARTS = 20
 
@@ -29,35 +29,43 @@ def cluster_profiles(records: DataFrame, unit: str, category: str, k: int, seed:
     the squared ``distance`` to its centre.
     """
     counts = count_groups(records, unit=unit, val=category)
-    profiles = materialize(_profiles(materialize(counts.where((F.col("unit") != "") & (F.col("val") != "")))))
+    counts = materialize(counts.where((F.col("unit") != "") & (F.col("val") != "")))
+    profiles = materialize(_profiles(counts))
     wanted = profiles.select("profile").distinct().limit(k).count()
     if not wanted:
         return profiles.select("unit", "cnt", F.lit(1), F.lit(0.0)).toDF(unit, "cnt", "cluster_no", "distance")
 
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = _fit(points, k, wanted, seed)
-    assigned = model.transform(points)
-    firsts = assigned.groupBy("prediction").agg(F.min("unit").alias("unit")).collect()
-    numbering = array_literal((row.prediction for row in sorted(firsts, key=lambda row: row.unit)), "int")
-    centres = array_literal((centre.tolist() for centre in model.clusterCenters()), "array<double>")
-    gaps = F.zip_with("profile", F.get(centres, F.col("prediction")), lambda own, central: own - central)
-    return assigned.select(
-        F.col("unit").alias(unit),
-        "cnt",
-        F.array_position(numbering, F.col("prediction")).cast("int").alias("cluster_no"),
-        F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap).alias("distance"),
-    )
+    # No SQL function makes a sparse vector, but its JSON form can be parsed as one.
+    vector = F.from_json(F.to_json(F.struct("profile")), StructType([StructField("profile", VectorUDT())]))["profile"]
+    points = materialize(profiles.select("unit", "cnt", vector.alias("features")))
+    assigned = materialize(_fit(points, k, wanted, seed).transform(points).drop("features"))
+    clusters = assigned.groupBy("prediction").agg(F.min("unit").alias("unit"), F.sum("cnt").alias("cnt")).collect()
+    clusters.sort(key=lambda cluster: cluster.unit)
+    number = F.array_position(array_literal((cluster.prediction for cluster in clusters), "int"), F.col("prediction"))
+    numbered = assigned.select("unit", F.col("cnt").alias("unit_cnt"), number.cast("int").alias("cluster_no"))
+    distances = _distances(lookup_join(counts, numbered, ["unit"]), [cluster.cnt for cluster in clusters])
+    return distances.toDF(unit, "cnt", "cluster_no", "distance")
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    values = sorted(row.val for row in counts.select("val").distinct().take(MAX_PROFILE_VALUES + 1))
-    if len(values) > MAX_PROFILE_VALUES:
-        raise ValueError(f"a category with over {MAX_PROFILE_VALUES} values cannot be used as a profile")
-    units = counts.groupBy("unit").agg(
-        F.sum("cnt").alias("cnt"), F.map_from_entries(F.collect_list(F.struct("val", "cnt"))).alias("mix")
-    )
-    shares = F.transform(array_literal(values), lambda val: F.zeroifnull(F.try_element_at("mix", val)) / F.col("cnt"))
-    return units.select("unit", "cnt", shares.alias("profile"))
+    """Each unit's ``cnt``, and its ``profile`` in the fields of a sparse vector."""
+    values = with_position(counts.select("val").distinct(), ["val"])
+    entry = F.struct((F.col("pos") - 1).alias("index"), "cnt")
+    by_unit = lookup_join(counts, values, ["val"]).groupBy("unit")
+    units = by_unit.agg(F.sum("cnt").alias("cnt"), F.sort_array(F.collect_list(entry)).alias("mix"))
+    fields = f"0 AS type, {values.count()} AS size, mix.index AS indices, transform(mix.cnt, n -> n / cnt) AS values"
+    return units.selectExpr("unit", "cnt", f"struct({fields}) AS profile")
+
+
+def _distances(members: DataFrame, cluster_sizes: list[int]) -> DataFrame:
+    """Each unit's squared distance: its centre's squared length, corrected for the values that the unit has."""
+    central = F.sum("cnt") / F.element_at(array_literal(cluster_sizes, "bigint"), F.col("cluster_no"))
+    centres = store_lookup(members.groupBy("cluster_no", "val").agg(central.alias("central")))
+    lengths = sorted(centres.table.groupBy("cluster_no").agg(F.expr("sum(central * central)")).collect())
+    length = F.element_at(array_literal((length for _, length in lengths), "double"), F.col("cluster_no"))
+    correction = F.expr("sum(pow(cnt / unit_cnt - central, 2) - central * central)")
+    by_unit = lookup_join(members, centres, ["cluster_no", "val"]).groupBy("unit", "unit_cnt", "cluster_no")
+    return by_unit.agg(F.greatest(length + correction, F.lit(0.0)))
 
 
 def _fit(points: DataFrame, k: int, wanted: int, seed: int) -> KMeansModel:

@@ -1,8 +1,18 @@
-"""Forecasting daily counts as a level per value, times weekday and seasonal factors that all values share."""
+"""Forecasting daily counts as a level per value, times weekday and seasonal factors that all values share.
+
+Histories have holes and bursts, and neither may bend the forecast. Rates are taken per *covered* day, so a lost export
+is not a quiet month. Shared factors are medians over values and years, in which a value weighs by its days with
+records, not by its records. Backtests on the history then decide how far to trust the model over the recent mean.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Set
+from functools import reduce
+from itertools import pairwise
+from statistics import median
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.literals import array_literal
@@ -11,12 +21,13 @@ from tallyframe.plans.scratch import materialize
 
 _WEEK = 7
 _YEAR = 52 * _WEEK
+_SEASON_YEARS = 5
 # Factors are ratios of counts with this many records added to both sides, so thin data leaves them near 1.
-_PRIOR_RECORDS = 100
-# For learning, a day counts as at most this many times its value's 90th percentile.
-_OUTLIER_FACTOR = 1.5
-# A level follows the value's share of the last year only within this many standard errors of its recent count.
+_PRIOR_RECORDS = 20
+# A level follows the value's last year only within this many standard errors of its recent count.
 _LEVEL_TOLERANCE = 1.5
+# A recent day with this many times the others' mean, plus one, is a burst and sets no level.
+_BURST = 10
 
 
 def backtest_forecast(records: DataFrame, category: str, day: Column, horizon: int = 28) -> DataFrame:
@@ -40,35 +51,72 @@ def forecast_counts(history: DataFrame, start: int, horizon: int) -> DataFrame:
 
     ``history`` holds ``val``, ``period`` and ``cnt`` for earlier days; days are numbered from 1970-01-01.
     """
-    usual_peak = F.percentile("cnt", 0.9).over(Window.partitionBy("val"))
-    days = history.select(
-        "val", (start - F.col("period")).alias("age"), F.least("cnt", _OUTLIER_FACTOR * usual_peak).alias("cnt")
-    )
-    age = F.col("age")
+    covered = _covered_days(history)
+    trust = _trust_in_model(history, covered, [start - horizon, start - 2 * horizon, start - _YEAR], horizon)
+    blend = trust * F.col("model") + (1 - trust) * F.col("baseline")
+    return _two_forecasts(history, covered, start, horizon).select("val", "period", blend.alias("forecast"))
 
-    def records_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0.0))
 
-    # The season: how counts moved from the weeks before this date to the weeks after it, in earlier years.
-    whole_years = ((history.agg(start - F.min("period")).first()[0] or 0) - horizon) // _YEAR
-    after_date = (F.pmod(-age, F.lit(_YEAR)) < horizon) & (age <= whole_years * _YEAR)
-    before_date = (F.pmod(age - 1, F.lit(_YEAR)) < horizon) & age.between(_YEAR + 1, whole_years * _YEAR + horizon)
-    recent, last_year = records_where(age <= horizon), records_where(age <= _YEAR)
-    shared = days.agg(
-        ((records_where(after_date) + _PRIOR_RECORDS) / (records_where(before_date) + _PRIOR_RECORDS)).alias("season"),
-        F.array(*(records_where(F.pmod(-age, F.lit(_WEEK)) == ahead) for ahead in range(_WEEK))).alias("weekdays"),
-        F.zeroifnull(F.try_divide(recent, last_year)).alias("recent_share"),
-    ).first()
-    mean_weekday = sum(shared.weekdays) / _WEEK + _PRIOR_RECORDS
-    factors = [
-        shared.season * (shared.weekdays[ahead % _WEEK] + _PRIOR_RECORDS) / mean_weekday for ahead in range(horizon)
+def _covered_days(history: DataFrame) -> set[int]:
+    """The days with records, and those in gaps of under a week. The calendar bounds their number."""
+    days = sorted(row.period for row in history.select("period").distinct().collect())
+    return {*days}.union(*(range(day, after) for day, after in pairwise(days) if after - day <= _WEEK))
+
+
+def _trust_in_model(history: DataFrame, covered: Set[int], starts: list[int], horizon: int) -> float:
+    """The model's weight, from 0 to 1: the median of those that would have been best per value and earlier start."""
+    trials = (_two_forecasts(history, covered, start, horizon).withColumn("start", F.lit(start)) for start in starts)
+    judged_days = [day for start in starts for day in range(start, start + horizon) if day in covered]
+    outcomes = reduce(DataFrame.union, trials).where(F.col("period").isin(judged_days))
+    best = F.expr("try_divide(sum((model - baseline) * (zeroifnull(cnt) - baseline)), sum(pow(model - baseline, 2)))")
+    per_trial = outcomes.join(history, ["val", "period"], "left").groupBy("val", "start")
+    weights = per_trial.agg(best.alias("best"), F.count("cnt").alias("days"))
+    return min(max(weights.agg(F.percentile("best", 0.5, F.col("days"))).first()[0] or 0.0, 0.0), 1.0)
+
+
+def _two_forecasts(history: DataFrame, covered: Set[int], start: int, horizon: int) -> DataFrame:
+    """Per value and day from ``start``, the ``model``'s forecast and the recent mean as ``baseline``."""
+    # The stretches of days that are compared, by their age before the start.
+    ages = {"recent": range(1, horizon + 1), "year": range(1, _YEAR + 1), "weeks": range(1, _SEASON_YEARS * _YEAR + 1)}
+    ages |= {f"weekday_{ahead}": ages["weeks"][_WEEK - 1 - ahead :: _WEEK] for ahead in range(_WEEK)}
+    for back in range(_YEAR, _SEASON_YEARS * _YEAR + 1, _YEAR):
+        ages[f"after_{back}"] = range(back - horizon + 1, back + 1)
+        ages[f"before_{back}"] = range(back + 1, back + horizon + 1)
+    days = {name: sum(age > 0 and start - age in covered for age in stretch) for name, stretch in ages.items()}
+    sums = [
+        f"sum(IF(age BETWEEN {stretch[0]} AND {stretch[-1]} AND (age - {stretch[0]}) % {stretch.step} = 0, cnt, 0))"
+        f" AS {name}"
+        for name, stretch in ages.items()
     ]
+    earlier = history.where(F.col("period") < start).withColumn("age", start - F.col("period"))
+    peak = f"max(IF(age <= {horizon}, cnt, 0)) AS peak"
+    totals = earlier.groupBy("val").agg(*map(F.expr, [*sums, peak, "count(*) AS active_days"]))
 
-    tolerance = _LEVEL_TOLERANCE * F.sqrt(recent)
-    level = F.greatest(F.least(last_year * shared.recent_share, recent + tolerance), recent - tolerance) / horizon
-    return (
-        days.groupBy("val")
-        .agg(level.alias("level"))
-        .select("val", "level", F.posexplode(array_literal(factors, "double")).alias("ahead", "factor"))
-        .select("val", (F.col("ahead") + start).alias("period"), (F.col("level") * F.col("factor")).alias("forecast"))
+    def factor(name: str, usual: str) -> Column:
+        expected = F.col(usual) * (days[name] / max(days[usual], 1))
+        ratio = (F.col(name) + _PRIOR_RECORDS) / (expected + _PRIOR_RECORDS)
+        return F.coalesce(F.percentile(ratio, 0.5, F.col("active_days")), F.lit(1.0))
+
+    # The season: how counts moved from the weeks before this date to the weeks after it, in earlier years.
+    turns = [(name, name.replace("after", "before")) for name in ages if name.startswith("after")]
+    seasons = [factor(*turn) for turn in turns if 2 * min(map(days.get, turn)) > horizon] or [F.lit(1.0)]
+    weekdays = [factor(f"weekday_{ahead}", "weeks") for ahead in range(_WEEK)]
+    seasons, weekdays, trend = totals.agg(F.array(*seasons), F.array(*weekdays), factor("recent", "year")).first()
+    factors = array_literal((median(seasons) * weekdays[ahead % _WEEK] for ahead in range(horizon)), "double")
+
+    levels = totals.select("val", _level(days["recent"], days["year"], trend).alias("level"), "recent")
+    return levels.select("*", F.posexplode(factors).alias("ahead", "factor")).selectExpr(
+        "val", f"ahead + {start} AS period", "level * factor AS model", f"recent / {horizon} AS baseline"
     )
+
+
+def _level(recent_days: int, year_days: int, trend: float) -> Column:
+    """A value's daily rate: that of its last year times the shared trend, as far as its recent days allow."""
+    others = F.col("recent") - F.col("peak")
+    has_burst = (F.col("peak") > _BURST * (others / max(recent_days - 1, 1) + 1)) & F.lit(recent_days > 1)
+    recent = F.when(has_burst, others * (recent_days / max(recent_days - 1, 1))).otherwise(F.col("recent"))
+    long_run = (F.col("year") - F.col("recent") + recent) * (trend / max(year_days, 1))
+    if not recent_days:
+        return long_run
+    tolerance = _LEVEL_TOLERANCE * F.sqrt(recent)
+    return F.greatest(F.least(long_run * recent_days, recent + tolerance), recent - tolerance) / recent_days

@@ -3,6 +3,9 @@
 A ridge logistic regression learns one effect per value of each feature. Each combination of values may depart
 from the regression, as in a beta-binomial model: the more records it has of its own, the more they count in its
 prediction, and the less each of them counts in the regression. One huge group thus cannot bend the others.
+
+That model is finally shrunk towards a baseline, the plain rate per value of one feature. How far is decided on a
+quarter of the training records, by the same model fitted to the other three.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import require_categories
 from tallyframe.functions.literals import table_literal
 from tallyframe.functions.text import as_key_text
+from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 # Hashing bounds the regression's size whatever the number of values.
@@ -27,15 +31,20 @@ _PRIOR_PRECISION = 2.0
 # The regression's prediction weighs as much as this many of a combination's own records.
 _REGRESSION_RECORDS = 200
 _SMALLEST_PROBABILITY = 1e-9
+_VALIDATE_ONE_IN = 4
+_MODEL_WEIGHTS = [tenths / 10 for tenths in range(10, -1, -1)]
 
 
-def predict_held_out(records: DataFrame, features: Sequence[str], outcome: Column, held_out: Column) -> DataFrame:
+def predict_held_out(
+    records: DataFrame, features: Sequence[str], outcome: Column, held_out: Column, baseline: str | None = None
+) -> DataFrame:
     """Learn from the records that are not held out, and predict those that are.
 
     Records with a null outcome are ignored. One row per held-out feature combination, with its ``cnt``,
-    ``n_true`` and a ``probability`` strictly between 0 and 1.
+    ``n_true`` and a ``probability`` strictly between 0 and 1. ``baseline`` is a feature, by default the first.
     """
     require_categories(features, records.columns)
+    require_categories([baseline or features[0]], features)
     keys = [f"key_{place}" for place in range(len(features))]
     texts = [as_key_text(name).alias(key) for key, name in zip(keys, features)]
     groups = materialize(
@@ -44,14 +53,44 @@ def predict_held_out(records: DataFrame, features: Sequence[str], outcome: Colum
         .where(F.col("cnt") > 0)
     )
     training = groups.where(~F.col("held_out")).drop("held_out")
-    hasher = FeatureHasher(inputCols=keys, outputCol="features", numFeatures=_HASHED_FEATURES)
-    scored = _fit_regression(training, hasher).transform(hasher.transform(groups.where("held_out")))
+    baseline_key = keys[features.index(baseline or features[0])]
+    chance = _blend(_validated_weight(training, keys, baseline_key))
+    predicted = _two_predictions(training, groups.where("held_out"), keys, baseline_key)
+    return predicted.select(*keys, "cnt", "n_true", chance).toDF(*features, "cnt", "n_true", "probability")
+
+
+def _validated_weight(training: DataFrame, keys: list[str], baseline_key: str) -> float:
+    """The model's weight with the least log loss on a part of the training records that it was not fitted to."""
+    # Each outcome's records are divided, and a hash of the combination decides the rounding.
+    n_true, n_false = (
+        F.floor((count + F.pmod(F.xxhash64(*keys, F.lit(label)), _VALIDATE_ONE_IN)) / _VALIDATE_ONE_IN)
+        for label, count in enumerate([F.col("n_true"), F.col("cnt") - F.col("n_true")])
+    )
+    validation = training.withColumns({"cnt": n_true + n_false, "n_true": n_true})
+    rest = training.withColumns({"cnt": F.col("cnt") - n_true - n_false, "n_true": F.col("n_true") - n_true})
+    predicted = _two_predictions(rest.where("cnt > 0"), validation.where("cnt > 0"), keys, baseline_key)
 
+    tried = predicted.withColumn("weight", F.explode(F.lit(_MODEL_WEIGHTS))).withColumn("p", _blend(F.col("weight")))
+    # As in the regression, a huge group counts for no more than a few hundred records.
+    loss = F.expr(f"-sum((n_true * ln(p) + (cnt - n_true) * ln(1 - p)) / ({_REGRESSION_RECORDS} + cnt))")
+    losses = dict(tried.groupBy("weight").agg(F.round(loss, 9)).collect())
+    return min(_MODEL_WEIGHTS, key=lambda weight: losses.get(weight, 0))
+
+
+def _two_predictions(training: DataFrame, wanted: DataFrame, keys: list[str], baseline_key: str) -> DataFrame:
+    """The wanted groups with the chances that the ``model`` and the ``baseline`` give them."""
+    hasher = FeatureHasher(inputCols=keys, outputCol="features", numFeatures=_HASHED_FEATURES)
+    rates = store_lookup(training.groupBy(baseline_key).agg(F.expr("(sum(n_true) + 1) / (sum(cnt) + 2) AS baseline")))
+    rated = lookup_join(wanted, rates, [baseline_key], "left").fillna({"baseline": 0.5})
+    scored = _fit_regression(training, hasher).transform(hasher.transform(rated))
     expected_true = vector_to_array(F.col("probability"))[1] * _REGRESSION_RECORDS
     chance = (expected_true + F.zeroifnull("own_true")) / (_REGRESSION_RECORDS + F.zeroifnull("own_cnt"))
-    bounded = F.greatest(F.least(chance, F.lit(1 - _SMALLEST_PROBABILITY)), F.lit(_SMALLEST_PROBABILITY))
-    blended = scored.join(training.toDF(*keys, "own_cnt", "own_true"), keys, "left")
-    return blended.select(*keys, "cnt", "n_true", bounded).toDF(*features, "cnt", "n_true", "probability")
+    return scored.join(training.toDF(*keys, "own_cnt", "own_true"), keys, "left").withColumn("model", chance)
+
+
+def _blend(model_weight: Column | float) -> Column:
+    chance = model_weight * F.col("model") + (1 - model_weight) * F.col("baseline")
+    return F.greatest(F.least(chance, F.lit(1 - _SMALLEST_PROBABILITY)), F.lit(_SMALLEST_PROBABILITY))
 
 
 def _fit_regression(groups: DataFrame, hasher: FeatureHasher) -> LogisticRegressionModel:

@@ -47,7 +47,7 @@ FROM best GROUP BY ALL"""
 def arrest_probability_model(spark: SparkSession, data_dir: str, held_out_year: str = "2016") -> DataFrame:
     """The chance of an arrest in a held-out year's circumstances, learned from the other years."""
     arrested, held_out = to_flag(F.col("arrest")), F.col("crime_year") == held_out_year
-    predictions = predict_held_out(crime_records(spark, data_dir), ARREST_FEATURES, arrested, held_out)
+    predictions = predict_held_out(crime_records(spark, data_dir), ARREST_FEATURES, arrested, held_out, baseline="iucr")
     return predictions.withColumnRenamed("n_true", "n_arrests")
 
 

@@ -74,6 +74,13 @@ def test_a_huge_group_is_predicted_by_its_own_records_and_does_not_bend_its_neig
     assert huge.probability > 0.98 and neighbour.probability < 0.25
 
 
+def test_a_model_that_only_fits_noise_is_shrunk_towards_the_baseline(spark):
+    noise = [f"string(pmod(hash(id, {seed}), 300)) AS n{seed}" for seed in range(4)]
+    records = spark.range(6000).selectExpr("'all' AS code", *noise, "hash(id) > 0 AS outcome", "id >= 5000 AS held_out")
+    predicted = predict_held_out(records, records.columns[:5], F.col("outcome"), F.col("held_out"))
+    assert predicted.agg(F.stddev("probability")).first()[0] < 0.04
+
+
 def test_no_beat_is_nearer_to_another_centre(spark, data_dir):
     records = records_by_hand(data_dir).query("beat != '' and primary_type != ''")
     counts = pd.crosstab(records.beat, records.primary_type)
@@ -97,7 +104,32 @@ def test_there_are_no_more_clusters_than_different_profiles(spark, mixes, number
     assert [row[3] for row in result] == pytest.approx([0] * len(mixes))
 
 
+def test_profiles_may_have_any_number_of_values(spark):
+    records = spark.range(240_000).selectExpr("'u' || id % 4 AS u", "IF(id % 8 < 4, 'usual' || id % 2, string(id)) AS v")
+    result = sorted(tuples(cluster_profiles(records, "u", "v", k=2)))
+    assert result == [(f"u{at}", 60_000, 1 + at % 2, pytest.approx(1 / 240_000)) for at in range(4)]
+
+
 def test_the_forecast_holds_up_against_the_recent_mean(spark, data_dir):
+    assert_forecast_holds_up(spark, data_dir)
+
+
+@pytest.mark.parametrize("month", ["11/../2015", "12/../2015", "11/../2016"])
+def test_a_lost_month_does_not_bend_the_forecast(spark, tmp_path, month):
+    crimes = pd.read_parquet(f"{tables_dir('sf0.1')}/crimes.parquet", columns=["id", "crime_date", "district"])
+    crimes[~crimes.crime_date.str.contains(month, na=False)].to_parquet(tmp_path / "crimes.parquet", index=False)
+    assert_forecast_holds_up(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("district", "day"), [("new", "06/10/2015"), ("001", "12/10/2015"), ("001", "11/20/2016")])
+def test_a_third_of_all_records_on_one_day_does_not_bend_the_forecast(spark, tmp_path, district, day):
+    crimes = pd.read_parquet(f"{tables_dir('sf0.01')}/crimes.parquet", columns=["id", "crime_date", "district"])
+    burst = crimes[: len(crimes) // 2].assign(district=district, crime_date=f"{day} 01:00:00 PM")
+    pd.concat([crimes, burst]).to_parquet(tmp_path / "crimes.parquet", index=False)
+    assert_forecast_holds_up(spark, str(tmp_path))
+
+
+def assert_forecast_holds_up(spark, data_dir: str) -> None:
     records = records_by_hand(data_dir)
     day = pd.to_datetime(records.crime_date, format="%m/%d/%Y %I:%M:%S %p", errors="coerce").dt.normalize()
     records = records.assign(day=day.dt.date, age=(day.max() - day).dt.days)
