@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.counts import count_groups
+from tallyframe.plans.joins import lookup_join, shuffle_tasks, store_lookup
 from tallyframe.plans.scratch import materialize
 
 # Scores within this fraction of the best one tie with it.
@@ -31,25 +32,23 @@ def predict_missing(records: DataFrame, target: str, features: Sequence[str]) ->
     known, unknown = counts.where(F.col("label") != ""), counts.where(F.col("label") == "").drop("label")
     n_values = known.agg(*(F.count_distinct(key) for key in keys)).first()
     n = F.sum("cnt").cast("double")
-    classes = known.groupBy("label").agg((n / prod(n + v for v in n_values)).alias("base"))
-    all_bases, best_base = classes.agg(F.sum("base"), F.max("base")).first()
+    classes = store_lookup(known.groupBy("label").agg((n / prod(n + v for v in n_values)).alias("base")))
+    all_bases, best_base = classes.table.agg(F.sum("base"), F.max("base")).first()
 
     items = [F.struct(F.lit(key).alias("feature"), F.col(key).alias("val")) for key in keys]
     any_item = F.struct(F.lit(_NO_FEATURE).alias("feature"), F.lit("").alias("val"))
     seen = known.select(F.inline(F.array(*items)), "label", "cnt").groupBy("feature", "val", "label")
     is_favourite = F.col("base") >= F.lit(best_base) * (1 - _TIE)
-    favourites = classes.where(is_favourite).select(F.inline(F.array(any_item)), "label", F.lit(0))
-    evidence = seen.agg(F.sum("cnt").alias("m")).union(favourites)
-
+    favourites = classes.table.where(is_favourite).select(F.inline(F.array(any_item)), "label", F.lit(0))
+    evidence = store_lookup(seen.agg(F.sum("cnt").alias("m")).union(favourites))
+
+    # Nearly every combination shares a common value with nearly every class. Dealing the combinations over all
+    # tasks first spreads those pairs, whether the evidence is broadcast or its hot keys are salted.
+    dealt = unknown.repartition(shuffle_tasks(unknown), *keys).select("*", F.inline(F.array(any_item, *items)))
+    paired = lookup_join(dealt, evidence, ["feature", "val"]).groupBy(*keys, "cnt", "label")
+    boosted = lookup_join(paired.agg(F.product(F.col("m") + 1).alias("boost")), classes, ["label"])
     score = F.col("base") * F.col("boost")
-    scored = (
-        unknown.select("*", F.inline(F.array(any_item, *items)))
-        .join(evidence, ["feature", "val"])
-        .groupBy(*keys, "cnt", "label")
-        .agg(F.product(F.col("m") + 1).alias("boost"))
-        .join(classes, "label")
-        .withColumn("best", F.max(score).over(Window.partitionBy(*keys)))
-    )
+    scored = boosted.withColumn("best", F.max(score).over(Window.partitionBy(*keys)))
     winner = F.min(F.when(score >= F.col("best") * (1 - _TIE), F.struct("label", score.alias("score"))))
     all_scores = F.lit(all_bases) + F.sum(score - F.col("base"))
     predictions = scored.groupBy(*keys, "cnt").agg(winner["label"], winner["score"] / all_scores)

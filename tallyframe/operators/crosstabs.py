@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import NAME_SEPARATOR, require_categories
 from tallyframe.functions.text import as_key_text
 from tallyframe.operators.counts import count_groups
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import lookup_join, shuffle_tasks, store_lookup
 from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize
 
@@ -72,7 +72,7 @@ def outcome_rates(records: DataFrame, group: str, subgroup: str, outcome: Column
         )
     )
     groups = cells.groupBy("group").agg(F.try_divide(F.sum("n_true"), F.sum("n_known")).alias("group_rate"))
-    rates = lookup_join(cells.withColumn("rate", F.try_divide("n_true", "n_known")), groups, ["group"])
+    rates = lookup_join(cells.withColumn("rate", F.try_divide("n_true", "n_known")), store_lookup(groups), ["group"])
     return rates.toDF(group, subgroup, *rates.columns[2:])
 
 
@@ -80,23 +80,20 @@ def fit_three_way(records: DataFrame, categories: Sequence[str], passes: int = 1
     """True three-way counts (``cnt``) beside those that the two-way counts alone explain (``fitted``).
 
     Covers each triple whose three pairs are all observed. The fit is iterative proportional fitting
-    (Deming and Stephan, 1940): a pass rescales the table to each of the three pair counts in turn.
+    (Deming and Stephan, 1940): a pass rescales the table to each of the three pair counts in turn. Rows are always
+    dealt out by a pair of values, never by one, of which there may be only a few.
     """
     axes = dict(zip("abc", categories, strict=True))
     pairs = ["".join(pair) for pair in combinations(axes, 2)]
     observed = materialize(count_groups(records, **axes))
     ab, ac, bc = (observed.groupBy(*pair).agg(F.sum("cnt").alias(pair)) for pair in pairs)
-    possible = ab.join(ac, "a").join(bc, ["b", "c"]).join(observed, list(axes), "left")
+    widened = lookup_join(ab.repartition(shuffle_tasks(ab), "a", "b"), store_lookup(ac), ["a"])
+    possible = widened.join(bc, ["b", "c"]).join(observed, list(axes), "left")
 
-    table, steps = possible.withColumn("fitted", F.lit(1.0)), pairs * passes
-    tasks = records.sparkSession.sparkContext.defaultParallelism
-    for done, pair in enumerate(steps):
+    table = possible.withColumn("fitted", F.lit(1.0))
+    for done, pair in enumerate(pairs * passes):
         if done % _STEPS_PER_PLAN == 0:
             table = materialize(table)
-        if done % 2 == 0:
-            # Two steps in a row share an axis, so one shuffle serves both. A slice along an axis is no
-            # larger than the two-way table of the other two.
-            table = table.repartition(tasks, *set(pair) & set(pairs[(done + 1) % len(pairs)]))
         current = F.sum("fitted").over(Window.partitionBy(*pair))
         table = table.withColumn("fitted", F.col("fitted") * F.col(pair) / current)
     return table.select(*axes, F.coalesce("cnt", F.lit(0)), "fitted").toDF(*categories, "cnt", "fitted")

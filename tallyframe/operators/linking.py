@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.records import pick_texts
 from tallyframe.plans.components import connected_components
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 # A cell's number is x * stride + y, so numbers sort like (x, y) and neighbours differ by fixed steps.
@@ -47,8 +47,8 @@ def linked_incidents(records: DataFrame, id_column: str, case_column: str) -> Da
     incidents = tied.groupBy("component").agg(
         F.min("id").alias("smallest"), F.sum("ids").alias("ids"), F.sum("rows").alias("rows")
     )
-    incident_of_case = materialize(lookup_join(tied.select("node", "component"), incidents, ["component"]))
-    return lookup_join(ids, incident_of_case.drop("component"), ["node"], "left").select(
+    incident_of_case = lookup_join(tied.select("node", "component"), store_lookup(incidents), ["component"])
+    return lookup_join(ids, store_lookup(incident_of_case.drop("component")), ["node"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("smallest", "id").alias("incident_id"),
         F.coalesce("ids", F.lit(1)).alias("n_ids"),
@@ -78,7 +78,7 @@ def hot_spot_regions(records: DataFrame, x: Column, y: Column, cell_size: int =
     regions = members.groupBy("component").agg(
         F.min("node").alias("first"), F.count("*").alias("region_cells"), F.sum("cnt").alias("region_cnt")
     )
-    return lookup_join(members, materialize(regions), ["component"]).select(
+    return lookup_join(members, store_lookup(regions), ["component"]).select(
         *_coordinates("node", "cell"), "cnt", *_coordinates("first", "region"), "region_cells", "region_cnt"
     )
 

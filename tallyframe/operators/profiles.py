@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import require_categories
 from tallyframe.functions.text import as_key_text
 from tallyframe.operators.counts import SET_COLUMNS, count_sets, count_values
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 # Wide enough for the product of two counts.
@@ -94,7 +94,7 @@ def category_drift(records: DataFrame, categories: Sequence[str], period: Column
     compared = by_value.agg(F.sum(now).alias("now"), F.sum(before).alias("before"))
     distance = F.sum(F.abs(now / F.col("total") - before / F.col("total_before"))) / 2
     return (
-        lookup_join(compared, totals, ["category", "period"])
+        lookup_join(compared, store_lookup(totals), ["category", "period"])
         .groupBy("category", "period")
         .agg(
             F.count_if(before == 0).alias("n_new"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.categories import require_categories
 from tallyframe.functions.text import as_key_text, fold_spelling, quote_name
 from tallyframe.operators.counts import count_values
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 
@@ -67,4 +67,4 @@ def _beside_commonest(counts: DataFrame, group: list[str]) -> DataFrame:
         F.max("cnt").alias("usual_cnt"),
         F.sum("cnt").alias("group_cnt"),
     )
-    return lookup_join(counts, groups.where(F.col("group_cnt") > F.col("usual_cnt")), group)
+    return lookup_join(counts, store_lookup(groups.where(F.col("group_cnt") > F.col("usual_cnt"))), group)

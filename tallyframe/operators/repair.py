@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.csv import has_odd_quotes, split_fields
 from tallyframe.functions.text import PADDING, PADDING_PATTERN, trim_each
 from tallyframe.operators.parsing import BROKEN_STATUSES, classify_lines, fields_to_columns
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import Lookup, lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 # Evidence is the share of sound lines that have the piece in a role, plus a fraction of those that have its shape.
@@ -99,31 +99,34 @@ def _rejoin(unrepaired: DataFrame, width: int) -> DataFrame:
     return records.where(F.size("fields") == width).select("file_name", both.alias("line_no", "half", "joint_fields"))
 
 
-def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """A stored table of each wanted ``piece`` and its ``evidence``, an array with one entry per role."""
-    values = sound.select(F.posexplode("fields").alias("column", "field")).groupBy("column", "field").count()
-    pieces = values.select("column", "count", F.posexplode(F.split("field", ",")).alias("place", "piece"))
-    role = 2 * F.col("column") + F.least("place", F.lit(1))
-    seen = materialize(pieces.select(_bare(F.col("piece")).alias("piece"), role.alias("role"), "count"))
+def _gather_evidence(sound: DataFrame, wanted: DataFrame, width: int) -> Lookup:
+    """Each wanted ``piece`` and its ``evidence``, an array with one entry per role."""
+    wanted_pieces = store_lookup(wanted.withColumn("is_wanted", F.lit(True)))
+    fields = sound.select(F.posexplode("fields").alias("column", "field"))
+    pieces = fields.select("column", F.posexplode(F.split("field", ",")).alias("place", "piece"))
+    role, shape = 2 * F.col("column") + F.least("place", F.lit(1)), _shape(F.col("piece")).alias("shape")
+    pieces = pieces.select(_bare(F.col("piece")).alias("piece"), role.alias("role"))
+    # Other pieces count by their shape alone, so ids and dates merge into a few rows before any shuffle.
+    name, other_shape = F.when(F.col("is_wanted"), F.col("piece")), F.when(F.isnull("is_wanted"), shape)
+    marked = lookup_join(pieces, wanted_pieces, ["piece"], "left")
+    seen = materialize(marked.groupBy(name.alias("piece"), other_shape.alias("shape"), "role").count())
     n_sound = seen.where(F.col("role") == 0).agg(F.sum("count")).first()[0] or 1
 
     def sightings_per_role(rows: DataFrame, key: str, name: str) -> DataFrame:
         totals = rows.groupBy(key, "role").agg(F.sum("count").alias("count"))
         return totals.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("role", "count"))).alias(name))
 
-    shape = _shape(F.col("piece"))
-    known = (
-        wanted.join(sightings_per_role(seen.join(wanted, "piece", "left_semi"), "piece", "as_is"), "piece", "left")
-        .withColumn("shape", shape)
-        .join(sightings_per_role(seen.withColumn("shape", shape), "shape", "in_shape"), "shape", "left")
-    )
+    as_is = sightings_per_role(seen.where(F.col("piece").isNotNull()), "piece", "as_is")
+    in_shape = sightings_per_role(seen.withColumn("shape", F.coalesce("shape", shape)), "shape", "in_shape")
+    known = lookup_join(wanted_pieces.table.select("piece", shape), store_lookup(in_shape), ["shape"], "left")
+    known = known.join(as_is, "piece", "left")
 
     def evidence_for(role: Column) -> Column:
         as_is, in_shape = (F.coalesce(F.try_element_at(name, role), F.lit(0)) for name in ("as_is", "in_shape"))
         return (as_is + in_shape * _SHAPE_WEIGHT) / n_sound
 
     roles = F.sequence(F.lit(0), F.lit(2 * width - 1))
-    return materialize(known.select("piece", F.transform(roles, evidence_for).alias("evidence")))
+    return store_lookup(known.select("piece", F.transform(roles, evidence_for).alias("evidence")))
 
 
 def _likeliest_reading(pieces: Column, width: int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe import InvalidCategory, count_by
+from tallyframe.functions.values import to_flag, to_whole_number
 from tallyframe.operators import crosstabs, itemsets, linking, profiles, quality, rankings, trends
 from tallyframe.operators.changes import latest_versions
 from tests.support import assert_same_rows, frame, tuples
@@ -137,3 +139,56 @@ def test_a_version_without_a_time_loses_and_ties_go_to_the_greatest_row(spark):
 def test_an_unknown_category_is_rejected(records, analyse):
     with pytest.raises(InvalidCategory):
         analyse(records)
+
+
+def test_profiles_of_categories(spark):
+    records = frame(spark, [("bb", "x"), ("bb", "x"), ("é", "x"), (None, "x")], "varied string, constant string")
+    assert_same_rows(
+        profiles.profile_categories(records),
+        [("varied", 4, 1, 3, 2, "bb", 2, 2, 1.5), ("constant", 4, 0, 1, 0, "x", 4, 1, 0.0)],
+    )
+
+
+def test_weeks_run_from_monday_midnight_to_sunday_night(spark):
+    times = ["2016-01-04 00:00:00", "2016-01-11 00:59:59", "2016-01-10 23:59:59", "2016-03-13 02:30:00", None]
+    records = frame(spark, [("A", time) for time in times], "kind string, time string")
+    counts = trends.weekday_hour_counts(records, "kind", F.col("time").cast("timestamp_ntz"))
+    assert_same_rows(counts, [("A", 1, 0, 2, 0.5), ("A", 7, 23, 1, 0.25), ("A", 7, 2, 1, 0.25)])
+
+
+def test_bad_columns_name_only_filled_values_that_do_not_convert(spark):
+    records = frame(spark, [("7", "TRUE"), ("", ""), ("12.0", "Y"), ("8", "N")], "ward string, arrest string")
+    typed = quality.convert_types(records, {"arrest": to_flag, "ward": to_whole_number})
+    assert_same_rows(typed, [(7, True, []), (None, None, []), (None, None, ["ward", "arrest"]), (8, None, ["arrest"])])
+
+
+def smallest_of_group(links: list[tuple]) -> dict:
+    """A union-find that maps each node to the smallest one it is connected with."""
+    parent = {node: node for link in links for node in link}
+
+    def root(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+def test_incidents_follow_chains_of_a_thousand_cases(spark):
+    ids, cases = (list(map(str, random.Random(seed).sample(range(2000), 2000))) for seed in (1, 2))
+    links = [at for at in range(1999) if at != 1200]
+    rows = [*zip(ids, cases), *((ids[at], cases[at + 1]) for at in links)]
+    incidents = linking.linked_incidents(frame(spark, rows, "id string, c string"), "id", "c")
+    expected = smallest_of_group([(ids[at], ids[at + 1]) for at in links])
+    assert_same_rows(incidents.select("id", "incident_id"), expected.items())
+
+
+def test_a_region_follows_a_long_winding_street(spark):
+    cells = [(x, y) for x in range(1, 41) for y in range(1, 41) if y % 2 or (y != 30 and x == (1 if y % 4 else 40))]
+    touching = [(a, b) for a in cells for b in cells if abs(a[0] - b[0]) <= 1 and abs(a[1] - b[1]) <= 1]
+    regions = linking.hot_spot_regions(frame(spark, cells, "x int, y int"), F.col("x"), F.col("y"), 1, factor=1)
+    expected = [(*cell, *first) for cell, first in smallest_of_group(touching).items()]
+    assert_same_rows(regions.select("cell_x", "cell_y", "region_x", "region_y"), expected)
