@@ -7,10 +7,15 @@ many rows is thinned out inside each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.categories import CategorySet
 from tallyframe.functions.text import as_key_text, quote_name
+from tallyframe.operators.counts import VALUE_COLUMNS
+from tallyframe.operators.records import by_place, pick_categories, places_of
 from tallyframe.plans.joins import lookup_join
 
 ID = "id"
@@ -28,14 +33,22 @@ def latest_versions(records: DataFrame, written_at: Column, id_column: str = ID)
 
     A null ``written_at`` ranks before every time. Among tied rows the greatest wins, column by column.
     """
-    columns = [quote_name(column) for column in records.columns]
-    versions = records.where(as_key_text(id_column) != "").groupBy(*columns).agg(F.count("*").alias("_copies"))
-    newest = versions.groupBy(quote_name(id_column)).agg(
-        F.max(F.struct(written_at.alias("_written_at"), *columns)).alias("_newest"),
-        F.sum("_copies").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-    )
-    return newest.select("_newest.*", "n_rows", "n_versions").drop("_written_at")
+    key = places_of(records)[id_column]
+    rows = by_place(records.select("*", written_at)).where(as_key_text(key) != "")
+    *columns, time = rows.columns
+    newest = rows.groupBy(key).agg(F.max(F.struct(time, *columns)).alias("newest"), F.count("*").alias("n_rows"))
+    # The rows are shuffled once. To tell them apart, their digests are enough.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(column).cast("string") for column in columns))), 256))
+    versions = rows.withColumn("digest", digest).groupBy(key).agg(F.count_distinct("digest").alias("n_versions"))
+    both = newest.join(versions, key).select(*(f"newest.{column}" for column in columns), "n_rows", "n_versions")
+    return both.toDF(*records.columns, "n_rows", "n_versions")
+
+
+def keyed_by(rows: DataFrame, keys: CategorySet, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, then the categories as ``val_a`` and ``val_b``, in the text they are counted under."""
+    values = VALUE_COLUMNS[: len(keys.names)]
+    picked = pick_categories(rows, [*kept, *keys], [*kept, *values])
+    return picked.withColumns({value: as_key_text(value) for value in values})
 
 
 def is_usable() -> Column:

@@ -13,9 +13,9 @@ from tallyframe.functions.csv import repeats_header, split_fields
 from tallyframe.functions.literals import array_literal
 from tallyframe.functions.text import is_blank, trim_each, trim_padding
 from tallyframe.operators.counts import VALUE_COLUMNS
-from tallyframe.operators.multiline import join_multiline_records
+from tallyframe.operators.multiline import single_and_joined_records
 from tallyframe.operators.parsing import with_fields
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import Lookup, lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
 
@@ -27,8 +27,15 @@ class LayoutCounts(NamedTuple):
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each ``file_name`` with the trimmed ``names`` on its first line."""
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"))
+    """Each ``file_name`` with the trimmed ``names`` on its first line, whatever number that has.
+
+    The first numbers are found without reading any text. The largest of them then bounds the scan for the lines.
+    """
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    earliest, latest = starts.agg(F.min("line_no"), F.max("line_no")).first()
+    first_lines = lines.where(F.col("line_no") <= F.lit(latest))
+    if earliest != latest:
+        first_lines = first_lines.join(starts, ["file_name", "line_no"], "left_semi")
     return first_lines.select("file_name", trim_each(split_fields(F.col("line"))).alias("names"))
 
 
@@ -57,7 +64,7 @@ def lines_as_maps(lines: DataFrame) -> DataFrame:
 
     Names and fields are paired as far as both reach. Of a repeated name the last paired field wins.
     """
-    records = _record_lines(lines, materialize(file_headers(lines)))
+    records = _record_lines(lines, store_lookup(file_headers(lines)))
     split = with_fields(records).withColumn("fields", trim_each(F.col("fields")))
     reach = F.least(F.size("names"), F.size("fields"))
     paired = split.withColumns({name: F.slice(name, 1, reach) for name in ("names", "fields")})
@@ -75,8 +82,9 @@ def count_across_layouts(lines: DataFrame, categories: Request) -> LayoutCounts:
     """
     keys = CategorySet.of(categories)
     values = VALUE_COLUMNS[: len(keys.names)]
-    whole = join_multiline_records(lines).select("file_name", "first_line_no", "record_text")
-    records = materialize(whole.toDF("file_name", "line_no", "line"))
+    single, joined = single_and_joined_records(lines)
+    whole = single.union(materialize(joined.toDF(*single.columns)))
+    records = whole.selectExpr("file_name", "first_line_no AS line_no", "record_text AS line")
     layouts = materialize(
         file_headers(records).select(
             "file_name",
@@ -96,7 +104,7 @@ def count_across_layouts(lines: DataFrame, categories: Request) -> LayoutCounts:
     )
 
 
-def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _record_lines(lines: DataFrame, headers: Lookup | DataFrame) -> DataFrame:
     """The lines that are neither blank nor headers, each beside its file's row of ``headers``."""
     line = F.col("line")
     beside = lookup_join(lines.where(~is_blank(line)), headers, ["file_name"])

@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.categories import CategorySet, Request
-from tallyframe.functions.text import as_key_text
 from tallyframe.operators.changes import (
     CHANGE_COLUMNS,
     ID,
     UPSERT,
     apply_changes,
     is_usable,
+    keyed_by,
     newer_changes,
     winning_changes,
 )
 from tallyframe.operators.counts import TALLY_SCHEMA, VALUE_COLUMNS, as_tally
-from tallyframe.operators.records import pick_categories
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 from tallyframe.sources.versions import VersionedFolder
@@ -89,18 +88,16 @@ def refresh_counts(
     """
     keys = CategorySet.of(categories, feed.columns)
     values = VALUE_COLUMNS[: len(keys.names)]
+    if counts_table(keys) in store.folder.latest().notes:
+        raise ValueError(f"a stream keeps the counts by {list(keys)} current; send the changes through it")
     if counted_records is not None:
         store.ensure(counted_records, [keys])
     folder, base = store.folder, store.folder.latest()
 
-    def keyed(frame: DataFrame, kept: Sequence[str]) -> DataFrame:
-        picked = pick_categories(frame, [*kept, *keys], [*kept, *values])
-        return picked.withColumns({value: as_key_text(value) for value in values})
-
     before = after = folder.scan(base.folders(counts_table(keys)), TALLY_SCHEMA)
-    log = _extend_log(folder, base.folders(changes_table(keys)), keyed(feed, [ID, *CHANGE_COLUMNS]))
+    log = _extend_log(folder, base.folders(changes_table(keys)), keyed_by(feed, keys, [ID, *CHANGE_COLUMNS]))
     if log.has_news:
-        originals = None if counted_records is None else keyed(counted_records, [ID])
+        originals = None if counted_records is None else keyed_by(counted_records, keys, [ID])
         moved = before.select(*values, "cnt").unionByName(_movements(log.fresh, originals, values))
         counts = moved.groupBy(*values).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") > 0)
         written = [folder.stage(as_tally(counts, keys))]

@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from tallyframe.operators.layouts import audit_headers, count_across_layouts, lines_as_maps
+from tallyframe.operators.layouts import audit_headers, count_across_layouts, lines_as_maps, list_file_categories
 from tallyframe.operators.multiline import join_multiline_records
-from tests.support import assert_same_rows, lines_frame, tuples
+from tests.support import assert_same_rows, frame, lines_frame, tuples
 
 
 def records_by_hand(name: str, lines: list[str]) -> list[tuple]:
@@ -32,6 +32,12 @@ def test_records_are_the_same_wherever_the_chunks_end(spark, chunk_lines):
     assert_same_rows(join_multiline_records(lines_frame(spark, **files).repartition(5), chunk_lines), expected)
 
 
+def test_a_file_may_start_after_line_one(spark):
+    rows = [("late", 9, "1,2"), ("late", 7, ' B ,"x,y",'), ("usual", 1, "A"), ("usual", 7, "record")]
+    listed = list_file_categories(frame(spark, rows, "file_name string, line_no bigint, line string"))
+    assert_same_rows(listed, [("late", 1, "B"), ("late", 2, '"x,y"'), ("late", 3, ""), ("usual", 1, "A")])
+
+
 def test_a_repeated_name_takes_its_last_paired_field(spark):
     lines = lines_frame(spark, f=["A,B,A,b,", "1,2,3,4,5,6", "1,2", " A ,x", ""])
     assert {no: found for _, no, found in tuples(lines_as_maps(lines))} == {
