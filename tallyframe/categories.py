@@ -10,6 +10,7 @@ INVALID_CATEGORY = "Invalid category"
 CATEGORIES_PREFIX = "Aspects of Crimes! "
 CALCULATED_PREFIX = "Performed counts for "
 RECEIPT_FORMAT = "%d records written for %s!"
+NOTHING_SAVED = "Nothing was saved: no database is configured"
 NAME_SEPARATOR = " "
 TITLE_SEPARATOR = " x "
 LABEL_SEPARATOR = ", "
@@ -69,6 +70,13 @@ class CategorySet:
         first, *others = self.names
         return [first, *(f"{name}_2" if name == first else name for name in others)]
 
+    def free_name(self, wanted: str) -> str:
+        """The name for a column beside the keys: as wanted, or with ``_2`` if a key has that name in any case."""
+        taken = {column.lower() for column in self.columns}
+        while wanted.lower() in taken:
+            wanted += "_2"
+        return wanted
+
 
 def distinct_sets(requests: Iterable[Request], available: Collection[str] | None = None) -> list[CategorySet]:
     """The different sets among ``requests``, in order of first appearance."""

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.categories import CategorySet, Request
+from tallyframe.functions.literals import table_literal
 from tallyframe.operators.counts import labeled_counts
 from tallyframe.operators.reports import report_line
-from tallyframe.plans.ordering import with_position
 from tallyframe.sources.csv_files import CsvDataset
 from tallyframe.sources.versions import VersionedFolder
 
 REPORT_TABLE = "report"
 
+# A file is read back as one value, which numbers its lines without a sort.
+_LINES_PER_FILE = 100_000
+
 
 def write_csv_report(spark: SparkSession, source: str, categories: Request, output: str) -> str:
     """Count a CSV file or folder by one or two categories and write one ``<label>: <count>`` line per group.
@@ -24,25 +30,34 @@ def write_csv_report(spark: SparkSession, source: str, categories: Request, outp
     """
     dataset = CsvDataset.from_path(spark, source)
     keys = CategorySet.of(categories, dataset.header)
-    lines = labeled_counts(dataset.records(keys), keys).select(report_line())
-
     folder = VersionedFolder(spark, output)
-    base, report = folder.latest(), folder.new_folder()
-    lines.write.mode("append").text(report)
+    base, report = folder.latest(), stage_report(folder, labeled_counts(dataset.records(keys), keys))
     folder.publish(base, {REPORT_TABLE: [report]})
     return report
 
 
+def stage_report(folder: VersionedFolder, ordered: DataFrame) -> str:
+    """Write sorted rows of ``label`` and ``cnt`` as text files to a new, unpublished data folder."""
+    report = folder.new_folder()
+    ordered.select(report_line()).write.mode("append").option("maxRecordsPerFile", _LINES_PER_FILE).text(report)
+    return report
+
+
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The current report in ``output``, as ``pos`` (from 1) and ``line``."""
     folders = VersionedFolder(spark, output).latest().folders(REPORT_TABLE)
     if not folders:
         raise FileNotFoundError(f"no report has been written to {output}")
-    lines = spark.read.text(folders).select(
-        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("part"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    files = spark.read.text(folders, wholetext=True).selectExpr(
+        "_metadata.file_name AS file", r"array_remove(split(value, '\n'), '') AS lines"
     )
-    return with_position(lines, ["part", "file", "split", "serial"]).select("pos", "line")
+    sizes = sorted(files.select("file", F.size("lines")).collect(), key=lambda row: _place_of(row.file))
+    firsts = accumulate((size for _, size in sizes), initial=1)
+    starts = [{"file": file, "first": first} for (file, _), first in zip(sizes, firsts)]
+    placed = files.join(F.broadcast(table_literal(spark, starts, "file string, first bigint")), "file")
+    return placed.selectExpr("first", "posexplode(lines) AS (place, line)").selectExpr("first + place AS pos", "line")
+
+
+def _place_of(file: str) -> tuple[int, ...]:
+    """The numbers of the task that wrote a file, and of the file within that task."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\.txt.*", file).groups()))

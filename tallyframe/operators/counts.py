@@ -34,10 +34,11 @@ _SETS_PER_CATEGORY_TO_MERGE = 2
 def count_by(records: DataFrame, categories: Request, count_column: str = "cnt") -> DataFrame:
     """Records per observed value, or pair of values: the key columns in name order, then the count.
 
-    Columns of any type are counted as text, with null as ``""``.
+    Columns of any type are counted as text, with null as ``""``. If a category is named like the count column,
+    the count gets ``_2`` added to its name.
     """
     keys = CategorySet.of(categories, records.columns)
-    return count_groups(records, **dict(zip(VALUE_COLUMNS, keys))).toDF(*keys.columns, count_column)
+    return count_groups(records, **dict(zip(VALUE_COLUMNS, keys))).toDF(*keys.columns, keys.free_name(count_column))
 
 
 def count_groups(records: DataFrame, /, **categories: str) -> DataFrame:
@@ -121,18 +122,18 @@ def labeled_counts(records: DataFrame, categories: Request) -> DataFrame:
     return sort_counts(count_sets(records, [categories]).select(label_of(), "cnt"))
 
 
-def sort_counts(counts: DataFrame, count_column: str = "cnt") -> DataFrame:
-    """All groups by count descending; ties go by the other columns, in code point order."""
+def sort_counts(counts: DataFrame, count_column: str | None = None) -> DataFrame:
+    """All groups by their count, by default the last column, descending; ties go by the others, by code point."""
     return by_place(counts).orderBy(*_largest_first(counts, count_column)).toDF(*counts.columns)
 
 
-def rank_counts(counts: DataFrame, count_column: str = "cnt") -> DataFrame:
+def rank_counts(counts: DataFrame, count_column: str | None = None) -> DataFrame:
     """All groups with a leading ``pos`` that numbers them in the order of :func:`sort_counts`."""
     placed = by_place(counts)
     ranked = with_position(placed, _largest_first(counts, count_column))
     return ranked.select("pos", *placed.columns).toDF("pos", *counts.columns)
 
 
-def _largest_first(counts: DataFrame, count_column: str) -> list[Column | str]:
-    count = places_of(counts)[count_column]
+def _largest_first(counts: DataFrame, count_column: str | None) -> list[Column | str]:
+    count = places_of(counts)[counts.columns[-1] if count_column is None else count_column]
     return [F.desc(count), *(place for place in by_place(counts).columns if place != count)]

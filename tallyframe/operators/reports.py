@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.categories import COUNT_SEPARATOR, TITLE_SEPARATOR
-from tallyframe.operators.counts import SET_COLUMNS, label_of, set_name
-from tallyframe.plans.ordering import with_position
+from tallyframe.operators.counts import SET_COLUMNS, label_of, names_of_set, set_name
+from tallyframe.plans.ordering import number_by_serial, with_serial
+from tallyframe.plans.scratch import materialize
 
 
 def report_line() -> Column:
@@ -15,21 +16,27 @@ def report_line() -> Column:
     return F.concat_ws(COUNT_SEPARATOR, "label", F.col("cnt").cast("string")).alias("line")
 
 
+def in_report_order(counts: DataFrame, *set_columns: str) -> DataFrame:
+    """Counts sorted by set and then as in a report, with a ``serial`` that remembers that order when they are stored.
+
+    All sets are sorted together, so one with as many groups as there are records is spread like any other.
+    """
+    return with_serial(counts, [*set_columns, F.desc("cnt"), label_of()])
+
+
 def titled_reports(tally: DataFrame) -> DataFrame:
     """One report per set in the tally, as ``categories``, ``pos`` and ``line``.
 
-    Line 1 is the title, and the groups follow from the largest down. All sets are sorted together, so one
-    with as many groups as there are records is spread over the cluster like any other.
+    Line 1 is the title, and the groups follow from the largest down.
     """
-    groups = tally.select(F.struct(*SET_COLUMNS).alias("set"), label_of(), "cnt")
-    ranked = with_position(groups, ["set.category_a", "set.category_b", F.desc("cnt"), "label"])
-    # One row per set, and a table's columns allow only so many sets.
-    starts = F.broadcast(ranked.groupBy("set").agg(F.min("pos").alias("start")))
-    placed = ranked.join(starts, "set").select(
-        "set.*", (F.col("pos") - F.col("start") + 2).alias("pos"), report_line()
-    )
+    return ordered_reports(materialize(in_report_order(tally, *SET_COLUMNS))).drop("names")
+
+
+def ordered_reports(stored: DataFrame) -> DataFrame:
+    """The reports, and each set's ``names``, of a tally that was stored :func:`in_report_order`; without a sort."""
+    placed = number_by_serial(stored, F.to_json(names_of_set())).withColumn("label", label_of())
+    placed = placed.select(*SET_COLUMNS, (F.col("pos") + 1).alias("pos"), report_line())
     title = F.struct(F.lit(1).cast("bigint").alias("pos"), F.concat_ws(TITLE_SEPARATOR, *SET_COLUMNS).alias("line"))
     entry = F.struct("pos", "line")
-    return placed.select(
-        set_name(), F.inline(F.when(F.col("pos") == 2, F.array(title, entry)).otherwise(F.array(entry)))
-    )
+    lines = F.inline(F.when(F.col("pos") == 2, F.array(title, entry)).otherwise(F.array(entry)))
+    return placed.select(set_name(), lines, names_of_set().alias("names"))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.literals import array_literal
+from tallyframe.functions.literals import array_literal, table_literal
 from tallyframe.plans.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's place in its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+_PLACE_BITS = 33
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
 def with_position(
@@ -40,3 +42,24 @@ def with_position(
     for name, source in running_sums.items():
         added[name] = before_range(name) + F.sum(source).over(so_far)
     return ranged.withColumns(added).drop("_range", "_place")
+
+
+def with_serial(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows and add ``serial``, from which :func:`number_by_serial` gets positions once they are stored."""
+    return frame.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
+
+
+def number_by_serial(stored: DataFrame, group: Column) -> DataFrame:
+    """Replace ``serial`` by ``pos``, from 1 within each ``group``, a string that the rows were sorted by first.
+
+    Nothing is sorted or shuffled. One row per group and sorted range is collected and broadcast.
+    """
+    ranged = stored.withColumns({"_group": group, "_range": F.shiftright("serial", _PLACE_BITS)})
+    ranges = ranged.groupBy("_group", "_range").agg(F.min("serial"), F.count("*")).collect()
+    shifts, numbered = [], Counter()
+    for name, number, first, size in sorted(ranges):
+        shifts.append({"_group": name, "_range": number, "_shift": numbered[name] + 1 - first})
+        numbered[name] += size
+    shifts = F.broadcast(table_literal(stored.sparkSession, shifts, "_group string, _range bigint, _shift bigint"))
+    placed = ranged.join(shifts, ["_group", "_range"]).withColumn("pos", F.col("serial") + F.col("_shift"))
+    return placed.drop("serial", "_group", "_range", "_shift")

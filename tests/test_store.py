@@ -13,8 +13,9 @@ from tallyframe.jobs.batch import run_count_batch
 from tallyframe.operators.counts import count_sets, count_values, with_labels
 from tallyframe.plans.scratch import materialize
 from tallyframe.sources.versions import KEPT_VERSIONS, ConcurrentWrite
+from tallyframe.store.changes import refresh_counts
 from tallyframe.store.counts import NotStored
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 
 
 @pytest.fixture
@@ -69,6 +70,29 @@ def test_a_result_goes_stale_until_it_is_refreshed(store, records):
     assert_same_rows(store.read().select("cnt"), [(4,), (2,)])
 
 
+def test_a_refresh_that_finds_no_records_forgets_the_set(store, records):
+    store.ensure(records, ["A", "B"])
+    assert store.ensure(records.limit(0), ["A"], refresh=True) == []
+    assert store.sets() == [CategorySet.of("B")]
+    with pytest.raises(NotStored):
+        store.read(["A"])
+
+
+def test_reports_are_numbered_across_files_also_after_changes(spark, store):
+    records = spark.range(3000).selectExpr("string(id) AS id", "string(floor(sqrt(id))) AS A", "string(id % 7) AS B")
+    feed = records.limit(9).selectExpr("*", "1 AS published_at", "1 AS change_id", "'delete' AS change_kind")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.ensure(records, ["A", "B", ["A", "B"]])
+    assert len(store.read([["A", "B"]]).inputFiles()) > 4
+    refresh_counts(store, "B", feed, records)
+    expected = []
+    for keys in store.sets():
+        groups = sorted((-cnt, label) for _, label, cnt in tuples(with_labels(store.read([keys]))))
+        lines = [" x ".join(keys), *(f"{label}: {-fewer}" for fewer, label in groups)]
+        expected += [(keys.name, pos, line) for pos, line in enumerate(lines, start=1)]
+    assert_same_rows(store.reports().drop("names"), expected)
+
+
 def test_one_way_counts_come_out_of_stored_pairs(store, records):
     store.ensure(records, [["A", "B"], ["A", "A B"], ["B", "B"]])
     assert_same_rows(store.roll_up(records.columns), tuples(count_values(records, records.columns)))
