@@ -14,7 +14,8 @@ from tallyframe.sources.versions import VersionedFolder
 
 RECORDS_TABLE = "records"
 QUARANTINE_TABLE = "quarantine"
-SKIPPED_TABLE = "skipped"
+ACCOUNT_TABLE = "account"
+LINE_COLUMNS = ("file_name", "line_no", "line", "status")
 
 _LINE_SCHEMA = "file_name string, line_no bigint, line string, status string"
 
@@ -24,29 +25,29 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Sort a table of ``file_name``, ``line_no`` and ``line`` into sound records and quarantined lines.
 
-    The records' ``columns`` default to the header names. One pass without a shuffle writes every line to
-    exactly one table, and the tables replace those of an earlier load together. Read them with
-    :func:`loaded_records` and :func:`quarantined_lines`; the files also keep each record's file and line.
+    The records' table has exactly their ``columns``, by default the header names. No record is shuffled. The
+    tables replace those of an earlier load together; read them with :func:`loaded_records` and
+    :func:`quarantined_lines`.
 
-    Returns the account of what was written: ``n_lines`` and ``first_line_no`` per file and ``status``.
+    Returns the account of every line: ``n_lines`` and ``first_line_no`` per file and ``status``.
     """
-    columns, status = list(columns or header), F.col("status")
-    table = F.when(status == "ok", RECORDS_TABLE).when(status.isin(*BROKEN_STATUSES), QUARANTINE_TABLE)
-    routed = classify_lines(lines, header).select(
-        table.otherwise(SKIPPED_TABLE).alias("written_to"),
-        "file_name",
-        "line_no",
-        F.when(status != "ok", F.col("line")).alias("line"),
-        status,
-        F.when(status == "ok", trim_each(F.col("fields"))).alias("fields"),
+    columns, base = list(columns or header), folder.latest()
+    classified = classify_lines(lines, header)
+    sound = classified.where(F.col("status") == "ok").select(trim_each(F.col("fields")).alias("fields"))
+    tables = {RECORDS_TABLE: [folder.stage(fields_to_columns(sound, columns))], QUARANTINE_TABLE: [], ACCOUNT_TABLE: []}
+
+    # A broken line keeps a row of its own, and the others are only counted.
+    is_broken = F.col("status").isin(*BROKEN_STATUSES)
+    own = [F.when(is_broken, F.col("line_no")).alias("own"), F.when(is_broken, F.col("line")).alias("line")]
+    entries = classified.groupBy("file_name", "status", *own).agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("n_lines")
     )
-    base = folder.latest()
-    written = folder.stage_split(fields_to_columns(routed, columns), "written_to")
-    emptied = {name: [] for name in (RECORDS_TABLE, QUARANTINE_TABLE, SKIPPED_TABLE)}
-    folder.publish(base, emptied | {name: [part] for name, part in written.items()}, {"columns": columns})
+    table = F.when(is_broken, QUARANTINE_TABLE).otherwise(ACCOUNT_TABLE).alias("written_to")
+    written = folder.stage_split(entries.select(*LINE_COLUMNS, "n_lines", table), "written_to")
+    folder.publish(base, tables | {name: [part] for name, part in written.items()}, {"columns": columns})
 
-    accounted = folder.scan(list(written.values()), _LINE_SCHEMA).groupBy("file_name", "status")
-    return accounted.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+    accounted = folder.scan(list(written.values()), f"{_LINE_SCHEMA}, n_lines bigint").groupBy("file_name", "status")
+    return accounted.agg(F.sum("n_lines").alias("n_lines"), F.min("line_no").alias("first_line_no"))
 
 
 def loaded_records(folder: VersionedFolder) -> DataFrame:

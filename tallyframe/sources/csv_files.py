@@ -4,28 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.categories import require_categories
 from tallyframe.functions.csv import split_fields
+from tallyframe.functions.literals import array_literal
 from tallyframe.functions.text import is_blank, trim_each
 from tallyframe.operators.multiline import join_multiline_records
 from tallyframe.operators.parsing import decode_records, parse_records
-from tallyframe.plans.joins import lookup_join
+from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
+from tallyframe.plans.settings import session_settings
+
+_ONE_TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
 
 
 class MissingHeader(ValueError):
     """The source is empty or starts with a blank line."""
 
 
+class MixedHeaders(ValueError):
+    """A file's header differs from that of its dataset."""
+
+
 @dataclass(frozen=True)
 class CsvDataset:
     """Lines of CSV text, in a column ``line``, that share one header.
 
-    Opening a dataset reads only its header. Files with different layouts belong in
+    Opening a dataset reads only the start of each file. Files with different layouts belong in
     :mod:`tallyframe.operators.layouts`.
     """
 
@@ -36,19 +45,29 @@ class CsvDataset:
     def from_path(cls, spark: SparkSession, path: str, multi_line: bool = False) -> CsvDataset:
         """Open a CSV file, or a folder of them. The first file by name that has a line gives the header.
 
-        With ``multi_line``, quoted values may run over several lines, at the price of a shuffle.
+        Every other file must have the same header or none. With ``multi_line``, quoted values may run over several
+        lines, at the price of storing the lines with their numbers.
         """
         text = spark.read.text(str(path)).select(F.col("value").alias("line"), "_metadata.file_path")
-        for file in sorted(text.inputFiles()):
+        files = sorted(text.inputFiles())
+        for file in files:
             header = _header_of(text.where(F.col("file_path").isin(file, file.replace(":///", ":/", 1))))
             if header:
                 break
         else:
             raise MissingHeader(f"{path} has no header line")
+        if len(files) > 1:
+            check_first_lines(_first_lines(text), header)
         if multi_line:
             text = join_multiline_records(read_lines(spark, path)).withColumnRenamed("record_text", "line")
         return cls(text, header)
 
+    @classmethod
+    def numbered(cls, spark: SparkSession, path: str) -> CsvDataset:
+        """Like :meth:`from_path`, with each line's ``file_name`` and ``line_no``, as :meth:`from_lines` has them."""
+        header = cls.from_path(spark, path).header
+        return cls(read_lines(spark, path), header)
+
     @classmethod
     def from_lines(cls, lines: DataFrame, header_if_empty: Sequence[str] | None = None) -> CsvDataset:
         """Open a table of ``file_name``, ``line_no`` and ``line``. The line with the lowest number is the header."""
@@ -65,10 +84,13 @@ class CsvDataset:
         require_categories(names, self.header)
         return parse_records(self.lines.select("line"), self.header, names)
 
+    def decoded_header(self) -> list[str]:
+        """The header names without their quoting."""
+        return [name[1:-1].replace('""', '"') if name[:1] == name[-1:] == '"' else name for name in self.header]
+
     def decoded_records(self) -> DataFrame:
         """One row per record with the quoting decoded, in the names too, after a column ``well_formed``."""
-        names = [name[1:-1].replace('""', '"') if name[:1] == name[-1:] == '"' else name for name in self.header]
-        return decode_records(self.lines.select("line"), names)
+        return decode_records(self.lines.select("line"), self.decoded_header())
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -92,11 +114,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = materialize(splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift")))
+    shifts = store_lookup(splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift")))
     numbered = lookup_join(lines, shifts, ["file_name", "split"])
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
+def check_first_lines(first_lines: DataFrame, header: Sequence[str]) -> None:
+    """Raise if the first ``line`` of some ``file_name`` holds a header name, in any case, but is not the header.
+
+    A file that starts with none of the names is a further part of the export, and starts with a record.
+    """
+    names = trim_each(split_fields(F.col("line")))
+    bare_names = F.transform(names, lambda name: F.lower(F.btrim(name, F.lit('"'))))
+    known = array_literal({name.strip('"').lower() for name in header} - {""})
+    other = first_lines.where(F.arrays_overlap(bare_names, known) & (names != array_literal(header)))
+    found = other.agg(F.min(F.struct("file_name", "line"))).first()[0]
+    if found:
+        raise MixedHeaders(f"{found.file_name} has the header {found.line!r}, not {','.join(header)!r}")
+
+
+def _first_lines(text: DataFrame) -> DataFrame:
+    """Each file's first line. No DataFrame operation stops reading a partition early, so this step uses its RDD."""
+    spark = text.sparkSession
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        firsts = text.select("file_path", "line").rdd.mapPartitions(lambda rows: islice(rows, 1))
+    return spark.createDataFrame(firsts, "file_name string, line string")
+
+
 def _header_of(lines: DataFrame) -> tuple[str, ...] | None:
     line = F.col("line")
     first = lines.select(is_blank(line).alias("blank"), trim_each(split_fields(line)).alias("names")).first()

@@ -6,7 +6,7 @@ import gzip
 
 import pytest
 
-from tallyframe import CsvDataset, InvalidCategory, MissingHeader, count_by, read_csv, read_lines
+from tallyframe import CsvDataset, InvalidCategory, MissingHeader, MixedHeaders, count_by, read_csv, read_lines
 from tests.support import assert_same_rows, frame, lines_frame, settings, tuples
 
 CASES = {
@@ -48,6 +48,21 @@ def test_a_folder_is_read_whole_and_its_first_file_gives_the_header(spark, tmp_p
     assert_same_rows(count_by(read_csv(spark, tmp_path), "Kind"), [("A", 1001), ("B", 1)])
 
 
+@pytest.mark.parametrize("other_header", ["ID,Place,Kind", "Place,Kind", "ID,Kind", '"id","kind","place"'])
+def test_a_file_with_another_header_is_refused(spark, tmp_path, other_header):
+    (tmp_path / "a.csv").write_text("ID,Kind,Place\n" + "1,THEFT,YARD\n" * 500)
+    (tmp_path / "b.csv").write_text(f"{other_header}\n2,YARD,THEFT\n")
+    (tmp_path / "c.csv").write_text(" ID ,Kind,Place\n")
+    with pytest.raises(MixedHeaders, match="b.csv"):
+        read_csv(spark, tmp_path)
+
+
+def test_a_category_may_be_named_like_the_count(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,cnt\n1,A\n2,A\n")
+    counts = count_by(read_csv(spark, tmp_path), "cnt")
+    assert (counts.columns, tuples(counts)) == (["cnt", "cnt_2"], [("A", 2)])
+
+
 def test_the_header_of_a_file_in_many_splits_is_its_first_line(spark, tmp_path):
     (tmp_path / "export.csv").write_text("ID,Kind\n" + "1,A\n" * 5000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
