@@ -44,7 +44,6 @@ def test_a_count_reads_only_its_columns_and_combines_before_its_one_shuffle(exec
         "top_values_per_group",
         "monthly_count_trend",
         "daily_count_spikes",
-        "latest_record_versions",
         "approx_result_sizes",
         "csv_decoded_scan",
     ],
@@ -55,6 +54,30 @@ def test_the_table_is_scanned_once_and_no_row_leaves_the_jvm(executed_plan, name
     assert not re.search("Python|from_json|NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize("name", ["list_categories", "header_drift_audit"])
+def test_headers_are_fetched_by_a_pushed_bound_without_a_sort(executed_plan, name):
+    plan = executed_plan(name)
+    assert "LessThanOrEqual(line_no,1)" in plan and not re.search("Sort|Exchange", plan)
+
+
+def test_whole_record_versions_are_shuffled_once(executed_plan):
+    plan = executed_plan("latest_record_versions")
+    below_exchanges = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(below_exchanges) == 3 and sum("partial_max" in step for step in below_exchanges) == 1
+    assert all(len(re.findall("#", re.search(r"keys?=\[(.*?)\]", step)[1])) <= 2 for step in below_exchanges), plan
+    assert not re.search("Python|from_json|NestedLoop|Cartesian", plan)
+
+
+def test_only_lines_inside_quotes_are_shuffled(executed_plan):
+    _, below_exchange = executed_plan("csv_multiline_records").split("Exchange hashpartitioning")
+    assert "Filter isnotnull(filter(spans" in below_exchange
+
+
+def test_stored_reports_are_served_without_a_sort_or_a_shuffle(executed_plan):
+    plan = executed_plan("answer_count_requests")
+    assert "serial" in plan and not re.search("Sort|Exchange (hash|range)", plan)
+
+
 def test_rankings_cut_their_rows_before_the_shuffle(executed_plan):
     assert "TakeOrderedAndProject" in executed_plan("top_groups")
     assert re.search("WindowGroupLimit.*Partial", executed_plan("top_values_per_group"))
