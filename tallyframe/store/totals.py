@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.functions.text import quote_name
-from tallyframe.sources.versions import VersionedFolder
+from tallyframe.sources.versions import Version, VersionedFolder
 
 Merges = Mapping[str, Callable[[str], Column]]
 
@@ -19,15 +20,37 @@ def add_batch(folder: VersionedFolder, table: str, totals: DataFrame, merges: Me
     are the key. The batch's number is published with the rows, so a replay after a stop adds nothing.
     """
     base = folder.latest()
+    if progress := batch_progress(folder, base, table, totals, batch_id):
+        folder.publish(base, {table: [folder.stage(merged(folder, base.folders(table), totals, merges))]}, progress)
+
+
+def batch_progress(folder: VersionedFolder, base: Version, table: str, totals: DataFrame, batch_id: int) -> dict | None:
+    """The notes to publish together with a batch's totals, or None if the table holds that batch already."""
     progress = base.notes.get(table, {"batch_id": -1, "columns": totals.columns})
     if progress["columns"] != totals.columns:
         raise ValueError(f"{folder.root} holds totals of {progress['columns']}, not of {totals.columns}")
     if batch_id <= progress["batch_id"]:
         # A stateful stream saves its state as the batch is read, so even a replay must be read through.
         totals.write.format("noop").mode("append").save()
-        return
-    if table in base.tables:
-        keys = [quote_name(column) for column in totals.columns if column not in merges]
-        both = folder.scan(base.folders(table), totals.schema).union(totals)
-        totals = both.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    folder.publish(base, {table: [folder.stage(totals)]}, {table: {"batch_id": batch_id, "columns": totals.columns}})
+        return None
+    return {table: {"batch_id": batch_id, "columns": totals.columns}}
+
+
+def merged(folder: VersionedFolder, parts: Sequence[str], totals: DataFrame, merges: Merges) -> DataFrame:
+    """New totals combined with those stored in some data folders."""
+    if not parts:
+        return totals
+    keys = [quote_name(column) for column in totals.columns if column not in merges]
+    both = folder.scan(parts, totals.schema).union(totals)
+    return both.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def stage_days(folder: VersionedFolder, rows: DataFrame, day: Column) -> dict[int, str]:
+    """Write rows to one new data folder per numbered day, so that each day can be replaced alone."""
+    dealt = rows.withColumn("day_no", day).hint("rebalance", F.col("day_no"))
+    return {int(number): part for number, part in folder.stage_split(dealt, "day_no").items()}
+
+
+def stored_days(version: Version, table: str) -> dict[int, str]:
+    """The data folder of each day of a table that was written by :func:`stage_days`."""
+    return {int(part.rpartition("=")[2]): part for part in version.folders(table)}

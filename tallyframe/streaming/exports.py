@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.categories import CategorySet, Request
 from tallyframe.operators.counts import count_by
-from tallyframe.sources.csv_files import CsvDataset
+from tallyframe.plans.joins import lookup_join, store_lookup
+from tallyframe.sources.csv_files import CsvDataset, check_first_lines
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.totals import add_batch
 from tallyframe.streaming.runner import start_batches
@@ -19,17 +20,34 @@ COUNTS_TABLE = "counts"
 
 
 def watch_csv_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the ``line``s of every file that is in a folder or is moved there later."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(path)).toDF("line")
+    """A stream of the ``line``s of every file that is in a folder or is moved there later.
+
+    The lines of a file's first split also name that file, as ``opens``.
+    """
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(path))
+    return text.selectExpr("value AS line", "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS opens")
 
 
 def start_csv_counts(
     lines: DataFrame, header: Sequence[str], categories: Request, folder: VersionedFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the folder's table ``counts`` equal to the batch count of all CSV lines so far."""
+    """Keep the folder's table ``counts`` equal to the batch count of all CSV lines so far.
+
+    A watched file with another header stops the stream before anything of its batch is counted.
+    """
     keys = CategorySet.of(categories, header)
 
-    def on_batch(records: DataFrame, batch_id: int) -> None:
-        add_batch(folder, COUNTS_TABLE, count_by(records, keys), {"cnt": F.sum}, batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if "opens" in batch.columns:
+            check_first_lines(_first_lines(batch), header)
+        counts = count_by(CsvDataset(batch, header).records(keys), keys)
+        add_batch(folder, COUNTS_TABLE, counts, {keys.free_name("cnt"): F.sum}, batch_id)
+
+    return start_batches(lines, on_batch, folder, COUNTS_TABLE, interval)
+
 
-    return start_batches(CsvDataset(lines, header).records(keys), on_batch, folder, COUNTS_TABLE, interval)
+def _first_lines(batch: DataFrame) -> DataFrame:
+    """Each file's first line. A micro-batch's splits are fixed, so its rows get the same serials in both scans."""
+    numbered = batch.selectExpr("opens AS file_name", "line", "monotonically_increasing_id() AS serial").dropna()
+    firsts = store_lookup(numbered.groupBy("file_name").agg(F.min("serial").alias("serial")).select("serial"))
+    return lookup_join(numbered, firsts, ["serial"], "left_semi")

@@ -6,6 +6,7 @@ Changes may come late, out of order or more than once. None is dropped and none
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.categories import CategorySet, Request, require_categories
 from tallyframe.functions.text import as_key_text
-from tallyframe.operators.changes import UPSERT
+from tallyframe.operators.changes import CHANGE_COLUMNS, ID, UPSERT, keyed_by
+from tallyframe.operators.counts import VALUE_COLUMNS, as_tally
+from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize
 from tallyframe.sources.versions import VersionedFolder
-from tallyframe.store.changes import refresh_counts
-from tallyframe.store.counts import CountStore, counts_table
-from tallyframe.store.totals import add_batch
+from tallyframe.store.counts import CountStore, changes_table, counts_table
+from tallyframe.store.totals import add_batch, batch_progress, merged, stage_days, stored_days
+from tallyframe.streaming.moves import record_moves
 from tallyframe.streaming.runner import start_batches, start_first_deliveries
 
 DAILY_TABLE = "daily_counts"
@@ -62,15 +65,32 @@ def start_current_counts(
 ) -> StreamingQuery:
     """Keep a stored result equal to the counts of the live records, as corrections move and deletes remove them.
 
-    Each batch is applied with :func:`tallyframe.store.changes.refresh_counts`.
+    The stream remembers each id's last change in its state and adds up only the moves between groups.
+    ``counted_records`` are the records before any change; without them the result starts empty. They are searched
+    in each batch that changes some id for the first time.
     """
     keys = CategorySet.of(categories, changes.columns)
-
-    def on_batch(feed: DataFrame, batch_id: int) -> None:
-        refresh_counts(store, keys, feed, counted_records)
-
-    name = hashlib.sha256(counts_table(keys).encode()).hexdigest()
-    return start_batches(changes, on_batch, store.folder, name, interval)
+    values, folder, table = VALUE_COLUMNS[: len(keys.names)], store.folder, counts_table(keys)
+    if folder.latest().folders(changes_table(keys)):
+        raise ValueError(f"the counts by {list(keys)} already reflect changes that this stream has not seen")
+    if counted_records is not None and table not in folder.latest().notes:
+        store.ensure(counted_records, [keys])
+
+    def on_batch(moves: DataFrame, batch_id: int) -> None:
+        moves, base = materialize(moves), folder.latest()
+        entering, leaving = (moves.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("new", "old"))
+        first_changed = moves.where("is_first").select(ID)
+        if counted_records is not None and not first_changed.isEmpty():
+            replaced = lookup_join(keyed_by(counted_records, keys, [ID]), first_changed, [ID], "left_semi")
+            leaving = leaving.union(replaced.select(*values))
+        signed = entering.withColumn("cnt", F.lit(1)).union(leaving.withColumn("cnt", F.lit(-1)))
+        net = as_tally(signed.groupBy(*values).sum("cnt"), keys)
+        if progress := batch_progress(folder, base, table, net, batch_id):
+            counts = merged(folder, base.folders(table), net, {"cnt": F.sum}).where("cnt > 0")
+            folder.publish(base, {table: [folder.stage(counts)]}, progress)
+
+    stream = record_moves(keyed_by(changes, keys, [ID, *CHANGE_COLUMNS]), values)
+    return start_batches(stream, on_batch, folder, hashlib.sha256(table.encode()).hexdigest(), interval)
 
 
 def start_top_values(
@@ -84,7 +104,8 @@ def start_top_values(
     """Keep the table ``leaders``: the ``k`` non-empty values with most upserts in each sliding window.
 
     A window starts on every day and goes by ``published_at``. The table has ``window_start``, ``pos``, the
-    category and ``cnt``. Upserts are totalled per day, and a batch ranks again only the windows in its span.
+    category and ``cnt``. Totals and leaders are stored by day, so a batch rewrites only the days that it has
+    upserts for and the windows that cover those.
     """
     require_categories([category], changes.columns)
     day = F.unix_date(F.col("published_at").cast("date"))
@@ -92,27 +113,32 @@ def start_top_values(
 
     def on_batch(new: DataFrame, batch_id: int) -> None:
         added = materialize(new.groupBy("day", "val").agg(F.count("*").alias("cnt")))
-        add_batch(folder, PUBLISHED_TABLE, added, {"cnt": F.sum}, batch_id)
-        first, last = added.agg(F.min("day") - window_days + 1, F.max("day")).first()
-        if first is None:
+        base, days = folder.latest(), [row.day for row in added.select("day").distinct().collect()]
+        progress = batch_progress(folder, base, PUBLISHED_TABLE, added, batch_id)
+        if not days or not progress:
             return
-        ranked = _rank_windows(folder.read(PUBLISHED_TABLE, added.schema), first, last, window_days, k)
-        leaders = ranked.toDF("window_start", "pos", category, "cnt")
-        others = folder.read(LEADERS_TABLE, leaders.schema).where(~F.unix_date("window_start").between(first, last))
-        folder.replace(LEADERS_TABLE, others.union(leaders))
+        daily = stored_days(base, PUBLISHED_TABLE)
+        totals = merged(folder, [daily[day] for day in days if day in daily], added, {"cnt": F.sum})
+        daily |= stage_days(folder, totals, F.col("day"))
+
+        starts = {day - back for day in days for back in range(window_days)}
+        needed = {start + ahead for start in starts for ahead in range(window_days)} & daily.keys()
+        ranked = _rank_windows(folder.scan([daily[day] for day in needed], added.schema), starts, window_days, k)
+        leaders = stored_days(base, LEADERS_TABLE)
+        leaders |= stage_days(folder, ranked.toDF("window_start", "pos", category, "cnt"), F.unix_date("window_start"))
+        folder.publish(base, {PUBLISHED_TABLE: list(daily.values()), LEADERS_TABLE: list(leaders.values())}, progress)
 
     named = upserts.toDF("change_id", "day", "val").where(F.col("val") != "")
     return start_first_deliveries(named, on_batch, folder, LEADERS_TABLE, interval)
 
 
-def _rank_windows(daily: DataFrame, first: int, last: int, window_days: int, k: int) -> DataFrame:
-    """The leaders of the windows that start from day number ``first`` to ``last``."""
+def _rank_windows(daily: DataFrame, starts: Collection[int], window_days: int, k: int) -> DataFrame:
+    """The leaders of the windows that start on these day numbers."""
     day, start = F.col("day"), F.col("start")
     pos = F.row_number().over(Window.partitionBy(start).orderBy(F.desc("cnt"), "val"))
     return (
-        daily.where(day.between(first, last + window_days - 1))
-        .withColumn("start", F.explode(F.sequence(day - window_days + 1, day)))
-        .where(start.between(first, last))
+        daily.withColumn("start", F.explode(F.sequence(day - window_days + 1, day)))
+        .where(start.isin(sorted(starts)))
         .groupBy(start, "val")
         .agg(F.sum("cnt").alias("cnt"))
         .withColumn("pos", pos)

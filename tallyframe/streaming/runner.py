@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.plans.scratch import scratch_scope
+from tallyframe.plans.settings import session_settings
 from tallyframe.sources.versions import VersionedFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -24,7 +24,7 @@ def start_batches(
     """Hand each micro-batch to ``on_batch``, which must tolerate getting the latest one twice.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without, it works off what has arrived
-    and ends.
+    and ends. State is kept on disk, in RocksDB, unless the session names another store.
     """
 
     def in_own_scope(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +33,10 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(in_own_scope)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{folder.root}/checkpoints/{name}")
+    spark = stream.sparkSession
+    # The query copies the session's settings at the moment it starts.
+    with session_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB}):
+        return writer.start(checkpointLocation=f"{folder.root}/checkpoints/{name}")
 
 
 def start_first_deliveries(
@@ -51,18 +54,4 @@ def start_first_deliveries(
     def on_new_rows(batch: DataFrame, batch_id: int) -> None:
         on_batch(batch.where("_is_new").drop("_is_new"), batch_id)
 
-    with _state_on_disk(stream.sparkSession):
-        return start_batches(flagged, on_new_rows, folder, name, interval)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a query starts; the query copies the session's settings at that moment."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return start_batches(flagged, on_new_rows, folder, name, interval)

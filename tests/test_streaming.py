@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,11 @@ from tallyframe.functions.values import to_local_time
 from tallyframe.queries import streams
 from tallyframe.sources.crime_tables import STANDARD_HEADER, clean_changes, read_table, stream_table
 from tallyframe.streaming import exports, feed, requests
-from tests.support import assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, run_sql
 
 DELIVERIES = 3
+FEED = "change_id bigint, published_at timestamp_ntz, change_kind string, id string, kind string"
+NEW_YEAR = datetime(2017, 1, 1)
 
 
 @pytest.fixture(params=["before", "after"])
@@ -105,3 +109,66 @@ def test_watching_a_folder_takes_up_each_csv_file_once(tmp_path, folder):
         main(["watch", str(inbox), "--by", "ID", "--output", folder.root])
     main(["watch", str(inbox), "--by", "Kind", "--output", folder.root])
     assert_same_rows(folder.read(exports.COUNTS_TABLE), [("A", 2), ("B", 2)])
+
+
+def test_watching_copes_with_a_category_named_cnt_and_stops_at_another_header(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def arrive(name: str, content: str) -> None:
+        (inbox / name).write_text(content)
+        lines = exports.watch_csv_folder(spark, inbox)
+        exports.start_csv_counts(lines, ["ID", "cnt"], "cnt", folder).awaitTermination()
+
+    arrive("a.csv", "ID,cnt\n1,A\n")
+    arrive("b.csv", "ID,cnt\n2,A\n")
+    with pytest.raises(StreamingQueryException, match="c.csv has the header"):
+        arrive("c.csv", "cnt,ID\nA,3\n")
+    assert_same_rows(folder.read(exports.COUNTS_TABLE), [("A", 2)])
+
+
+@pytest.fixture
+def send(spark, tmp_path):
+    """Add a file of changes to a small feed, and return that feed as a stream."""
+    inbox = tmp_path / "feed"
+    inbox.mkdir()
+
+    def add(*changes: tuple):
+        pq.write_table(arrow_table(changes, FEED), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        return spark.readStream.schema(FEED).parquet(str(inbox))
+
+    return add
+
+
+def test_a_change_is_late_only_beyond_168_hours(send, folder):
+    edge = NEW_YEAR + timedelta(hours=168)
+    stream = send((1, edge, "upsert", "1", "A"), (2, edge + timedelta(seconds=1), "upsert", "2", "A"))
+    feed.start_daily_counts(stream, "kind", F.expr("TIMESTAMP_NTZ '2017-01-01'"), folder).awaitTermination()
+    assert_same_rows(folder.read(feed.DAILY_TABLE), [(NEW_YEAR.date(), "A", 2, 1)])
+
+
+def test_a_late_batch_rewrites_only_its_day_and_the_windows_over_it(send, folder):
+    def upserts(*entries: tuple):
+        stream = send(*((number, NEW_YEAR + timedelta(day), "upsert", "1", kind) for number, day, kind in entries))
+        feed.start_top_values(stream, "kind", folder, k=2, window_days=2).awaitTermination()
+        return [set(folder.latest().folders(table)) for table in (feed.PUBLISHED_TABLE, feed.LEADERS_TABLE)]
+
+    before = upserts((1, 1, "b"), (2, 1, "a"), (3, 1, "c"), (4, 2, "b"), (5, 20, "z"))
+    after = upserts((6, 1, "c"), (1, 1, "b"))
+    assert [len(new - old) for old, new in zip(before, after)] == [1, 2]
+    leaders = [(1, 1, "c", 2), (1, 2, "a", 1), (2, 1, "b", 2), (2, 2, "c", 2), (3, 1, "b", 1)]
+    leaders += [(20, 1, "z", 1), (21, 1, "z", 1)]
+    assert_same_rows(folder.read(feed.LEADERS_TABLE), [(date(2017, 1, day), *rest) for day, *rest in leaders])
+
+
+def test_a_small_batch_touches_only_the_state_of_its_own_ids(spark, send, folder):
+    store = CountStore(spark, folder.root)
+    originals = frame(spark, [("1", "O"), ("x", "O")] * 2, "id string, kind string")
+    stream = send(*((10 + number, NEW_YEAR, "upsert", str(number), "A") for number in range(200)))
+    feed.start_current_counts(stream, "kind", store, originals).awaitTermination()
+    send((1, NEW_YEAR, "delete", "1", None), (900, NEW_YEAR, "upsert", "2", "B"), (901, NEW_YEAR, "delete", "3", None))
+    query = feed.start_current_counts(stream, "kind", store, originals)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [2]
+    assert sum(map(bool, folder.latest().tables.values())) == 1
+    assert_same_rows(store.read().select("val_a", "cnt"), [("A", 198), ("B", 1), ("O", 2)])
