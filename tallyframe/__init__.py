@@ -1,33 +1,39 @@
 """Categorical frequency analysis on Spark: count records by their columns, then report, remember and save."""
 
 from tallyframe.categories import CategorySet, InvalidCategory
+from tallyframe.jobs.curation import curate_report
 from tallyframe.jobs.report import read_report, write_csv_report
 from tallyframe.jobs.saving import count_and_save, save_all
-from tallyframe.jobs.service import CountService
+from tallyframe.jobs.service import CountService, read_reply
 from tallyframe.operators.cleaning import clean_records
 from tallyframe.operators.counts import count_by, count_sets, labeled_counts, rank_counts, sort_counts
-from tallyframe.sources.csv_files import CsvDataset, MissingHeader, read_csv, read_lines
+from tallyframe.sources.csv_files import CsvDataset, MissingHeader, MixedHeaders, read_csv, read_lines
 from tallyframe.sources.jdbc import Database
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.counts import CountStore
+from tallyframe.store.history import CountHistory
 
 __all__ = [
     "CategorySet",
+    "CountHistory",
     "CountService",
     "CountStore",
     "CsvDataset",
     "Database",
     "InvalidCategory",
     "MissingHeader",
+    "MixedHeaders",
     "VersionedFolder",
     "clean_records",
     "count_and_save",
     "count_by",
     "count_sets",
+    "curate_report",
     "labeled_counts",
     "rank_counts",
     "read_csv",
     "read_lines",
+    "read_reply",
     "read_report",
     "save_all",
     "sort_counts",

@@ -7,21 +7,24 @@ import os
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.categories import describe_calculated, describe_categories
+from tallyframe.jobs.curation import curate_report
 from tallyframe.jobs.loading import load_with_quarantine
-from tallyframe.jobs.report import write_csv_report
+from tallyframe.jobs.report import REPORT_TABLE, write_csv_report
 from tallyframe.jobs.saving import save_all
-from tallyframe.jobs.service import CountService
+from tallyframe.jobs.service import LOG_TABLE, CountService, read_reply
 from tallyframe.queries import all_queries
-from tallyframe.sources.csv_files import CsvDataset, read_lines
+from tallyframe.sources.csv_files import CsvDataset
 from tallyframe.sources.filesystem import Location
 from tallyframe.sources.jdbc import SETTINGS_PREFIX, Database
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.store.counts import CountStore
+from tallyframe.store.history import CountHistory
 from tallyframe.streaming.exports import COUNTS_TABLE, start_csv_counts, watch_csv_folder
 
 RESULT_TABLE = "result"
@@ -44,6 +47,8 @@ _ARGUMENTS = {
     "--refresh": {"action": "store_true", "help": "count again even if the result is remembered"},
     "--save": {"action": "store_true", "help": "then save every remembered result to SQL"},
     "--interval": {"help": "keep running, and look for new files this often, such as '1 minute'"},
+    "--day": {"required": True, "type": date.fromisoformat, "help": "a day such as 2017-02-28"},
+    "command_id": {"type": int, "help": "a command of the log"},
     "name": {"help": "the query, as listed by 'queries'"},
     "data_dir": {"help": "the folder of the crime tables"},
 }
@@ -56,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("tallyframe").config(map=settings).getOrCreate()
     try:
         args.run(spark, args)
-    except (ValueError, AnalysisException) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 2
     except BrokenPipeError:
@@ -95,15 +100,33 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load a source into Parquet, quarantine its broken lines, and print the lines per status."""
-    header = CsvDataset.from_path(spark, args.source).header
-    account = load_with_quarantine(read_lines(spark, args.source), header, VersionedFolder(spark, args.output))
+    export = CsvDataset.numbered(spark, args.source)
+    account = load_with_quarantine(export.lines, export.header, VersionedFolder(spark, args.output))
     _print_rows(account.groupBy("status").sum("n_lines").orderBy("status"))
 
 
 def sessions(spark: SparkSession, args: Namespace) -> None:
-    """Run a log of users' commands, and write what each did."""
-    service = _service(spark, args, Database.from_settings(spark))
-    _publish(service.run_sessions(spark.read.parquet(args.commands)), args.output)
+    """Run a log of users' commands, publish what each did beside the reports, and print where that log is."""
+    service, folder = _service(spark, args, Database.from_settings(spark)), VersionedFolder(spark, args.output)
+    service.publish_sessions(spark.read.parquet(args.commands), folder)
+    print(*folder.latest().folders(LOG_TABLE))
+
+
+def reply(spark: SparkSession, args: Namespace) -> None:
+    """Print one command's whole reply from the output of 'sessions'."""
+    _print_rows(read_reply(VersionedFolder(spark, args.output), args.command_id).orderBy("pos").select("line"))
+
+
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Write a report that counts each id once and merges spellings, and print its folder."""
+    curate_report(CsvDataset.numbered(spark, args.source), args.by, args.output)
+    print(*VersionedFolder(spark, args.output).latest().folders(REPORT_TABLE))
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Print a report as it stood on a past day, from a stored history."""
+    past = CountHistory(VersionedFolder(spark, args.store), args.by).report(args.day)
+    _print_rows(past.orderBy("pos").select("line"))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -120,11 +143,13 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of those analyses, and write its result."""
+    """Run one of those analyses and write its result. What it stores is kept in 'store' below the output."""
     known = all_queries()
     if args.name not in known:
         raise ValueError(f"there is no query named {args.name!r}")
-    _publish(known[args.name](spark, args.data_dir), args.output)
+    stores = "folder" in inspect.signature(known[args.name]).parameters
+    options = {"folder": f"{args.output}/store"} if stores else {}
+    _publish(known[args.name](spark, args.data_dir, **options), args.output)
 
 
 def _parser() -> ArgumentParser:
@@ -147,6 +172,9 @@ def _parser() -> ArgumentParser:
     add(report, "source", "--by", "--output")
     add(load, "source", "--output")
     add(sessions, "source", "--commands", "--store", "--output")
+    add(reply, "command_id", "--output")
+    add(curate, "source", "--by", "--output")
+    add(history, "--by", "--store", "--day")
     add(watch, "source", "--by", "--output", "--interval")
     add(queries)
     add(query, "name", "data_dir", "--output")

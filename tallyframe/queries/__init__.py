@@ -1,7 +1,7 @@
 """Ready-made analyses of a crime-records folder (see :mod:`tallyframe.sources.crime_tables`).
 
-Each query is a function of ``(spark, data_dir)``. Queries that store something do so in a scratch folder; to
-keep the result, call the job they use with a folder of your own.
+Each query is a function of ``(spark, data_dir)``. Those that store something also take a ``folder`` to keep it
+in; without one they use a scratch folder, which goes when the application ends.
 
 Where SQL can state a query's result, a ``*_SQL`` constant follows the function. It is written for DuckDB, by
 a different method where there is one, and the tests compare the two.

@@ -23,19 +23,19 @@ def approx_frequent_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_groups(crime_records(spark, data_dir), ["block", "primary_type"], one_in=1000)
 
 
-def approx_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_count_lookup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """About how often each pair of block and offense code in the feed was seen before, from a stored summary."""
     sketch, categories = sketches.CountMin(), ["block", "iucr"]
-    folder = VersionedFolder(spark, scratch_folder(spark))
-    summary = folder.replace("summary", sketch.summarize(crime_records(spark, data_dir), categories))
+    output = VersionedFolder(spark, folder or scratch_folder(spark))
+    summary = output.replace("summary", sketch.summarize(crime_records(spark, data_dir), categories))
     incoming = clean_changes(read_table(spark, data_dir, "crime_updates"))
     return sketch.look_up(summary, incoming.where((F.col("block") != "") & (F.col("iucr") != "")), categories)
 
 
-def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_cases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """About how many different cases each year and district had, with totals merged from stored summaries."""
     summaries = sketches.summarize_distinct(crime_records(spark, data_dir), "case_number", ["crime_year", "district"])
-    stored = VersionedFolder(spark, scratch_folder(spark)).replace("summaries", summaries)
+    stored = VersionedFolder(spark, folder or scratch_folder(spark)).replace("summaries", summaries)
     return sketches.distinct_totals(stored).withColumnRenamed("est_distinct", "est_cases")
 
 

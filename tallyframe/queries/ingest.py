@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.jobs.curation import curate_report
 from tallyframe.jobs.loading import load_with_quarantine
 from tallyframe.operators.layouts import audit_headers, count_across_layouts, lines_as_maps, list_file_categories
 from tallyframe.operators.multiline import join_multiline_records
@@ -13,7 +14,7 @@ from tallyframe.operators.parsing import decode_records, parse_records, split_li
 from tallyframe.operators.repair import repair_lines
 from tallyframe.plans.scratch import scratch_folder
 from tallyframe.queries import clauses
-from tallyframe.sources.crime_tables import COLUMNS, STANDARD_HEADER, read_table, with_column_names
+from tallyframe.sources.crime_tables import COLUMNS, STANDARD_HEADER, crime_export, read_table, with_column_names
 from tallyframe.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -72,10 +73,10 @@ decoded AS (
 SELECT file_name, line_no, well_formed, {_DECODED_COLUMNS} FROM decoded WHERE NOT (well_formed AND vals[1] = 'ID')"""
 
 
-def csv_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_with_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the export's sound lines into a table, quarantine the broken ones, and account for every line."""
-    folder = VersionedFolder(spark, scratch_folder(spark))
-    return load_with_quarantine(read_table(spark, data_dir, "crime_lines"), STANDARD_HEADER, folder, COLUMNS)
+    output = VersionedFolder(spark, folder or scratch_folder(spark))
+    return load_with_quarantine(read_table(spark, data_dir, "crime_lines"), STANDARD_HEADER, output, COLUMNS)
 
 
 CSV_LOAD_WITH_QUARANTINE_SQL = f"""
@@ -87,6 +88,12 @@ SELECT file_name,
 FROM (SELECT *, {clauses.trimmed_fields("line")} AS fields FROM crime_lines) GROUP BY ALL"""
 
 
+def curated_report_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The main report with broken lines set aside, each record counted once and spellings merged."""
+    categories, output = ["Primary Type", "Location Description"], folder or scratch_folder(spark)
+    return with_column_names(curate_report(crime_export(spark, data_dir), categories, output))
+
+
 def repair_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broken line of the export, with its fields put back in their columns where that is possible."""
     return with_column_names(repair_lines(read_table(spark, data_dir, "crime_lines"), STANDARD_HEADER))
@@ -143,14 +150,15 @@ def csv_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_MULTILINE_RECORDS_SQL = f"WITH {_WHOLE_RECORDS} SELECT * FROM whole_records"
 
 
-def mixed_layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_layout_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Counts by kind of place and offense type over all extracts that have both, wherever they keep them."""
     lines = read_table(spark, data_dir, "extract_lines")
     result = count_across_layouts(lines, ["Primary Type", "Location Description"])
-    folder = VersionedFolder(spark, scratch_folder(spark))
-    n_skipped = folder.replace("skipped_files", result.skipped_files).count()
+    skipped = VersionedFolder(spark, folder or scratch_folder(spark)).replace("skipped_files", result.skipped_files)
+    n_skipped, first = skipped.selectExpr("count(*)", "min(file_name)").first()
     if n_skipped:
-        log.warning("%d files lack a requested category; see table skipped_files in %s", n_skipped, folder.root)
+        listing = f"see table skipped_files in {folder}" if folder else "name a folder to keep their list"
+        log.warning("%d files, such as %s, lack a requested category; %s", n_skipped, first, listing)
     return with_column_names(result.counts)
 
 

@@ -45,10 +45,10 @@ WITH {clauses.RECORDS}
 SELECT location_description, primary_type, map({_REST}, [{", ".join(_REST)}]) AS rest FROM records"""
 
 
-def typed_crimes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_crimes_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the records with real times, flags and numbers, naming the values that did not convert."""
     typed = quality.convert_types(crime_records(spark, data_dir), CONVERSIONS)
-    return VersionedFolder(spark, scratch_folder(spark)).replace("typed_crimes", typed)
+    return VersionedFolder(spark, folder or scratch_folder(spark)).replace("typed_crimes", typed)
 
 
 _TYPED = {

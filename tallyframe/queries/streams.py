@@ -21,24 +21,24 @@ from tallyframe.store.counts import CountStore
 from tallyframe.streaming import exports, feed, requests
 
 
-def stream_csv_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Records per district and offense type, kept current as the export's lines arrive."""
-    folder = VersionedFolder(spark, scratch_folder(spark))
+    output = VersionedFolder(spark, folder or scratch_folder(spark))
     lines = stream_table(spark, data_dir, "crime_lines")
-    exports.start_csv_counts(lines, STANDARD_HEADER, ["District", "Primary Type"], folder).awaitTermination()
-    return with_column_names(folder.read(exports.COUNTS_TABLE, "District string, `Primary Type` string, cnt bigint"))
+    exports.start_csv_counts(lines, STANDARD_HEADER, ["District", "Primary Type"], output).awaitTermination()
+    return with_column_names(output.read(exports.COUNTS_TABLE, "District string, `Primary Type` string, cnt bigint"))
 
 
 STREAM_CSV_COUNTS_SQL = f"""
 WITH {clauses.LINE_RECORDS} SELECT district, primary_type, count(*) AS cnt FROM records GROUP BY ALL"""
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Published records per day of the offense and offense type, with how many came over a week late."""
-    folder = VersionedFolder(spark, scratch_folder(spark))
+    output = VersionedFolder(spark, folder or scratch_folder(spark))
     happened_at = to_local_time(F.col("crime_date"))
-    feed.start_daily_counts(_changes(spark, data_dir), "primary_type", happened_at, folder).awaitTermination()
-    counts = folder.read(feed.DAILY_TABLE, "day date, primary_type string, cnt bigint, n_late bigint")
+    feed.start_daily_counts(_changes(spark, data_dir), "primary_type", happened_at, output).awaitTermination()
+    counts = output.read(feed.DAILY_TABLE, "day date, primary_type string, cnt bigint, n_late bigint")
     return counts.withColumnRenamed("day", "crime_day")
 
 
@@ -50,9 +50,9 @@ FROM (SELECT *, {clauses.local_time("crime_date")} AS happened_at FROM changes W
 WHERE happened_at IS NOT NULL GROUP BY ALL"""
 
 
-def stream_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live records per arrest flag and offense type, kept right under corrections and deletes."""
-    store, categories = CountStore(spark, scratch_folder(spark)), ["arrest", "primary_type"]
+    store, categories = CountStore(spark, folder or scratch_folder(spark)), ["arrest", "primary_type"]
     feed.start_current_counts(_changes(spark, data_dir), categories, store).awaitTermination()
     return store.read().select(*VALUE_COLUMNS, "cnt").toDF(*categories, "cnt")
 
@@ -62,11 +62,11 @@ WITH {clauses.CHANGES}
 SELECT arrest, primary_type, count(*) AS cnt FROM winners WHERE change_kind = 'upsert' GROUP BY ALL"""
 
 
-def stream_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_blocks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ten blocks with most published records in each sliding week."""
-    folder = VersionedFolder(spark, scratch_folder(spark))
-    feed.start_top_values(_changes(spark, data_dir), "block", folder, k=10, window_days=7).awaitTermination()
-    return folder.read(feed.LEADERS_TABLE, "window_start date, pos bigint, block string, cnt bigint")
+    output = VersionedFolder(spark, folder or scratch_folder(spark))
+    feed.start_top_values(_changes(spark, data_dir), "block", output, k=10, window_days=7).awaitTermination()
+    return output.read(feed.LEADERS_TABLE, "window_start date, pos bigint, block string, cnt bigint")
 
 
 STREAM_TOP_BLOCKS_SQL = f"""
@@ -79,9 +79,9 @@ SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count
 FROM windowed GROUP BY window_start, block QUALIFY pos <= 10"""
 
 
-def stream_count_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The catalogue of a service that counts each set when it is first asked for."""
-    dataset, store = crime_export(spark, data_dir), CountStore(spark, scratch_folder(spark))
+    dataset, store = crime_export(spark, data_dir), CountStore(spark, folder or scratch_folder(spark))
     requests.start_request_service(stream_table(spark, data_dir, "count_commands"), dataset, store).awaitTermination()
     return requests.request_catalogue(store)
 

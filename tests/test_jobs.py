@@ -15,6 +15,8 @@ from tallyframe import (
     InvalidCategory,
     MissingHeader,
     VersionedFolder,
+    curate_report,
+    read_reply,
     read_report,
     write_csv_report,
 )
@@ -22,7 +24,7 @@ from tallyframe.cli import main
 from tallyframe.jobs.loading import load_with_quarantine, loaded_records, quarantined_lines
 from tallyframe.sources.crime_tables import SCHEMAS, STANDARD_HEADER
 from tallyframe.sources.jdbc import read_saved_counts
-from tests.support import assert_same_rows, frame, lines_frame, settings, tables_dir, tuples
+from tests.support import assert_same_rows, frame, lines_frame, records_by_hand, settings, tables_dir, tuples
 
 COMMANDS = [
     (1, "save", None),
@@ -126,6 +128,26 @@ def test_a_load_accounts_for_every_line_and_replaces_the_last_one(spark, tmp_pat
     assert tuples(quarantined_lines(folder)) == []
 
 
+def test_the_loaded_table_has_only_its_own_columns_whatever_their_names(spark, tmp_path):
+    header, folder = ["ID", "Status", "line", "file_name", "fields", "written_to"], VersionedFolder(spark, tmp_path)
+    load_with_quarantine(lines_frame(spark, f=[",".join(header), "1,open,2,3,4,5", "2"]), header, folder)
+    assert (folder.read("records").columns, tuples(loaded_records(folder))) == (header, [("1", "open", *"2345")])
+
+
+def test_a_curated_report_counts_each_id_once_under_one_spelling(spark, tmp_path):
+    sound = ['1,"Café",01/02/2016 01:00:00 AM', "1,BAR,01/01/2016 11:00:00 PM", "2, cafe\u0301 ,", '"2",Bar,never']
+    sound += ['3,"two,\u00a0 ""words""",'] * 2
+    lines = lines_frame(spark, f=["ID,Kind,Updated On", *sound, "", '"ID",x,y', ",BAR,", "4,BAR", '5,"BAR,'])
+    curate_report(CsvDataset.from_lines(lines.where("line_no < 3")), "ID", tmp_path)
+    groups = curate_report(CsvDataset.from_lines(lines), "Kind", tmp_path)
+    assert_same_rows(groups, [(1, "CAFÉ", 2, 2), (2, 'TWO, "WORDS"', 1, 2), (3, "BAR", 0, 2)])
+    assert_same_rows(read_report(spark, tmp_path), [(1, "CAFÉ: 2"), (2, 'TWO, "WORDS": 1')])
+    folder = VersionedFolder(spark, tmp_path)
+    assert_same_rows(loaded_records(folder).select("Kind"), [("Café",), ("cafe\u0301",), ('two,\u00a0 "words"',)])
+    set_aside = [("f", 10, ",BAR,", "no_id"), ("f", 11, "4,BAR", "short"), ("f", 12, '5,"BAR,', "odd_quotes")]
+    assert_same_rows(quarantined_lines(folder), set_aside)
+
+
 def test_invalid_requests_get_an_error_and_store_nothing(service, commands):
     answers = service.answer_requests(commands)
     assert sorted(tuples(answers.replies.drop("session_id"))) == [
@@ -161,6 +183,23 @@ def test_sessions_run_on_past_bad_commands_and_their_saves_reach_the_database(sp
     assert read_saved_counts(spark, ["Kind", "Place"], service.database).count() == 3
 
 
+def test_without_a_database_no_receipt_is_given(service, commands):
+    saves = CountService(service.dataset, service.store).run_sessions(commands).where("outcome = 'saved'")
+    assert tuples(saves.select("reply")) == [("Nothing was saved: no database is configured",)] * 2
+
+
+def test_published_sessions_give_every_whole_reply(spark, service, commands, tmp_path):
+    service.publish_sessions(commands, VersionedFolder(spark, tmp_path / "out"))
+    output = VersionedFolder(spark, tmp_path / "out")
+    assert {number: [line for _, line in sorted(tuples(read_reply(output, number)))] for number in (2, 4, 5, 8)} == {
+        2: ["Invalid category"],
+        4: ["Kind x Place", "A, X: 2", "A, Y: 1", "B, X: 1"],
+        5: ["3 records written for Kind Place!"],
+        8: ["Kind", "A: 3", "B: 1"],
+    }
+    assert output.read("reports").count() == 7
+
+
 def test_the_four_commands_from_the_command_line(spark, run, source, tmp_path):
     store = ["--store", tmp_path / "store"]
     assert run("categories", source) == ["Aspects of Crimes! ID, Kind, Place"]
@@ -179,11 +218,22 @@ def test_the_jobs_from_the_command_line(spark, run, source, commands, tmp_path):
     commands.write.parquet(str(tmp_path / "commands"))
     places = ["--commands", tmp_path / "commands", "--store", tmp_path / "store", "--output", tmp_path / "log"]
     assert spark.read.parquet(*run("sessions", source, *places)).count() == len(COMMANDS)
+    assert run("reply", 8, "--output", tmp_path / "log") == ["Kind", "A: 3", "B: 1"]
+    (tmp_path / "versions.csv").write_text("ID,Kind,Updated On\n1,a,\n1,A,\n")
+    assert text_of(*run("curate", tmp_path / "versions.csv", "--by", "Kind", "--output", tmp_path / "c")) == ["A: 1"]
     assert any(line.startswith("top_groups: ") for line in run("queries"))
     written = run("query", "top_groups", tables_dir("sf0.001"), "--output", tmp_path / "top")
     assert spark.read.parquet(*written).count() == 100
 
 
+def test_a_query_from_the_command_line_keeps_what_it_stores(run, tmp_path):
+    run("query", "count_history_job", tables_dir("sf0.001"), "--output", tmp_path)
+    request = ["--by", "primary_type", "location_description", "--store", tmp_path / "store"]
+    title, *lines = run("history", *request, "--day", "2016-12-31")
+    assert title == "location_description x primary_type"
+    assert sum(int(line.rpartition(": ")[2]) for line in lines) == len(records_by_hand(tables_dir("sf0.001")))
+
+
 def test_the_command_line_explains_a_refusal(spark, source, tmp_path, capsys):
     assert main(["count", source, "--by", "Weather", "--store", str(tmp_path / "store")]) == 2
     assert capsys.readouterr().err.startswith("Invalid category")
