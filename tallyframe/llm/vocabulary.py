@@ -33,7 +33,7 @@ def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
     """
     short = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
     taken = 0
-    for n, words in short.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+    for n, words in short.groupBy("n").count().orderBy(F.desc("n")).take(limit + 1):
         taken += words
         if taken > limit:
             return short.where(F.col("n") > n)
