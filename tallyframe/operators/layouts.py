@@ -13,7 +13,7 @@ from tallyframe.functions.csv import repeats_header, split_fields
 from tallyframe.functions.literals import array_literal
 from tallyframe.functions.text import is_blank, trim_each, trim_padding
 from tallyframe.operators.counts import VALUE_COLUMNS
-from tallyframe.operators.multiline import single_and_joined_records
+from tallyframe.operators.multiline import joined_records, place_lines, single_records, without_needless_tails
 from tallyframe.operators.parsing import with_fields
 from tallyframe.plans.joins import Lookup, lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
@@ -82,11 +82,15 @@ def count_across_layouts(lines: DataFrame, categories: Request) -> LayoutCounts:
     """
     keys = CategorySet.of(categories)
     values = VALUE_COLUMNS[: len(keys.names)]
-    single, joined = single_and_joined_records(lines)
-    whole = single.union(materialize(joined.toDF(*single.columns)))
-    records = whole.selectExpr("file_name", "first_line_no AS line_no", "record_text AS line")
+    placed = place_lines(lines)
+    parts = materialize(placed.where("span IS NOT NULL"))
+
+    def records_with(quoted_parts: DataFrame) -> DataFrame:
+        whole = single_records(placed).union(joined_records(quoted_parts))
+        return whole.selectExpr("file_name", "first_line_no AS line_no", "record_text AS line")
+
     layouts = materialize(
-        file_headers(records).select(
+        file_headers(records_with(parts)).select(
             "file_name",
             F.slice("names", 1, 1).alias("names"),
             F.array(*(_last_place(F.col("names"), F.lit(name)) for name in keys)).alias("places"),
@@ -94,6 +98,8 @@ def count_across_layouts(lines: DataFrame, categories: Request) -> LayoutCounts:
         )
     )
     usable = F.size("missing_names") == 0
+    last_place = layouts.where(usable).agg(F.max(F.array_max("places"))).first()[0] or 0
+    records = records_with(without_needless_tails(parts, last_place + 1))
     split = with_fields(_record_lines(records, layouts.where(usable)))
     raw = split.withColumns({value: F.get("fields", F.col("places")[at]) for at, value in enumerate(values)})
     per_file = raw.groupBy("file_name", *(trim_padding(value, null_as_empty=True).alias(value) for value in values))

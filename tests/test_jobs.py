@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
+import unicodedata
+from collections import Counter
+from contextlib import suppress
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tallyframe import (
@@ -22,9 +27,20 @@ from tallyframe import (
 )
 from tallyframe.cli import main
 from tallyframe.jobs.loading import load_with_quarantine, loaded_records, quarantined_lines
+from tallyframe.queries.ingest import curated_report_job
 from tallyframe.sources.crime_tables import SCHEMAS, STANDARD_HEADER
 from tallyframe.sources.jdbc import read_saved_counts
-from tests.support import assert_same_rows, frame, lines_frame, records_by_hand, settings, tables_dir, tuples
+from tests.support import (
+    PADDING,
+    assert_same_rows,
+    frame,
+    lines_frame,
+    records_by_hand,
+    settings,
+    split_by_hand,
+    tables_dir,
+    tuples,
+)
 
 COMMANDS = [
     (1, "save", None),
@@ -148,6 +164,34 @@ def test_a_curated_report_counts_each_id_once_under_one_spelling(spark, tmp_path
     assert_same_rows(quarantined_lines(folder), set_aside)
 
 
+def curated_by_hand(data_dir: str) -> list[tuple]:
+    def time_of(text: str) -> datetime:
+        with suppress(ValueError):
+            if re.fullmatch(r"\d\d/\d\d/\d{4} \d\d:\d\d:[0-5]\d [AaPp][Mm]", text, re.ASCII):
+                return datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p") + timedelta(microseconds=1)
+        return datetime.min
+
+    def group_of(fields: list[str]) -> tuple[str, ...]:
+        folded = (unicodedata.normalize("NFKC", fields[place]).upper() for place in (7, 5))
+        return tuple(re.sub(r"[\x00-\x20]+", " ", value).strip(" ") for value in folded)
+
+    usable = []
+    for line in pd.read_parquet(f"{data_dir}/crime_lines.parquet").line:
+        trimmed = (field.strip(PADDING) for field in split_by_hand(line))
+        fields = [field[1:-1].replace('""', '"') if field[:1] == field[-1:] == '"' else field for field in trimmed]
+        if line.count('"') % 2 == 0 and len(fields) == 22 and fields[0] not in ("", "ID"):
+            usable.append(fields)
+    newest = {fields[0]: fields for fields in sorted(usable, key=lambda fields: (time_of(fields[18]), fields))}
+    kept, lines = Counter(map(group_of, newest.values())), Counter(map(group_of, usable))
+    in_order = sorted(lines, key=lambda group: (-kept[group], group))
+    return [(pos, *group, kept[group], lines[group]) for pos, group in enumerate(in_order, start=1)]
+
+
+def test_the_curated_report_equals_one_made_line_by_line(spark, odd_dir):
+    for data_dir in (tables_dir("sf0.01"), odd_dir):
+        assert_same_rows(curated_report_job(spark, data_dir), curated_by_hand(data_dir))
+
+
 def test_invalid_requests_get_an_error_and_store_nothing(service, commands):
     answers = service.answer_requests(commands)
     assert sorted(tuples(answers.replies.drop("session_id"))) == [

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from tallyframe.operators.layouts import audit_headers, count_across_layouts, lines_as_maps, list_file_categories
-from tallyframe.operators.multiline import join_multiline_records
-from tests.support import assert_same_rows, frame, lines_frame, tuples
+from tallyframe.operators.multiline import join_multiline_records, place_lines, without_needless_tails
+from tests.support import assert_same_rows, frame, lines_frame, split_by_hand, tuples
 
 
 def records_by_hand(name: str, lines: list[str]) -> list[tuple]:
@@ -65,3 +66,13 @@ def test_files_that_lack_a_category_are_reported(spark, either_join):
     result = count_across_layouts(lines, "Kind")
     assert_same_rows(result.counts, [("A", 3, 2), ('"B\nC"', 1, 1)])
     assert tuples(result.skipped_files) == [("three", ["Kind"])]
+
+
+def test_an_unclosed_record_is_counted_from_its_first_lines_alone(spark):
+    draw, pool = random.Random(5), ["plain", "", "a,b", '"x,y"', '"q",r,', "s,t,u,v"]
+    files = {f"f{at}": ["ID,A,B,C", '1,"open,end', *draw.choices(pool, k=at)] for at in range(40)}
+    lines, expected = lines_frame(spark, **files), Counter()
+    for _, *record in files.values():
+        expected[[*split_by_hand("\n".join(record)), ""][2].strip()] += 1
+    assert_same_rows(count_across_layouts(lines, "B").counts.drop("n_files"), expected.items())
+    assert without_needless_tails(place_lines(lines), 3).count() < lines.count() / 2

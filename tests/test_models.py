@@ -105,7 +105,8 @@ def test_there_are_no_more_clusters_than_different_profiles(spark, mixes, number
 
 
 def test_profiles_may_have_any_number_of_values(spark):
-    records = spark.range(240_000).selectExpr("'u' || id % 4 AS u", "IF(id % 8 < 4, 'usual' || id % 2, string(id)) AS v")
+    value = "IF(id % 8 < 4, 'usual' || id % 2, string(id)) AS v"
+    records = spark.range(240_000).selectExpr("'u' || id % 4 AS u", value)
     result = sorted(tuples(cluster_profiles(records, "u", "v", k=2)))
     assert result == [(f"u{at}", 60_000, 1 + at % 2, pytest.approx(1 / 240_000)) for at in range(4)]
 
