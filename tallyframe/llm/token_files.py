@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 from math import ceil
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ _SEGMENTS = (
 _SEGMENT_TEXT_BYTES = 512 * 1024
 _ENCODED_AT_ONCE_BYTES = 4 * 1024 * 1024
 _CACHED_WORD_BYTES = 24 * 1024 * 1024
-_WORDS_PER_CALL = 250
+_WORDS_PER_CALL = 500
+_IS_LETTER, _IS_PUNCTUATION = (np.isin(np.arange(256), list(signs.encode())) for signs in (ascii_letters, ".,;:!?"))
 
 
 class TokenFiles:
@@ -56,7 +58,8 @@ class TokenFiles:
         text, and repeated rows are all written. ``shard_bytes`` is the text per file.
 
         ``by_word`` encodes each distinct word only once. It is many times faster, and right for tokenizers that
-        drop white space and never look across it; one that visibly does not is refused.
+        drop white space and look neither across it nor from a letter to the punctuation after it. One that visibly
+        does is refused.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         if by_word:
@@ -145,7 +148,7 @@ class _WordEncoder(_TextEncoder):
             # Frequent words were met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        words = split_words(texts)
+        words = split_words(_detach_punctuation(texts))
         distinct = words.values.dictionary_encode()
         slots = positions_in_large(distinct.dictionary, self._words)
         new_words = distinct.dictionary.filter(slots < 0)
@@ -158,7 +161,7 @@ class _WordEncoder(_TextEncoder):
         return lists(ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values)
 
     def check(self) -> None:
-        probe = pa.array([" One word,  two\twords\n\nand 3 more. "])
+        probe = pa.array([" One word,  two\twords;\n\nand: 3 more. Yes! No?"])
         if self(probe) != _TextEncoder(self._definition)(probe):
             raise ValueError("this tokenizer depends on white space, so it cannot encode by word")
 
@@ -168,6 +171,16 @@ class _WordEncoder(_TextEncoder):
         return lists(separators - np.arange(len(separators)), ids[ids != self._separator])
 
 
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between letters and the punctuation after them, which leaves far fewer distinct words."""
+    encoded = texts.view(pa.binary()).to_pylist()
+    data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(text) for text in encoded])
+    signs = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    cuts = signs[_IS_LETTER[data[signs - 1]]]
+    spaced, offsets = np.insert(data, cuts, ord(" ")), (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(spaced)])
+
+
 def _pack_segments(segments: Iterator[pa.RecordBatch], end_id: int, percentile: float) -> Iterator[pa.RecordBatch]:
     offset = 0
     for segment in segments:
