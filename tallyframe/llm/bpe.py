@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.literals import array_literal
-from tallyframe.llm.batches import lists, positions_in, slices
+from tallyframe.llm.batches import lists, positions_in_large, slices
 from tallyframe.llm.corpus import texts_of
-from tallyframe.llm.vocabulary import SLICE_BYTES, count_words, frequent_words
+from tallyframe.llm.vocabulary import count_words, frequent_words
 from tallyframe.llm.word_splitting import SPLIT_PATTERN, split_by_pattern, split_standard
 from tallyframe.plans.scratch import scratch_scope
 
@@ -35,8 +35,7 @@ _ID_BITS, _PLACE_BITS = 22, 19
 _ID_MASK, _PLACE_MASK, _RANK_SHIFT = 2**_ID_BITS - 1, (2**_PLACE_BITS - 1) << _ID_BITS, _ID_BITS + _PLACE_BITS
 # The rank of a pair that is no token, and the id that pads a word at both ends.
 _NONE = _ID_MASK
-# Spark searches a map from end to end, so the rank map is an array of small maps. A prime spreads the keys.
-_RANK_BUCKETS = 16_381
+_SLICE_BYTES = 3 * 1024 * 1024
 _EMITTED_BYTES = 512 * 1024
 
 
@@ -67,8 +66,9 @@ class ByteBpe:
         shared = docs.sparkSession.sparkContext.broadcast(self._known_words(texts, broadcast_words))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, SLICE_BYTES):
-                stretches, unknown = _look_up(split(batch["text"]), shared.value, n_tokens)
+            known = pa.concat_batches([batch for packed in shared.value for batch in pa.ipc.open_stream(packed)])
+            for batch in slices(batches, _SLICE_BYTES):
+                stretches, unknown = _look_up(split(batch["text"]), known, n_tokens)
                 found = batch.append_column("stretches", stretches).append_column("unknown", unknown)
                 yield from (part.drop_columns("text") for part in slices([found], _EMITTED_BYTES))
 
@@ -93,36 +93,41 @@ class ByteBpe:
         byte_ids = array_literal((self._ranks[bytes([byte])] for byte in range(256)), "bigint")
         single_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(byte_ids, F.ascii(c)))
         padding = F.array(F.lit(_NONE).cast("bigint"))
-        padded = F.flatten(F.array(padding, single_bytes, padding, padding))
+        padded = F.concat(padding, single_bytes, padding, padding)
         return _let(self._rank_map, lambda rank_map: _let(padded, lambda ids: _fold(ids, rank_map)))
 
     @cached_property
     def _rank_map(self) -> Column:
-        """The rank of every pair of tokens whose bytes together are a token."""
-        buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+        """Each token's rank by the pair that merges to it: one small map per left id, as Spark scans maps linearly.
+
+        Until bytes become one token, their merges depend on nothing around them, so that pair is always the same.
+        """
+        by_left: dict[int, dict[int, int]] = {}
         for token, rank in self._ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in self._ranks and token[cut:] in self._ranks:
-                    key = self._ranks[token[:cut]] << _ID_BITS | self._ranks[token[cut:]]
-                    buckets[key % _RANK_BUCKETS][key] = rank
-        return array_literal(buckets, "map<string, int>").cast("array<map<bigint, bigint>>")
-
-    def _known_words(self, texts: DataFrame, limit: int) -> pa.RecordBatch:
-        """``word`` and ``ids`` of the vocabulary's own tokens, followed by those of the frequent words."""
-        spark = texts.sparkSession
+            halves = merge_by_heap(token, self._ranks, min_tokens=2)
+            if len(halves) == 2:
+                by_left.setdefault(halves[0], {})[halves[1]] = rank
+        maps = map(by_left.get, range(max(by_left, default=0) + 1))
+        return array_literal(maps, "map<string, int>").cast("array<map<bigint, bigint>>")
+
+    def _known_words(self, texts: DataFrame, limit: int) -> list[bytes]:
+        """Compressed batches of ``word`` and ``ids``: the vocabulary's own tokens, followed by the frequent words."""
+
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"packed": [_pack(batch)]}) for batch in batches)
+
         with scratch_scope():
             frequent = frequent_words(count_words(texts, self._split), limit)
-            spread = frequent.select("word").repartition(spark.sparkContext.defaultParallelism)
-            folded = spread.withColumn("ids", self.fold_word(F.col("word"))).toArrow()
+            spread = frequent.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
+            folded = spread.withColumn("ids", self.fold_word(F.col("word"))).mapInArrow(pack_all, "packed binary")
+            packed = [bytes(row.packed) for row in folded.collect()]
         own_ids = lists(np.arange(len(self._ranks) + 1), pa.array(self._ranks.values(), pa.int32()))
-        tokens = pa.table({"word": pa.array(list(self._ranks), pa.binary()), "ids": own_ids})
-        return pa.concat_tables([tokens, folded.cast(tokens.schema)]).combine_chunks().to_batches()[0]
+        return [_pack(pa.record_batch({"word": list(self._ranks), "ids": own_ids})), *packed]
 
 
 def _fold(ids: Column, rank_map: Column) -> Column:
     def token(place: Column, own_id: Column, next_id: Column) -> Column:
-        pair = F.shiftleft(own_id, _ID_BITS).bitwiseOR(next_id)
-        rank = F.least(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], F.lit(_NONE))
+        rank = F.least(F.get(rank_map, own_id.cast("int"))[next_id], F.lit(_NONE))
         return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(place).bitwiseOR(own_id)
 
     def merge_at(tokens: Column, at: Column) -> Column:
@@ -132,7 +137,7 @@ def _fold(ids: Column, rank_map: Column) -> Column:
             token(before.bitwiseAND(_PLACE_MASK), before.bitwiseAND(_ID_MASK), merged),
             token(pair.bitwiseAND(_PLACE_MASK), merged, after.bitwiseAND(_ID_MASK)),
         )
-        return F.flatten(F.array(F.slice(tokens, 1, at - 2), changed, F.slice(tokens, at + 2, F.size(tokens))))
+        return F.concat(F.slice(tokens, 1, at - 2), changed, F.slice(tokens, at + 2, F.size(tokens)))
 
     def step(tokens: Column, _: Column) -> Column:
         # The padding comes first, so it is the least token only when nothing can be merged.
@@ -149,27 +154,36 @@ def _fold(ids: Column, rank_map: Column) -> Column:
     return F.aggregate(F.slice(ids, 5, F.size(ids)), unmerged, step, unpadded_ids)
 
 
-def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The same merges as :meth:`ByteBpe.fold_word`, in ``n log n`` time."""
-    size = len(word)
+def merge_by_heap(word: bytes, ranks: Mapping[bytes, int], min_tokens: int = 1) -> list[int]:
+    """The same merges as :meth:`ByteBpe.fold_word`, in ``n log n`` time, until ``min_tokens`` are left."""
+    size = n_tokens = len(word)
     stop_of, start_before = list(range(1, size + 2)), list(range(-1, size))
     pairs = [(ranks[word[at : at + 2]], at, at + 2) for at in range(size - 1) if word[at : at + 2] in ranks]
     heapq.heapify(pairs)
-    while pairs:
+    while pairs and n_tokens > min_tokens:
         _, start, stop = heapq.heappop(pairs)
         middle = stop_of[start]
         if middle and stop_of[middle] == stop:
             stop_of[start], stop_of[middle], start_before[stop] = stop, 0, start
+            n_tokens -= 1
             for first, last in ((start_before[start], stop), (start, stop_of[stop])):
                 if first >= 0 and last <= size and word[first:last] in ranks:
                     heapq.heappush(pairs, (ranks[word[first:last]], first, last))
     return [ranks[word[start:stop]] for start, stop in enumerate(stop_of[:size]) if stop]
 
 
+def _pack(batch: pa.RecordBatch) -> bytes:
+    schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write(batch.cast(schema))
+    return packed.getvalue().to_pybytes()
+
+
 def _look_up(words: pa.ListArray, known: pa.RecordBatch, n_tokens: int) -> tuple[pa.ListArray, pa.ListArray]:
     """Per text, the words that still have to be folded, and the ids of the stretches around and between them."""
     distinct = words.values.dictionary_encode()
-    slots, table = positions_in(distinct.dictionary, known["word"]), known["ids"]
+    slots, table = positions_in_large(distinct.dictionary, known["word"]), known["ids"]
     overlong = (slots < 0) & (pc.binary_length(distinct.dictionary).to_numpy() > LONGEST_FOLDED_WORD)
     if overlong.any():
         ranks = dict(zip(known["word"][:n_tokens].to_pylist(), table[:n_tokens].flatten().to_pylist()))

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tallyframe.llm.batches import slices
 from tallyframe.plans.scratch import materialize
 
-SLICE_BYTES = 8 * 1024 * 1024
 LONGEST_FREQUENT_WORD = 48
 
+_SLICE_BYTES = 12 * 1024 * 1024
+
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], pa.ListArray]) -> DataFrame:
     """A stored table of each distinct ``word``, as bytes, and its count ``n``. Tasks count before they shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2 * SLICE_BYTES):
+        for batch in slices(batches, _SLICE_BYTES):
             yield pa.record_batch(split(batch["text"]).values.value_counts().flatten(), ["word", "n"])
 
     counted = texts.select("text").mapInArrow(count, "word binary, n bigint")
