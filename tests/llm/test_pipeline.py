@@ -37,7 +37,9 @@ def data_dir(spark, tmp_path_factory):
 def test_each_filter_drops_its_own_case_and_nothing_else(spark, data_dir, name, stage):
     rows = [*CLEAN, *PLANTED.values()]
     kept = ids_and_texts(stage(spark, docs_frame(spark, rows), data_dir))
-    assert_same_rows(kept, [row for row in rows if row != PLANTED[name]])
+    # The exact copy is a near copy too, and there the smaller id stays.
+    dropped = [PLANTED[name], CLEAN[0]] if name == "simhash_near_dedup" else [PLANTED[name]]
+    assert_same_rows(kept, [row for row in rows if row not in dropped])
 
 
 def test_only_the_clean_documents_are_encoded(spark, data_dir):
