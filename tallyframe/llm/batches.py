@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(start: Callable[[], Callable[[bytes], Any]], text: Column, result_type: str) -> Column:
     """Apply a function to the UTF-8 bytes of each text. ``start`` makes that function, once in each task."""

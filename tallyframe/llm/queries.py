@@ -15,6 +15,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.batches import BATCH_BYTES_SETTING
 from tallyframe.llm.bpe import ByteBpe
 from tallyframe.llm.corpus import pick, texts_of
 from tallyframe.llm.decontamination import find_contamination
@@ -153,7 +154,12 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's byte-level BPE ``ids``, their number and digest, and the digest of what they decode to."""
+    """Each document's byte-level BPE ``ids``, their number and digest, and the digest of what they decode to.
+
+    Unless the session bounds its Arrow batches already, it is told to keep them to 12 MB, which spares executor memory.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, None) or "12m")
     bpe = ByteBpe.from_file(_tokenizer_file("byte_bpe_50k.tiktoken"))
     return bpe.encode(docs).select(
         "doc_id",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tallyframe.functions.literals import array_literal
-from tallyframe.llm.batches import lists, offsets_of, positions_in_large, slices, split_words
+from tallyframe.llm.batches import BATCH_BYTES_SETTING, lists, offsets_of, positions_in_large, slices, split_words
 from tallyframe.llm.corpus import texts_of
 from tallyframe.llm.pfor import pack, unpack_range
 from tallyframe.plans.settings import session_settings
@@ -33,7 +33,6 @@ _SEGMENTS = (
 )
 # Rows are large, so row groups are kept small and measured after every row. A reader holds one at a time.
 _ENVELOPE = {"compression": "none", "parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SEGMENT_TEXT_BYTES = 512 * 1024
 _ENCODED_AT_ONCE_BYTES = 4 * 1024 * 1024
 _CACHED_WORD_BYTES = 24 * 1024 * 1024
@@ -81,7 +80,7 @@ class TokenFiles:
         ordered = texts.repartitionByRange(n_shards, by_id).sortWithinPartitions(by_id, "text")
         base, folder = self._folder.latest(), self._folder.new_folder()
         segments = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _SEGMENTS)
-        with session_settings(docs.sparkSession, {_BATCH_BYTES_SETTING: str(_ENCODED_AT_ONCE_BYTES)}):
+        with session_settings(docs.sparkSession, {BATCH_BYTES_SETTING: str(_ENCODED_AT_ONCE_BYTES)}):
             segments.write.mode("append").options(**_ENVELOPE).parquet(folder)
 
         sizes = dict(self._folder.scan([folder], _SEGMENTS).groupBy("shard").sum("n_tokens").collect())
