@@ -26,7 +26,7 @@ _MIN_ENRICHMENT = 1 / 3
 _MIN_TEXTS = 3
 # An entry that is this many times more frequent in toxic than in clean texts has the full weight of 1.
 _DECISIVE_LIFT = 500
-_FAMILY_MARKS = 4
+_FAMILY_MARKS = 16
 
 
 class _Candidate(NamedTuple):
@@ -65,25 +65,26 @@ def learn_entries(examples: DataFrame) -> dict[str, float]:
 def _choose(candidates: list[_Candidate], toxic_rate: float) -> list[_Candidate]:
     """Take the least likely by chance first, and of equal ones the most specific."""
 
-    def log_chance(n_toxic: int, candidate: _Candidate) -> float:
-        """Chernoff's bound for so many toxic texts at the candidate's precision."""
-        share = len(candidate.toxic_rows) / (len(candidate.toxic_rows) + candidate.n_clean)
+    def log_chance(n_toxic: int, n_clean: int) -> float:
+        """Chernoff's bound on drawing so many toxic texts with so few clean ones."""
+        share = n_toxic / max(n_toxic + n_clean, 1)
         pairs = ((share, toxic_rate), (1 - share, 1 - toxic_rate))
         divergence = sum(found * log(found / usual) for found, usual in pairs if found)
         return -n_toxic / share * divergence if share > toxic_rate else 0.0
 
     def order(candidate: _Candidate) -> tuple:
         entry = candidate.entry
-        return log_chance(len(candidate.toxic_rows), candidate), entry.endswith("*"), -len(entry), entry
+        return log_chance(len(candidate.toxic_rows), candidate.n_clean), entry.endswith("*"), -len(entry), entry
 
     chosen: dict[str, list[_Candidate]] = {}
     explained: set[int] = set()
     for candidate in sorted(candidates, key=order):
         relatives = chosen.setdefault(candidate.entry[: STEM_LETTERS[0]], [])
-        covered = (other.toxic_rows for other in relatives if _overlap(candidate.entry, other.entry))
-        own = candidate.toxic_rows.difference(*covered)
-        is_needed = log_chance(len(own - explained), candidate) <= log(_CHANCE_IF_NEEDED)
-        if is_needed or log_chance(len(own), candidate) <= log(_CHANCE_OTHERWISE):
+        # Only what it adds to the related entries counts, so a stem cannot live on the merit of one of its words.
+        related = [other for other in relatives if _overlap(candidate.entry, other.entry)]
+        own = candidate.toxic_rows.difference(*(other.toxic_rows for other in related))
+        chance = log_chance(len(own), max(candidate.n_clean - sum(other.n_clean for other in related), 0))
+        if chance <= log(_CHANCE_OTHERWISE) or chance * len(own - explained) < log(_CHANCE_IF_NEEDED) * len(own):
             relatives.append(candidate)
             explained |= own
     return [candidate for relatives in chosen.values() for candidate in relatives]

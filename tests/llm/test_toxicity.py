@@ -69,6 +69,12 @@ def test_training_learns_stems_and_harmless_lookalikes_but_not_the_words_of_a_co
     assert [row.score >= 0.5 for row in sorted(model.score(probes).collect())] == [True, False, False, True, False]
 
 
+def test_a_stem_is_not_learned_from_one_abusive_word_among_harmless_ones(spark):
+    rows = [(n, f"{prose(n, 30)} {'snarf' * (n < 60)} {f'snarl{n}' * (n % 6 == 0)}") for n in range(400)]
+    model = ToxicityModel().train(docs_frame(spark, rows), frame(spark, [(n, int(n < 60)) for n, _ in rows], LABELS))
+    assert set(model.entries) - set(SEED_ENTRIES) == {"snarf"}
+
+
 def test_the_query_is_right_on_held_out_labels(spark):
     data_dir = tables_dir("sf0.1")
     toxic = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
