@@ -86,9 +86,10 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-F.aggregate(terms, bias, lambda total, term: total + term)))
 
     def _mostly_clean_matches(self, examples: DataFrame) -> list[str]:
-        matches = self._find(
-            F.col("text"), "array<string>", lambda finder, text: list({w.lower() for w in finder.matching_words(text)})
-        )
+        def used_words(finder: AbuseFinder, text: str) -> list[str]:
+            return list({text[hit["start"] : hit["stop"]].lower() for hit in finder.hits(text) if not hit["mentioned"]})
+
+        matches = self._find(F.col("text"), "array<string>", used_words)
         by_word = examples.select("toxic", F.explode(matches).alias("word")).groupBy("word")
         return [row.word for row in by_word.agg(F.expr("avg(int(toxic)) AS share")).where("share < 0.5").collect()]
 

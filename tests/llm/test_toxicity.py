@@ -75,6 +75,12 @@ def test_a_stem_is_not_learned_from_one_abusive_word_among_harmless_ones(spark):
     assert set(model.entries) - set(SEED_ENTRIES) == {"snarf"}
 
 
+def test_a_term_that_clean_texts_only_quote_stays_abusive(spark):
+    rows = [(n, prose(n, 30) + (" imbecile" if n < 2 else ' "imbecile"')) for n in range(40)]
+    model = ToxicityModel().train(docs_frame(spark, rows), frame(spark, [(n, int(n < 2)) for n, _ in rows], LABELS))
+    assert_same_rows(ids_and_texts(model.drop_toxic(docs_frame(spark, rows))), rows[2:])
+
+
 def test_the_query_is_right_on_held_out_labels(spark):
     data_dir = tables_dir("sf0.1")
     toxic = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
