@@ -7,6 +7,7 @@ Parquet is only the envelope; it gives the files Spark's commit protocol on any
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from math import ceil
@@ -105,7 +106,10 @@ class TokenFiles:
 
     def read_range(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` up to ``stop``, such as one training sequence, from their blocks alone."""
-        touched = self._segments().where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
+        segments, shard_starts = self._segments(), self._folder.latest().notes["shard_starts"]
+        # Parquet's statistics skip the files of all other shards.
+        in_shards = F.col("shard").between(bisect(shard_starts, start) - 1, bisect(shard_starts, stop) - 1)
+        touched = segments.where(in_shards & (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
         parts = [
             unpack_range(row.blocks, row.block_starts, max(start - row.start, 0), min(stop - row.start, row.n_tokens))
             for row in sorted(touched.collect(), key=lambda row: row.start)
