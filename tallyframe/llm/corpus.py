@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.records import by_place
 from tallyframe.plans.joins import lookup_join, store_lookup
 
 # Ids may be null or repeated, so a row is named by its id together with a hash of its text.
@@ -15,8 +16,7 @@ ROW_KEY = ["id_key", "text_key"]
 
 def pick(table: DataFrame, **types: str) -> DataFrame:
     """The columns of exactly these names, cast to these types. Of two columns with one name the first counts."""
-    numbered = _numbered(table)
-    return numbered.select(*(_column(table, name).cast(kind).alias(name) for name, kind in types.items()))
+    return by_place(table).select(*(_column(table, name).cast(kind).alias(name) for name, kind in types.items()))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def keyed_texts_of(docs: DataFrame) -> DataFrame:
 def keep_texts(docs: DataFrame, accept: Callable[[Column], Column]) -> DataFrame:
     """The rows whose text meets a condition, with all their columns."""
     text = F.coalesce(_column(docs, "text").cast("string"), F.lit(""))
-    return _numbered(docs).where(accept(text)).toDF(*docs.columns)
+    return by_place(docs).where(accept(text)).toDF(*docs.columns)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     outcomes = verdicts.groupBy(ROW_KEY).agg(F.bool_and("kept").alias("whole"), F.bool_or("kept").alias("one_stays"))
     losing = store_lookup(outcomes.where("NOT whole").drop("whole"))
-    numbered = _numbered(docs)
+    numbered = by_place(docs)
     keyed = numbered.withColumns(row_key(_column(docs, "doc_id"), _column(docs, "text").cast("string")))
     marked = lookup_join(keyed, losing, ROW_KEY, "left")
     kept = marked.where("one_stays IS NULL")
@@ -58,12 +58,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select(numbered.columns).toDF(*docs.columns)
 
 
-def _numbered(table: DataFrame) -> DataFrame:
-    """The table with its columns named by position, so that none clashes with another or with a working column."""
-    return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
-
-
 def _column(table: DataFrame, name: str) -> Column:
+    """The column of this exact name, once the table's columns are named by place so that none can clash."""
     if name not in table.columns:
         raise ValueError(f"the table has no column {name!r}")
-    return F.col(f"c{table.columns.index(name)}")
+    return F.col(by_place(table).columns[table.columns.index(name)])

@@ -8,18 +8,19 @@ number of patterns, and the matches are mapped back to offsets in the original t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from math import ceil
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import map_texts, offsets_of
-from tallyframe.llm.corpus import ROW_KEY, keep_rows, keyed_texts_of, pick
+from tallyframe.llm.corpus import ROW_KEY, keep_texts, keyed_texts_of, pick
 from tallyframe.llm.spans import merge_spans
+from tallyframe.operators.records import by_place
 from tallyframe.plans.joins import lookup_join, store_lookup
 from tallyframe.plans.scratch import materialize
 
@@ -49,7 +50,21 @@ def find_contamination(
     The items are measured before they are broadcast. Beyond ``automaton_bytes`` of text they are dealt over
     several automata, each with a scan of its own; the result is the same.
     """
-    return _contamination(docs, items, window_words, fields, automaton_bytes).drop(*ROW_KEY)
+    texts = keyed_texts_of(docs)
+    matches, *further = (
+        texts.withColumn("found", scan(F.col("text"))).select("doc_id", *ROW_KEY, "found.*")
+        for scan in _scanners(items, window_words, fields, automaton_bytes)
+    )
+    if further:
+        matches = _combine(materialize(matches), further)
+    return matches.selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop_word - span.first_word) AS n_hit",
+        "item_ids",
+        "spans",
+        "size(spans) > 0 AS contaminated",
+    )
 
 
 def drop_contaminated(
@@ -60,8 +75,16 @@ def drop_contaminated(
     automaton_bytes: int = AUTOMATON_TEXT_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    found = _contamination(docs, items, window_words, fields, automaton_bytes)
-    return keep_rows(docs, found.where("contaminated").select(*ROW_KEY, F.lit(False).alias("kept")))
+
+    def without_hits(rows: DataFrame, scan: Callable[[Column], Column]) -> DataFrame:
+        return keep_texts(rows, lambda text: F.size(scan(text)["spans"]) == 0)
+
+    first, *further = _scanners(items, window_words, fields, automaton_bytes)
+    clean = without_hits(docs, first)
+    for scan in further:
+        # Stored in between, so that no task holds two automata.
+        clean = without_hits(materialize(by_place(clean)).toDF(*docs.columns), scan)
+    return clean
 
 
 class WindowScanner:
@@ -111,9 +134,10 @@ def _word_offsets(folded: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _contamination(
-    docs: DataFrame, items: DataFrame, window_words: int, fields: Sequence[str], automaton_bytes: int
-) -> DataFrame:
+def _scanners(
+    items: DataFrame, window_words: int, fields: Sequence[str], automaton_bytes: int
+) -> list[Callable[[Column], Column]]:
+    """For each automaton, a function from a text to what it finds there."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
     picked = pick(items, item_id="string", **dict.fromkeys(fields, "binary"))
@@ -121,26 +145,13 @@ def _contamination(
     patterns = picked.select(F.coalesce("item_id", F.lit("")).alias("item_id"), field_texts.alias("text")).dropna()
     parts = ceil((patterns.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
 
-    texts = keyed_texts_of(docs)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    matches, *further = (_scan(texts, patterns.where(part == number), window_words) for number in range(parts))
-    if further:
-        matches = _combine(materialize(matches), further)
-    return matches.selectExpr(
-        "doc_id",
-        "n_words",
-        "aggregate(spans, 0L, (total, span) -> total + span.stop_word - span.first_word) AS n_hit",
-        "item_ids",
-        "spans",
-        "size(spans) > 0 AS contaminated",
-        *ROW_KEY,
-    )
+    return [partial(_scan, patterns.where(part == number), window_words) for number in range(parts)]
 
 
-def _scan(texts: DataFrame, patterns: DataFrame, window_words: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([(name, bytes(text)) for name, text in patterns.collect()])
-    matches = map_texts(lambda: WindowScanner(shared.value, window_words), F.col("text"), _MATCHES)
-    return texts.select("doc_id", *ROW_KEY, matches.alias("found")).select("doc_id", *ROW_KEY, "found.*")
+def _scan(patterns: DataFrame, window_words: int, text: Column) -> Column:
+    shared = patterns.sparkSession.sparkContext.broadcast([(name, bytes(item)) for name, item in patterns.collect()])
+    return map_texts(lambda: WindowScanner(shared.value, window_words), text, _MATCHES)
 
 
 def _combine(matches: DataFrame, further: Sequence[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-CLASHING_NAMES = ["Text", "kept", "row", "bits", "digest", "id_key", "c0", "_salt", "score", "a.b`c", "kept"]
+CLASHING_NAMES = ["Text", "kept", "row", "bits", "digest", "id_key", "_0", "_salt", "score", "a.b`c", "kept"]
 CLASHING_VALUES = tuple(None if number % 2 else name for number, name in enumerate(CLASHING_NAMES))
 
 

@@ -31,10 +31,11 @@ def test_spans_point_into_the_original_text_with_one_automaton_or_many(spark, au
     assert_same_rows(quoted, [leak, leak, (2, 2, 0, [], [], False), (None, 0, 0, [], [], False)])
 
 
-def test_only_contaminated_rows_go(spark, either_join):
+@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_TEXT_BYTES, 120])
+def test_only_contaminated_rows_go(spark, automaton_bytes):
     last_words, nine_words = prose(5, 70_000).split()[-10:], prose(1, 60).split()[:9]
     items = frame(spark, [(1, " ".join(last_words)), (2, prose(3, 20)), (3, " ".join([*nine_words, "no"]))], ITEMS)
-    kept = ids_and_texts(drop_contaminated(docs_frame(spark, ODD_DOCS), items))
+    kept = ids_and_texts(drop_contaminated(docs_frame(spark, ODD_DOCS), items, automaton_bytes=automaton_bytes))
     assert_same_rows(kept, [row for row in ODD_DOCS[:-1] if row[1] != prose(3, 60)])
 
 
