@@ -12,18 +12,27 @@ from pyspark.sql import functions as F
 from tallyframe.llm.corpus import ROW_KEY, keep_rows, keyed_texts_of
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.scratch import materialize, scratch_folder
+from tallyframe.plans.settings import session_settings
 from tallyframe.sources.filesystem import Location
 from tallyframe.sources.versions import Version, VersionedFolder
 
 _TABLE = "digests"
+# Each append is merged with new digests in a join of its own, so this many are compacted into one.
+_MAX_APPENDS = 16
+# Without these Spark sorts sorted buckets again, and reads by bucket only for a join.
+_STORED_LAYOUT = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
 
 
 class DigestIndex:
     """Every text seen so far, as its digest and the id of the row that was kept for it.
 
     The files are bucketed and sorted by digest. New documents are checked by a sort-merge anti-join in which only
-    their own digests move, never the index or a text, and the unseen digests are appended. An append shows all at
-    once or not at all, and adding the same documents again gives the same answer, so a stopped job is simply rerun.
+    their own digests are moved and sorted, never the index or a text, and the unseen digests are appended. An append
+    shows all at once or not at all, and adding the same documents again gives the same answer, so a stopped job is
+    simply rerun.
 
     ``buckets`` is fixed by the first append and defaults to the session's shuffle partitions; allow one for every
     few million texts that the index will ever hold.
@@ -55,9 +64,10 @@ class DigestIndex:
         return self._folder.read(_TABLE, "digest binary, keep_id bigint")
 
     def compact(self) -> None:
-        """Rewrite all appends as one file per bucket."""
+        """Rewrite all appends as one file per bucket, without a shuffle. :meth:`add` does so when there are many."""
         base = self._folder.latest()
-        self._publish(base, [self._stage(self.entries())])
+        with self._bucketed(base.folders(_TABLE)) as index:
+            self._publish(base, [self._stage(index.drop("part"))])
 
     def _add(self, docs: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -65,18 +75,20 @@ class DigestIndex:
         rows = materialize(keyed_texts_of(docs).select(*ROW_KEY, digest, rank))
         groups = materialize(rows.groupBy("digest").agg(F.max("rank").alias("best"), F.count("*").alias("group_size")))
 
+        if len(self._folder.latest().folders(_TABLE)) >= _MAX_APPENDS:
+            self.compact()
         base = self._folder.latest()
         with self._bucketed(base.folders(_TABLE)) as index:
-            unseen = groups.join(index.hint("merge"), "digest", "left_anti")
-            appended = self._stage(unseen.select("digest", F.col("best.doc_id").alias("keep_id")))
-            seen = materialize(groups.join(index.hint("merge"), "digest").select("digest", "keep_id"))
+            unseen, seen = _merge(groups, index, len(base.folders(_TABLE)))
+            entries = unseen.select("digest", F.col("best.doc_id").alias("keep_id"))
+            appended, seen = self._stage(entries.repartition(self.buckets, "digest")), materialize(seen)
         self._publish(base, [*base.folders(_TABLE), appended])
         return _decide(rows, groups, seen)
 
     @contextmanager
     def _bucketed(self, folders: Sequence[str]) -> Iterator[DataFrame]:
         """The index as a table with one partition per append. Spark trusts buckets only in a catalog table."""
-        with self._external_table() as name:
+        with self._external_table() as name, session_settings(self._spark, _STORED_LAYOUT):
             self._spark.sql(
                 f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT, part INT) USING parquet
                 PARTITIONED BY (part) CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
@@ -88,9 +100,10 @@ class DigestIndex:
             yield self._spark.table(name)
 
     def _stage(self, entries: DataFrame) -> str:
+        """Write entries that are partitioned by bucket, as one sorted file each."""
         folder = self._folder.new_folder()
         with self._external_table() as name:
-            writer = entries.repartition(self.buckets, "digest").write.bucketBy(self.buckets, "digest").sortBy("digest")
+            writer = entries.write.bucketBy(self.buckets, "digest").sortBy("digest")
             writer.saveAsTable(name, format="parquet", mode="append", path=folder)
         return folder
 
@@ -107,6 +120,20 @@ class DigestIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _merge(groups: DataFrame, index: DataFrame, n_appends: int) -> tuple[DataFrame, DataFrame]:
+    """The groups that the index lacks, and ``digest, keep_id`` of the others.
+
+    A bucket is in order only within one append, so the sorted groups pass the appends one after another.
+    """
+    unseen, seen = groups, groups.select("digest")
+    entries = [f"entry_{part}" for part in range(max(n_appends, 1))]
+    for part, entry in enumerate(entries):
+        append = index.where(F.col("part") == part).select("digest", F.struct("keep_id").alias(entry)).hint("merge")
+        unseen, seen = unseen.join(append, "digest", "left_anti"), seen.join(append, "digest", "left")
+    found = seen.withColumn("entry", F.coalesce(*entries)).where("entry IS NOT NULL")
+    return unseen, found.select("digest", "entry.keep_id")
+
+
 def _decide(rows: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
     """Each row's verdict. Most texts are new and single; only the others have to be looked up."""
     # A known text stays only if its earlier row comes again, as it does in a rerun.
