@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from math import ceil
 
 import ahocorasick
 import numpy as np
@@ -22,11 +21,14 @@ from tallyframe.llm.corpus import ROW_KEY, keep_texts, keyed_texts_of, pick
 from tallyframe.llm.spans import merge_spans
 from tallyframe.operators.records import by_place
 from tallyframe.plans.joins import lookup_join, store_lookup
+from tallyframe.plans.ordering import with_position
 from tallyframe.plans.scratch import materialize
 
 # An automaton takes about 400 times the memory of the texts it is built from.
 AUTOMATON_TEXT_BYTES = 512 * 1024
 
+_PIECE_WINDOWS = 256
+_WORD_BYTES = r"[0-9A-Za-z\x80-\xFF]+"
 _NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _SPAN = "struct<first_word: bigint, stop_word: bigint, start: bigint, stop: bigint>"
 _MATCHES = f"struct<n_words: bigint, item_ids: array<string>, spans: array<{_SPAN}>>"
@@ -47,8 +49,8 @@ def find_contamination(
     as the empty string. ``spans`` are the maximal runs of hit words, by word number and by character offset in the
     original text, from 0 and with the stop excluded.
 
-    The items are measured before they are broadcast. Beyond ``automaton_bytes`` of text they are dealt over
-    several automata, each with a scan of its own; the result is the same.
+    Repeated items count once, and long ones are cut into overlapping pieces. No automaton gets more than
+    ``automaton_bytes`` of ids and text plus one piece. Further automata each cost a scan; the result is the same.
     """
     texts = keyed_texts_of(docs)
     matches, *further = (
@@ -140,13 +142,24 @@ def _scanners(
     """For each automaton, a function from a text to what it finds there."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    picked = pick(items, item_id="string", **dict.fromkeys(fields, "binary"))
-    field_texts = F.explode(F.array(*(picked[1 + number] for number in range(len(fields)))))
-    patterns = picked.select(F.coalesce("item_id", F.lit("")).alias("item_id"), field_texts.alias("text")).dropna()
-    parts = ceil((patterns.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
+    return [partial(_scan, share, window_words) for share in _deal_items(items, window_words, fields, automaton_bytes)]
+
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [partial(_scan, patterns.where(part == number), window_words) for number in range(parts)]
+def _deal_items(items: DataFrame, window_words: int, fields: Sequence[str], automaton_bytes: int) -> list[DataFrame]:
+    """Each automaton's ``item_id, text``: distinct pieces of the items, which together hold all their windows."""
+    picked = pick(items, item_id="string", **dict.fromkeys(fields, "binary"))
+    texts = (F.decode(picked[1 + number], "ISO-8859-1") for number in range(len(fields)))
+    words = F.explode(F.array(*(F.regexp_extract_all(text, F.lit(_WORD_BYTES), 0) for text in texts)))
+    worded = picked.select(F.coalesce("item_id", F.lit("")).alias("item_id"), words.alias("words"))
+    cut = f"""transform(sequence(1, greatest(size(words) - {window_words - 1}, 1), {_PIECE_WINDOWS}),
+        at -> encode(array_join(slice(words, at, {_PIECE_WINDOWS + window_words - 1}), ' '), 'ISO-8859-1'))"""
+    pieces = worded.where("size(words) > 0").selectExpr("item_id", f"explode({cut}) AS text").distinct()
+
+    sized = pieces.withColumn("size", F.octet_length("item_id") + F.length("text"))
+    dealt = with_position(sized, ["text", "item_id"], running_sums={"so_far": "size"})
+    share = F.expr(f"(so_far - size) DIV {automaton_bytes}")
+    numbers = sorted(dealt.agg(F.collect_set(share)).first()[0]) or [0]
+    return [dealt.where(share == number).select("item_id", "text") for number in numbers]
 
 
 def _scan(patterns: DataFrame, window_words: int, text: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyframe.llm import queries
+from tallyframe.llm import decontamination, queries
 from tallyframe.llm.decontamination import AUTOMATON_TEXT_BYTES, drop_contaminated, find_contamination
 from tests.llm.samples import ODD_DOCS, docs_frame, ids_and_texts, prose
 from tests.support import assert_matches_sql, assert_same_rows, frame, tables_dir
@@ -39,6 +39,21 @@ def test_only_contaminated_rows_go(spark, automaton_bytes):
     assert_same_rows(kept, [row for row in ODD_DOCS[:-1] if row[1] != prose(3, 60)])
 
 
+def test_every_window_of_a_long_item_is_found_and_nothing_shorter(spark):
+    words = prose(9, 522).split()
+    spans = [(first, width) for width in (9, 10) for first in range(len(words) - width + 1)]
+    docs = docs_frame(spark, [(width, " ".join(words[first : first + width])) for first, width in spans])
+    found = find_contamination(docs, frame(spark, [(1, ", ".join(words))], ITEMS)).select("doc_id", "n_hit")
+    assert_same_rows(found, [(width, 10 * (width == 10)) for _, width in spans])
+
+
+def test_neither_copies_nor_long_or_wordless_items_overfill_an_automaton(spark):
+    rows = [(1, prose(1, 4000)), *[(2, prose(2, 30))] * 3000, *((number, "") for number in range(3000))]
+    shares = decontamination._deal_items(frame(spark, rows, ITEMS), 10, ["text"], automaton_bytes=12_000)
+    sizes = [sum(len(item_id) + len(text) for item_id, text in share.collect()) for share in shares]
+    assert len(sizes) == 3 and max(sizes) < 14_500
+
+
 def test_empty_tables(spark):
     found = find_contamination(docs_frame(spark, ODD_DOCS), frame(spark, [], ITEMS)).collect()
     assert [row.contaminated for row in found] == [False] * len(ODD_DOCS)
