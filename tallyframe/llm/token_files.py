@@ -38,6 +38,7 @@ _SEGMENT_TEXT_BYTES = 512 * 1024
 _ENCODED_AT_ONCE_BYTES = 4 * 1024 * 1024
 _CACHED_WORD_BYTES = 24 * 1024 * 1024
 _WORDS_PER_CALL = 500
+_RANGE_KEY_CHARACTERS = 64
 _IS_LETTER, _IS_PUNCTUATION = (np.isin(np.arange(256), list(signs.encode())) for signs in (ascii_letters, ".,;:!?"))
 
 
@@ -59,7 +60,7 @@ class TokenFiles:
         """Encode every text with a ``tokenizers`` file, append ``end_id``, and store the ids by ascending ``doc_id``.
 
         A null text is empty and gives the end id alone. Null ids come last; rows with one id are ordered by their
-        text, and repeated rows are all written. ``shard_bytes`` is the text per file.
+        text, and repeated rows are all written. ``shard_bytes`` is the average text per file.
 
         ``by_word`` encodes each distinct word only once. It is many times faster, and right for tokenizers that
         drop white space and look neither across it nor from a letter to the punctuation after it. One that visibly
@@ -78,7 +79,9 @@ class TokenFiles:
         texts = texts_of(docs)
         n_shards = ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_bytes)
         by_id = F.asc_nulls_last("doc_id")
-        ordered = texts.repartitionByRange(n_shards, by_id).sortWithinPartitions(by_id, "text")
+        # Many rows of one id, or of none, are spread by how they begin. Whole texts would bloat the ranges' sample.
+        beginning = F.substring("text", 1, _RANGE_KEY_CHARACTERS)
+        ordered = texts.repartitionByRange(n_shards, by_id, beginning).sortWithinPartitions(by_id, "text")
         base, folder = self._folder.latest(), self._folder.new_folder()
         segments = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _SEGMENTS)
         with session_settings(docs.sparkSession, {BATCH_BYTES_SETTING: str(_ENCODED_AT_ONCE_BYTES)}):

@@ -58,6 +58,15 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path, monkeyp
         assert files.read_range(start, stop).tolist() == stream[start:stop]
 
 
+def test_many_rows_without_an_id_are_spread_over_the_files(spark, tmp_path):
+    rows = [(number if number % 3 else None, prose(number, 20)) for number in range(600)]
+    files = TokenFiles(spark, tmp_path)
+    files.write(docs_frame(spark, rows), tokenizer_file("word_bpe_49k.json"), 2, shard_bytes=12_000)
+    assert_same_rows(files.documents(), encoded_by_hand(rows, "word_bpe_49k.json", 2))
+    sizes = [file.stat().st_size for file in tmp_path.glob("data/*/*.parquet")]
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_encode_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         TokenFiles(spark, tmp_path).write(docs_frame(spark, []), tokenizer_file("byte_bpe_50k.json"), 0, by_word=True)
