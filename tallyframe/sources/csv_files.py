@@ -49,14 +49,15 @@ class CsvDataset:
         lines, at the price of storing the lines with their numbers.
         """
         text = spark.read.text(str(path)).select(F.col("value").alias("line"), "_metadata.file_path")
-        files = sorted(text.inputFiles())
-        for file in files:
-            header = _header_of(text.where(F.col("file_path").isin(file, file.replace(":///", ":/", 1))))
-            if header:
-                break
-        else:
-            raise MissingHeader(f"{path} has no header line")
-        if len(files) > 1:
+        files = spark.read.format("binaryFile").load(str(path)).where("length > 0").select("_metadata.file_path")
+        header, file = None, ""
+        # A compressed file can have a length and still no line.
+        while not header:
+            file, n_files = files.where(F.col("file_path") > file).agg(F.min("file_path"), F.count("*")).first()
+            if not n_files:
+                raise MissingHeader(f"{path} has no header line")
+            header = _header_of(text.where(F.col("file_path") == file))
+        if n_files > 1:
             check_first_lines(_first_lines(text), header)
         if multi_line:
             text = join_multiline_records(read_lines(spark, path)).withColumnRenamed("record_text", "line")

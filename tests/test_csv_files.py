@@ -42,6 +42,7 @@ def test_a_source_without_a_header_is_rejected(spark, tmp_path, content):
 
 def test_a_folder_is_read_whole_and_its_first_file_gives_the_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b""))
     (tmp_path / "b 100% é.csv").write_text("ID,Kind\n1,A\n")
     (tmp_path / "c.csv").write_text("2,A\n" * 1000)
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"ID,Kind\n3,B\n"))
